@@ -1,0 +1,247 @@
+"""The command line: load, update, repair, export and report on a property store."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deedbook import catalogue
+from deedbook.operators.cleaning import Region
+from deedbook.plans.extracts import export, ingest
+from deedbook.plans.loading import jobs
+from deedbook.plans.loading.rules import AddressFrom, LoadRules, Lookup, NumberAfter
+from deedbook.plans.upkeep import merges, repairs
+from deedbook.session import build_session
+from deedbook.sources.batches import TableSet, UnfinishedBatchError
+from deedbook.sources.lines import read_lines
+from deedbook.sources.store import PropertyStore
+from deedbook.streaming.feed import Feed
+from deedbook.streaming.store import keep_store_updated
+
+Arguments = argparse.Namespace
+
+LOADS = {
+    "load": jobs.load_history,
+    "update": jobs.update_store,
+    "backfill": jobs.backfill,
+    "resume": jobs.resume_staged_lines,
+}
+MERGES = {"apply-corrections": merges.merge_corrections, "upsert-addresses": merges.upsert_addresses}
+INGESTS = {
+    "extract": ingest.ingest_extract,
+    "months": ingest.ingest_monthly_files,
+    "regions": ingest.split_by_region,
+    "documents": ingest.route_documents,
+}
+REPAIRS = {
+    "copies": repairs.remove_copies,
+    "duplicates": repairs.merge_duplicates,
+    "collisions": repairs.reissue_colliding_ids,
+    "counters": repairs.recount,
+}
+EXPORTS = {
+    "documents": export.export_documents,
+    "extract": export.export_extract,
+    "sales": export.publish_sales,
+}
+
+
+def _input_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input", nargs="+", help="files, folders or globs")
+    parser.add_argument("--input-format", default="text", help="text, or that of a line table")
+    parser.add_argument("--monthly", action="store_true", help="each path names its yyyy-MM")
+
+
+def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_lines(spark, args.input, args.input_format, args.monthly)
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _store_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="root folder of the store")
+    parser.add_argument("--format", default="parquet", help="file format of what is written")
+    parser.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+
+
+def _store(spark: SparkSession, args: Arguments) -> PropertyStore:
+    return PropertyStore(spark, args.store, args.format, dict(args.option))
+
+
+def _rule_arguments(parser: argparse.ArgumentParser) -> None:
+    usual = LoadRules()
+    parser.add_argument("--county", help="keep only this county")
+    parser.add_argument("--district", help="keep only this district")
+    for flag, default in (
+        ("--lookup", usual.lookup),
+        ("--number-after", usual.number_after),
+        ("--address-from", usual.address_from),
+    ):
+        choices = [choice.value for choice in type(default)]
+        parser.add_argument(flag, choices=choices, default=default.value, help=_summary(type(default)))
+    parser.add_argument("--min-outcode-length", type=int, default=usual.min_outcode_length)
+    parser.add_argument("--strict", action="store_true", help="fail on unreadable lines")
+
+
+def _rules(args: Arguments) -> LoadRules:
+    return LoadRules(
+        Region(args.county, args.district),
+        Lookup(args.lookup),
+        NumberAfter(args.number_after),
+        AddressFrom(args.address_from),
+        args.min_outcode_length,
+        args.strict,
+    )
+
+
+def _required(flag: str, text: str) -> Callable[[argparse.ArgumentParser], object]:
+    return lambda parser: parser.add_argument(flag, required=True, help=text)
+
+
+def _kind(choices: dict) -> Callable[[argparse.ArgumentParser], object]:
+    return lambda parser: parser.add_argument("kind", choices=choices)
+
+
+def _query_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=catalogue.all_queries(), metavar="name")
+    parser.add_argument("--tables", required=True, help="folder of input tables, or a store")
+    parser.add_argument("--save", help="write the result here as Parquet instead of showing it")
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    LOADS[args.command](_store(spark, args), args.batch, _lines(spark, args), _rules(args))
+    _report_batch(spark, args)
+
+
+def _report_batch(spark: SparkSession, args: Arguments) -> None:
+    store = _store(spark, args)
+    for table in ("properties", "transactions", "quarantine"):
+        if store.has(table, args.batch):
+            print(f"{table}: {store.read(table, args.batch).count()} rows from batch {args.batch}")
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    MERGES[args.command](_store(spark, args), args.batch, _lines(spark, args))
+
+
+def _stage(spark: SparkSession, args: Arguments) -> None:
+    """Write a batch's keyed sales and postcodes to a staging area."""
+    jobs.stage_batch(TableSet(spark, args.staging), args.batch, _lines(spark, args), _rules(args))
+
+
+def _apply_staged(spark: SparkSession, args: Arguments) -> None:
+    """Add a staged batch to the store."""
+    jobs.apply_staged(_store(spark, args), args.batch, TableSet(spark, args.staging), _rules(args))
+    _report_batch(spark, args)
+
+
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Land monthly files in a feed."""
+    args.monthly = True
+    Feed(spark, args.feed).deliver(args.batch, _lines(spark, args))
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Add to the store whatever has arrived in a feed since the last run."""
+    keep_store_updated(Feed(spark, args.feed).lines(), _store(spark, args), _rules(args))
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Turn lines into typed tables without loading them into a store."""
+    args.monthly |= args.kind == "months"
+    INGESTS[args.kind](TableSet(spark, args.output), _lines(spark, args))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Mend one kind of damage in the store."""
+    REPAIRS[args.kind](_store(spark, args))
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the store out as JSON documents, as an extract or as a flat sales table."""
+    store, target = _store(spark, args), TableSet(spark, args.output)
+    EXPORTS[args.kind](target, store.properties(), store.transactions())
+    print(*target.paths(args.kind))
+
+
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Show the store's batches and where its tables lie."""
+    store = _store(spark, args)
+    commit = store.last_commit()
+    print("finished:", ", ".join(commit.batches) or "none")
+    print("unfinished:", store.unfinished_batch() or "none")
+    for table in commit.tables:
+        print(f"{table}:", *store.paths(table), sep="\n  ")
+
+
+def _abandon(spark: SparkSession, args: Arguments) -> None:
+    """Give up on a batch that stopped, so that another one may start."""
+    _store(spark, args).abandon_unfinished()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query."""
+    result = catalogue.all_queries()[args.name](spark, args.tables)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
+
+
+def _list_queries() -> None:
+    for area in catalogue.AREAS:
+        print(area.removeprefix("plans."))
+        for name, query in catalogue.queries_of(area).items():
+            print(f"  {name}: {_summary(query)}")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="deedbook", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, run: Callable, *groups: Callable, about: object = None) -> None:
+        summary = _summary(about or run)
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for add_arguments in groups:
+            add_arguments(command)
+
+    batch = _required("--batch", "name of this batch; a finished one is not run again")
+    staging = _required("--staging", "root folder of the staging area")
+    feed = _required("--feed", "root folder of the feed")
+    output = _required("--output", "root folder to write to")
+    for name, job in LOADS.items():
+        add(name, _load, _input_arguments, batch, _store_arguments, _rule_arguments, about=job)
+    for name, job in MERGES.items():
+        add(name, _merge, _input_arguments, batch, _store_arguments, about=job)
+    add("stage", _stage, _input_arguments, batch, staging, _rule_arguments)
+    add("apply-staged", _apply_staged, batch, staging, _store_arguments, _rule_arguments)
+    add("deliver", _deliver, _input_arguments, batch, feed)
+    add("follow", _follow, feed, _store_arguments, _rule_arguments)
+    add("ingest", _ingest, _kind(INGESTS), _input_arguments, output)
+    add("repair", _repair, _kind(REPAIRS), _store_arguments)
+    add("export", _export, _kind(EXPORTS), _store_arguments, output)
+    add("status", _status, _store_arguments)
+    add("abandon", _abandon, _store_arguments)
+    add("query", _query, _query_arguments)
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        _list_queries()
+        return
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (jobs.RejectedLinesError, UnfinishedBatchError) as refusal:
+        raise SystemExit(f"deedbook: {refusal}") from refusal

@@ -143,17 +143,16 @@ class TableSet:
             batch.replace(table, rows)
         batch.commit()
 
-    def has(self, table: str) -> bool:
-        return table in self.last_commit().tables
+    def has(self, table: str, batch: str | None = None) -> bool:
+        return bool(self._parts(table, batch))
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table now, for tools that read the files themselves."""
-        return [self._locate(part) for part in self.last_commit().tables[table]]
+        return [self._locate(part) for part in self._parts(table)]
 
     def read(self, table: str, batch: str | None = None) -> DataFrame:
         """The table as of the last commit, or only what one batch contributes to it."""
-        parts = self.last_commit().tables.get(table, [])
-        parts = [part for part in parts if batch in (None, part.batch)]
+        parts = self._parts(table, batch)
         if not parts:
             raise LookupError(f"{self.folder.path} holds no finished table {table!r}")
         alike = defaultdict(list)
@@ -163,6 +162,10 @@ class TableSet:
         scans = map(self._scan, alike.values())
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
+    def _parts(self, table: str, batch: str | None = None) -> list[Part]:
+        parts = self.last_commit().tables.get(table, [])
+        return [part for part in parts if batch in (None, part.batch)]
+
     def _locate(self, part: Part) -> str:
         return part.path if part.external else f"{self.folder.path}/{part.path}"
 
@@ -223,6 +226,7 @@ class Batch:
 
     def adopt(self, table: str, path: str, columns: str, format: str = "parquet") -> None:
         """Make existing files the whole table, where they lie and without copying them."""
+        path = Folder(self._tables.spark, path).full_path()
         self._commit.tables[table] = [Part(self.name, path, format, columns, external=True)]
 
     def flush(self) -> None:

@@ -7,6 +7,7 @@ from deedbook.functions.csv_fields import is_blank
 from deedbook.functions.keys import key_parts
 from deedbook.operators.cleaning import with_column_once
 from deedbook.operators.parsing import BAD_PRICE, BLANK, MALFORMED
+from deedbook.operators.skew import use_all_cores
 from deedbook.schema import KEY_FIELDS
 
 BAD_KEY = "bad_key"
@@ -66,7 +67,7 @@ def _with_document(lines: DataFrame, document_type: str) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"line":'), "raw_line", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"line {document_type}, complete BOOLEAN", _STRICT_JSON)
-    return with_column_once(lines, "document", parsed).withColumn(
+    return with_column_once(use_all_cores(lines, "seq"), "document", parsed).withColumn(
         "document", F.when(F.col("document.complete"), F.col("document.line"))
     )
 

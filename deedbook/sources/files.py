@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -32,7 +36,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

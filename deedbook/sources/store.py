@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook import schema
 from deedbook.sources.batches import TableSet
-from deedbook.sources.tables import empty_table, table_path
+from deedbook.sources.tables import STORE_TABLES, TABLE_SCHEMAS, empty_table, table_path
 
 LAST_DOC_ID = "last_doc_id"
 _FIRST_BATCH = "starting-store"
@@ -52,12 +52,8 @@ class PropertyStore(TableSet):
         """Let an empty store build on the stored tables in `folder`, which it never changes."""
         if self._awaits_start():
             batch = self.begin(_FIRST_BATCH)
-            for table, source, columns in (
-                ("properties", "stored_properties", schema.PROPERTIES),
-                ("transactions", "stored_transactions", schema.TRANSACTIONS),
-                ("counters", "id_counters", schema.COUNTERS),
-            ):
-                batch.adopt(table, table_path(folder, source), columns)
+            for source, table in STORE_TABLES.items():
+                batch.adopt(table, table_path(folder, source), TABLE_SCHEMAS[source])
             batch.commit()
         return self
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from deedbook import schema
+from deedbook.sources.batches import TableSet
 
 TABLE_SCHEMAS = {
     "sale_records": schema.SALES,
@@ -17,6 +18,12 @@ TABLE_SCHEMAS = {
     "id_counters": schema.COUNTERS,
     "reviewed_pairs": schema.REVIEWS,
 }
+# The input tables that make up a store, and what they are called there.
+STORE_TABLES = {
+    "stored_properties": "properties",
+    "stored_transactions": "transactions",
+    "id_counters": "counters",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,8 +31,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the `TABLE_SCHEMAS` tables, kept as `<folder>/<name>.parquet`."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """One of the `TABLE_SCHEMAS` tables, kept as `<folder>/<name>.parquet`.
+
+    The root of a store serves as a folder too, so that reports can run on it directly.
+    """
+    columns = TABLE_SCHEMAS[name]
+    if name in STORE_TABLES and (store := TableSet(spark, folder)).has(STORE_TABLES[name]):
+        return store.read(STORE_TABLES[name]).select(*empty_table(spark, columns).columns)
+    return spark.read.schema(columns).parquet(table_path(folder, name))
 
 
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
