@@ -58,12 +58,14 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
 
 
-def plain_words(text: Column | str) -> Column:
+def plain_words(text: Column) -> Column:
     """Upper-case words without accents or punctuation, one space apart."""
     letters = F.translate(text, "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    joined = F.regexp_replace(F.upper(letters), r"[\p{M}'’]", "")
+    joined = F.regexp_replace(F.upper(letters), r"[\p{M}'\x{2019}]", "")
     spelled = F.replace(joined, F.lit("&"), F.lit(" AND "))
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}/-]+", " "))
+    rewritten = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}/-]+", " "))
+    # Most values are plain already, and checking that is far cheaper than rewriting them.
+    return F.when(text.rlike(r"\A(?:[A-Z0-9]+(?: [A-Z0-9]+)*+)?\z"), text).otherwise(rewritten)
 
 
 def standard_street(words: Column) -> Column:

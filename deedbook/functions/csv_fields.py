@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from deedbook.schema import SALE_FIELDS
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED = rf'"{_INSIDE_QUOTES}"'
-_BARE = r'[^,"]*+'
-_LINE = rf"\A(?:(?:{_QUOTED}|{_BARE}),){{{len(SALE_FIELDS) - 1}}}(?:{_QUOTED} *+|{_BARE})\z"
-_AFTER_COMMA = rf',"?((?<="){_INSIDE_QUOTES}|{_BARE})'
+# Possessive groups keep matching linear and off the stack, however long a field is.
+_BARE = r'[^,"]*'
+_QUOTED = r'(?:"[^"]*")++'
+_LINE = rf"\A(?:{_QUOTED},|{_BARE},){{{len(SALE_FIELDS) - 1}}}+(?:{_QUOTED} *|{_BARE})\z"
+_AFTER_COMMA = rf',"?((?<=")[^"]*(?:""[^"]*)*+|{_BARE})'
 
 
 def is_blank(line: Column) -> Column:

@@ -34,8 +34,11 @@ class Region:
 def _cleaned(column: str) -> str:
     if column not in SALE_FIELDS or column == "price":
         return f"`{column}`"
-    text = f"""btrim(coalesce({column}, ''), '"')"""
-    return f"replace({text}, ',', '') AS {column}" if column in _COMMA_FREE else f"{text} AS {column}"
+    # Trimming costs several times as much as looking for a quote, and few values have one.
+    text = f"""coalesce(IF(contains({column}, '"'), btrim({column}, '"'), {column}), '')"""
+    if column in _COMMA_FREE:
+        text = f"replace({text}, ',', '')"
+    return f"{text} AS {column}"
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:

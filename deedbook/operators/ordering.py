@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedbook.operators.skew import hot_key_test, piece_count
+from deedbook.operators.skew import hot_key_test, piece_count, task_count
 from deedbook.sources.scratch import materialise
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -35,7 +35,9 @@ def in_order(
         .withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_number")))
     )
     # Range bounds come from a sample. Writing the slices fixes them for every later reader.
-    return OrderedGroups(keys, order, frame.where(~is_hot), materialise(sliced))
+    # The explicit count stops Spark from merging slices again because they compress so well.
+    spread = materialise(sliced).repartition(task_count(frame.sparkSession), "_slice")
+    return OrderedGroups(keys, order, frame.where(~is_hot), spread)
 
 
 def _add(own: Column, others: Column) -> Column:

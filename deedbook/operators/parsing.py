@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.csv_fields import is_blank, is_well_formed, split_line
 from deedbook.functions.prices import integer_price
 from deedbook.operators.cleaning import Region, clean_and_key, with_column_once
+from deedbook.operators.skew import use_all_cores
 from deedbook.schema import SALE_FIELDS
 
 BLANK = "blank"
@@ -33,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unsplit = F.when(is_blank(line), BLANK).otherwise(MALFORMED)
     reason = F.when(F.isnull("_fields"), unsplit).when(F.isnull("price"), BAD_PRICE)
     return (
-        with_column_once(lines, "_fields", split_line(line))
+        with_column_once(use_all_cores(lines, "seq"), "_fields", split_line(line))
         .selectExpr("*", *fields)
         .withColumn("price", integer_price(F.col("price")))
         .withColumn("reason", reason)

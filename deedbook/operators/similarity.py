@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import trigrams
 from deedbook.operators.cleaning import with_column_once
-from deedbook.operators.skew import piece_count, spread_join
+from deedbook.operators.skew import spread_join, task_count
 from deedbook.sources.scratch import materialise
 
 # More segments mean more signatures per text, but fewer texts that share one by chance.
@@ -92,18 +92,18 @@ def similar_trigrams(
         .where("length(text) >= 3")
         .distinct()
         # Hashing costs far more than the size of the texts tells the planner.
-        .repartition(piece_count(rows.sparkSession) // 4, *block, "text")
+        .repartition(task_count(rows.sparkSession), "text", *block)
     )
     # Hashing with the block makes misses independent between blocks that hold the same texts.
-    hashed = F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(*block, gram))
-    minima = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(gram, band, {number})))"
-        for number in range(hashes_per_band)
+    grams = texts.withColumn("gram", F.explode(trigrams(F.col("text")))).withColumn(
+        "gram", F.xxhash64(*block, "gram")
     )
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * hashes_per_band)]
+    signatures = ", ".join(f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands))
     banded = materialise(
-        texts.withColumn("grams", hashed)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .selectExpr(*texts.columns, f"xxhash64({minima}) AS signature")
+        grams.groupBy(*texts.columns)
+        .agg(F.expr(f"array({signatures}) AS signatures"))
+        .selectExpr(*texts.columns, "explode(signatures) AS signature")
     )
     others = banded.withColumnRenamed("text", "other_text")
     pairs = (

@@ -17,22 +17,43 @@ _DEFAULTS = {MIN_ROWS_SETTING: 20_000, MIN_BYTES_SETTING: 2 << 20, BROADCAST_KEY
 
 # Rows that the sample should hold of the smallest key worth splitting.
 _SAMPLED_PER_HOT_KEY = 100
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces to cut hot work: a few for each task of a shuffle."""
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that a large shuffle has."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return 4 * max(partitions, spark.sparkContext.defaultParallelism)
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut hot work: a few for each task."""
+    return 4 * task_count(spark)
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def use_all_cores(frame: DataFrame, spread_by: str) -> DataFrame:
+    """Deal out a modest input that is a single file, ahead of costly work on each row.
+
+    Such a file is usually one Parquet row group, which only one task can read. Large inputs
+    already come in many splits and are left alone.
+    """
+    spark = frame.sparkSession
+    if frame.isStreaming:
+        return frame
+    is_modest = _setting(spark, MIN_BYTES_SETTING) <= _estimated_bytes(frame) < _ROW_GROUP_BYTES
+    if is_modest and len(frame.inputFiles()) == 1:
+        return frame.repartition(min(spark.sparkContext.defaultParallelism, 64), spread_by)
+    return frame
+
+
 def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for keys holding more than one piece's share of the frame.
 

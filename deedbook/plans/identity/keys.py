@@ -53,17 +53,19 @@ def compare_key_designs(
     mixed when its lowest and highest value differ, which needs no distinct count.
     """
     fields = sorted({"postcode", "ptype"}.union(*designs.values()))
-    groupings = ", ".join(f"'{name}', array({', '.join(parts)})" for name, parts in designs.items())
+    groupings = ", ".join(
+        f"'{name}', concat_ws(',', {', '.join(parts)})" for name, parts in designs.items()
+    )
     groups = (
         sales.groupBy(*fields)
         .count()
         .selectExpr(
-            f"stack({len(designs)}, {groupings}) AS (design, parts)",
+            f"stack({len(designs)}, {groupings}) AS (design, key)",
             "count",
             "nullif(postcode, '') AS postcode",
             "nullif(ptype, '') AS ptype",
         )
-        .groupBy("design", "parts")
+        .groupBy("key", "design")
         .agg(
             F.sum("count").alias("sales"),
             (F.min("postcode") < F.max("postcode")).alias("mixed_postcode"),
@@ -99,8 +101,8 @@ def identity_clusters(sales: DataFrame) -> DataFrame:
             "property_key",
             """stack(
                 2,
-                IF(postcode = '', NULL, array(paon, saon, street, postcode)),
-                IF(town_city = '', NULL, array(paon, saon, street, locality, town_city))
+                IF(postcode = '', NULL, concat_ws(',', 'postcode', paon, saon, street, postcode)),
+                IF(town_city = '', NULL, concat_ws(',', 'town', paon, saon, street, locality, town_city))
             ) AS clue""",
         )
         .where("clue IS NOT NULL")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from deedbook.functions import addresses
 from deedbook.functions.keys import has_usable_outcode
-from deedbook.operators.cleaning import with_key
-from deedbook.operators.skew import spread_join
+from deedbook.operators.cleaning import with_column_once, with_key
+from deedbook.operators.skew import spread_join, use_all_cores
 from deedbook.schema import ADDRESS_FIELDS, NAME_FIELDS
 from deedbook.sources.scratch import materialise
 
@@ -53,15 +53,17 @@ def postcode_proposals(sales: DataFrame) -> DataFrame:
 
 def standard_spelling(sales: DataFrame) -> DataFrame:
     """Rewrite each cleaned address by itself: case, accents, punctuation and abbreviations."""
-    plain = sales.withColumns({name: addresses.plain_words(name) for name in ADDRESS_FIELDS})
-    return plain.withColumns(
-        {
-            "postcode": addresses.standard_postcode(F.col("postcode")),
-            "paon": addresses.standard_number(F.col("paon")),
-            "saon": addresses.standard_number(F.col("saon")),
-            "street": addresses.standard_street(F.col("street")),
-        }
-    )
+    # Looping over an array avoids eight inlined copies, which are too much code for the JIT.
+    words = F.transform(F.array(*ADDRESS_FIELDS), addresses.plain_words)
+    plain = {name: F.col("_words")[n] for n, name in enumerate(ADDRESS_FIELDS)}
+    standard = {
+        **plain,
+        "postcode": addresses.standard_postcode(plain["postcode"]),
+        "paon": addresses.standard_number(plain["paon"]),
+        "saon": addresses.standard_number(plain["saon"]),
+        "street": addresses.standard_street(plain["street"]),
+    }
+    return with_column_once(sales, "_words", words).withColumns(standard).drop("_words")
 
 
 def _postcode_majorities(sales: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def standardise(sales: DataFrame) -> DataFrame:
     broken postcode from the same address. What the data cannot tell stays empty.
     `changed_fields` names the fields that differ from the cleaned input.
     """
-    given = sales.select(
+    given = use_all_cores(sales, "seq").select(
         "seq",
         F.col("property_key").alias("original_key"),
         F.struct(*ADDRESS_FIELDS).alias("given"),
