@@ -3,8 +3,10 @@
 import math
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from deedbook.crosscheck import sql_for
 from deedbook.sources.tables import TABLE_SCHEMAS, table_path
 
 _TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -18,6 +20,11 @@ def connect(folder: str):
     return database
 
 
+def shared_table(folder: str, source: str, table: str | None = None) -> pd.DataFrame:
+    """One of the tables that the SQL statements share, such as `live_sales`, computed by DuckDB."""
+    return connect(folder).execute(f"WITH {sql_for(source)} FROM {table or source}").df()
+
+
 def plain(value):
     """Rows, structs and lists as nested tuples."""
     if isinstance(value, dict):
