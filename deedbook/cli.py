@@ -27,7 +27,10 @@ LOADS = {
     "backfill": jobs.backfill,
     "resume": jobs.resume_staged_lines,
 }
-MERGES = {"apply-corrections": merges.merge_corrections, "upsert-addresses": merges.upsert_addresses}
+MERGES = {
+    "apply-corrections": merges.merge_corrections,
+    "upsert-addresses": merges.upsert_addresses,
+}
 INGESTS = {
     "extract": ingest.ingest_extract,
     "months": ingest.ingest_monthly_files,
@@ -81,8 +84,9 @@ def _rule_arguments(parser: argparse.ArgumentParser) -> None:
         ("--number-after", usual.number_after),
         ("--address-from", usual.address_from),
     ):
-        choices = [choice.value for choice in type(default)]
-        parser.add_argument(flag, choices=choices, default=default.value, help=_summary(type(default)))
+        rule = type(default)
+        choices = [choice.value for choice in rule]
+        parser.add_argument(flag, choices=choices, default=default.value, help=_summary(rule))
     parser.add_argument("--min-outcode-length", type=int, default=usual.min_outcode_length)
     parser.add_argument("--strict", action="store_true", help="fail on unreadable lines")
 

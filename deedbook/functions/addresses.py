@@ -46,10 +46,13 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def folded_key(key: Column | str = "property_key") -> Column:
+def folded_key(key: str = "property_key") -> Column:
     """The key without differences in ASCII case, full stops and spacing."""
     spaced = F.regexp_replace(F.replace(ascii_upper(key), F.lit(".")), r"[ \t\xA0]+", " ")
-    return F.trim(F.regexp_replace(spaced, " ?, ?", ","))
+    folded = F.trim(F.regexp_replace(spaced, " ?, ?", ","))
+    # Most keys are folded already, and checking that is far cheaper than rewriting them.
+    is_folded = F.rlike(key, F.lit(r"\A[A-Z0-9,]++(?:(?<!,) [A-Z0-9][A-Z0-9,]*+)*+\z"))
+    return F.when(is_folded, F.col(key)).otherwise(folded)
 
 
 def trigrams(text: Column) -> Column:
@@ -80,10 +83,12 @@ def standard_number(words: Column) -> Column:
     """`plain_words` of a house or flat with `12 A` as `12A` and `APT NO 3` as `FLAT 3`."""
     label = rf"\A(?:{'|'.join(FLAT_LABELS)})(?: NO)?(?: |(?=[0-9]))"
     closed_up = F.regexp_replace(words, r"(?<=[0-9]) (?=[A-Z]\z)| ?(?=-)|(?<=-) ", "")
-    return F.regexp_replace(closed_up, label, "FLAT ")
+    relabelled = F.regexp_replace(closed_up, label, "FLAT ")
+    return F.when(words.rlike(r"\A(?:FLAT )?[0-9]*\z"), words).otherwise(relabelled)
 
 
 def standard_postcode(words: Column) -> Column:
     """`plain_words` of a postcode with its one space in place; '' if it is no whole postcode."""
     spaced = F.regexp_replace(F.replace(words, F.lit(" ")), r"(?=.{3}\z)", " ")
-    return F.when(spaced.rlike(POSTCODE_PATTERN), spaced).otherwise("")
+    mended = F.regexp_extract(spaced, POSTCODE_PATTERN, 0)
+    return F.when(words.rlike(POSTCODE_PATTERN), words).otherwise(mended)

@@ -17,6 +17,8 @@ _BARE = r'[^,"]*'
 _QUOTED = r'(?:"[^"]*")++'
 _LINE = rf"\A(?:{_QUOTED},|{_BARE},){{{len(SALE_FIELDS) - 1}}}+(?:{_QUOTED} *|{_BARE})\z"
 _AFTER_COMMA = rf',"?((?<=")[^"]*(?:""[^"]*)*+|{_BARE})'
+# How many leading fields a monthly file leaves bare.
+_BARE_IN_MONTHLY = 3
 
 
 def is_blank(line: Column) -> Column:
@@ -29,10 +31,35 @@ def is_well_formed(line: Column) -> Column:
     return line.rlike(_LINE)
 
 
+def _is_plain(line: Column, bare: int) -> Column:
+    """Whether `bare` bare fields are followed by quoted ones, with `","` only between those."""
+    quoted = ",".join(['"[^,"]*"'] + ['"[^"]*"'] * (len(SALE_FIELDS) - bare - 1))
+    return line.rlike(rf"\A{f'{_BARE},' * bare}{quoted} *\z")
+
+
 def split_line(line: Column) -> Column:
-    """The fields of a well-formed line, with inner quotes still doubled; otherwise null."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_AFTER_COMMA), 1)
-    return F.when(is_well_formed(line), fields)
+    """The fields of a well-formed line, with inner quotes still doubled; otherwise null.
+
+    Nearly all lines have one of two plain layouts, which can simply be cut at their separators.
+    That is several times cheaper than matching field by field.
+    """
+    between_quotes = F.split(F.replace(line, F.lit('","'), F.lit('"')), '"')
+    all_quoted = F.slice(between_quotes, 2, len(SALE_FIELDS))
+    partly_quoted = F.concat(
+        F.split(F.substring_index(line, ",", _BARE_IN_MONTHLY), ","),
+        F.slice(between_quotes, 2, len(SALE_FIELDS) - _BARE_IN_MONTHLY),
+    )
+    one_by_one = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_AFTER_COMMA), 1)
+    return (
+        F.when(_is_plain(line, 0), all_quoted)
+        .when(_is_plain(line, _BARE_IN_MONTHLY), partly_quoted)
+        .when(is_well_formed(line), one_by_one)
+    )
+
+
+def price_field(line: Column) -> Column:
+    """The text of a well-formed line's second field, found without splitting the rest."""
+    return F.regexp_extract(line, rf"\A(?:{_QUOTED}|{_BARE}){_AFTER_COMMA}", 1)
 
 
 def quoted_line(fields: Sequence[str] = SALE_FIELDS) -> Column:

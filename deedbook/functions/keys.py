@@ -7,6 +7,7 @@ from deedbook.schema import KEY_FIELDS
 
 MIN_OUTCODE_LENGTH = 2
 _ID_ENDING = r"-[0-9]{1,18}\z"
+_ID_DIGITS = 4
 
 
 def outcode_of(postcode: Column | str) -> Column:
@@ -33,9 +34,11 @@ def key_parts(key: Column | str = "property_key") -> dict[str, Column]:
     return {name: F.get(parts, index) for index, name in enumerate(KEY_FIELDS)}
 
 
-def format_property_id(outcode: Column | str, number: Column | str) -> Column:
+def format_property_id(outcode: Column, number: Column) -> Column:
     """An ID such as `B1-0007`. Numbers past 9999 grow longer instead of being cut."""
-    return F.when(F.isnotnull(number), F.format_string("%s-%04d", outcode, number))
+    digits = number.cast("string")
+    padded = F.when(number < 10**_ID_DIGITS, F.lpad(digits, _ID_DIGITS, "0")).otherwise(digits)
+    return F.concat(outcode, F.lit("-"), padded)
 
 
 def id_number(property_id: Column | str = "property_id") -> Column:
@@ -46,5 +49,6 @@ def id_number(property_id: Column | str = "property_id") -> Column:
 
 def id_prefix(property_id: Column | str = "property_id") -> Column:
     """The text before an ID's last hyphen; null for an ID without a number."""
-    prefix = F.regexp_replace(property_id, _ID_ENDING, "")
+    ending = F.length(F.substring_index(property_id, "-", -1)) + 1
+    prefix = F.left(property_id, F.length(property_id) - ending)
     return F.when(F.rlike(property_id, F.lit(_ID_ENDING)), prefix)

@@ -41,11 +41,10 @@ def forecast_volumes(sales: DataFrame, year: int) -> DataFrame:
     Only earlier years feed the forecast. A district's level is its long-run share of the country,
     unless last year departs from that by more than chance explains, as after a boundary change.
     """
+    age = year - 1 - F.col("sale_year")
     counts = materialise(
         sales.where(F.col("sale_year") <= year)
-        .groupBy(
-            "district", (year - 1 - F.col("sale_year")).alias("age"), F.month("sale_date").alias("month")
-        )
+        .groupBy("district", age.alias("age"), F.month("sale_date").alias("month"))
         .count()
     )
     history = counts.where("age >= 0")

@@ -7,6 +7,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.sources.scratch import materialise
+
+# Grid lines per unit of a feature. Features are flags, shares, years and logarithms.
+_GRID_STEPS = 8
+
 
 def feature_array(expressions: Iterable[str]) -> Column:
     """SQL expressions as one `features` array. True counts as 1, and false or null as 0."""
@@ -14,16 +19,26 @@ def feature_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({values})").alias("features")
 
 
-def fit_classifier(examples: DataFrame, label: Column) -> LogisticRegressionModel:
-    """Fit on `features`. A light penalty keeps weights finite where classes separate fully."""
-    training = examples.select(
-        array_to_vector(F.col("features")).alias("vector"), label.cast("double").alias("label")
+def fit_classifier(examples: DataFrame, label: Column) -> LogisticRegressionModel | None:
+    """Fit on `features`; None without any example.
+
+    The optimiser passes over its input many times. Features are therefore rounded to a grid, and
+    the examples in each cell become one weighted row. A light penalty keeps weights finite where
+    classes separate fully.
+    """
+    cell = F.expr(f"transform(features, x -> rint(x * {_GRID_STEPS}) / {_GRID_STEPS}) AS features")
+    cells = materialise(examples.groupBy(cell, label.cast("double").alias("label")).count())
+    if cells.isEmpty():
+        return None
+    estimator = LogisticRegression(
+        featuresCol="vector", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
     )
-    estimator = LogisticRegression(featuresCol="vector", regParam=1e-3, maxIter=30, tol=1e-4)
+    training = cells.withColumn("vector", array_to_vector(F.col("features")))
     return estimator.setRawPredictionCol("").setPredictionCol("").fit(training)
 
 
 def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `probabilities`, an array with one entry per label."""
     scored = model.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
+    probabilities = vector_to_array(F.col("probability"))
+    return scored.select(*rows.columns, probabilities.alias("probabilities"))

@@ -64,7 +64,8 @@ def fit_price_model(model: TableSet, sales: DataFrame) -> None:
 
 def predict_prices(model: TableSet, sales: DataFrame) -> DataFrame:
     """Add `predicted_price` from a saved model. The sales' own prices are not looked at."""
-    rows = _with_year_level(sales, model.last_commit().notes["trend"]).withColumn("local", F.lit(0.0))
+    trend = model.last_commit().notes["trend"]
+    rows = _with_year_level(sales, trend).withColumn("local", F.lit(0.0))
     rows = spread_join(rows, model.read("kind"), KIND, "left", spread_by="tran_uid")
     for place, prior in PLACES.items():
         refined = (F.col("excess") + prior * F.col("local")) / (F.col("sales") + prior)
@@ -73,4 +74,5 @@ def predict_prices(model: TableSet, sales: DataFrame) -> DataFrame:
             .withColumn("local", F.coalesce(refined, "local"))
             .drop("sales", "excess")
         )
-    return rows.selectExpr(*sales.columns, "exp(level + nvl(kind_effect, 0) + local) AS predicted_price")
+    predicted = "exp(level + nvl(kind_effect, 0) + local) AS predicted_price"
+    return rows.selectExpr(*sales.columns, predicted)

@@ -80,11 +80,11 @@ def classify_types(keyed_sales: DataFrame, learn_before: date) -> DataFrame:
         )
     )
     rows = materialise(_with_features(sales))
-    training, others = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
-    if training.isEmpty():
-        scored = others.limit(0).withColumn("probabilities", F.col("features"))
+    others = rows.where("label IS NULL")
+    if model := fit_classifier(rows.where("label IS NOT NULL"), F.col("label")):
+        scored = with_probabilities(others, model)
     else:
-        scored = with_probabilities(others, fit_classifier(training, F.col("label")))
+        scored = others.limit(0).withColumn("probabilities", F.col("features"))
     confidence = F.array_max("probabilities")
     likeliest = F.array_position("probabilities", confidence).cast("int")
     return scored.select(

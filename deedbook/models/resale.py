@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deedbook.models.logistic import feature_array, fit_classifier, with_probabilities
 from deedbook.schema import CODES
-from deedbook.sources.scratch import materialise
 
 INPUT_COLUMNS = ("property_id", "sale_date", "doc_id", "ptype", "duration", "old_new")
 
@@ -55,12 +54,11 @@ def resale_chances(sales: DataFrame, year: int, horizon: int = 5) -> DataFrame:
     The model is trained on the same question asked one horizon earlier, so that even its labels
     lie in the past. Without any such history every chance is a half. `sales` is read twice.
     """
-    training = materialise(histories_at(sales, year - horizon, horizon))
     present = histories_at(sales, year, horizon)
-    if training.isEmpty():
-        scored = present.withColumn("probabilities", F.lit([0.5, 0.5]))
+    if model := fit_classifier(histories_at(sales, year - horizon, horizon), F.col("was_resold")):
+        scored = with_probabilities(present, model)
     else:
-        scored = with_probabilities(present, fit_classifier(training, F.col("was_resold")))
+        scored = present.withColumn("probabilities", F.lit([0.5, 0.5]))
     return scored.withColumn("resale_probability", F.col("probabilities")[1]).drop(
         "features", "probabilities"
     )

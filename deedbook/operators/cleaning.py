@@ -34,8 +34,9 @@ class Region:
 def _cleaned(column: str) -> str:
     if column not in SALE_FIELDS or column == "price":
         return f"`{column}`"
-    # Trimming costs several times as much as looking for a quote, and few values have one.
-    text = f"""coalesce(IF(contains({column}, '"'), btrim({column}, '"'), {column}), '')"""
+    # Trimming costs several times as much as looking at both ends, and few values need it.
+    has_quotes = f"""startswith({column}, '"') OR endswith({column}, '"')"""
+    text = f"""coalesce(IF({has_quotes}, btrim({column}, '"'), {column}), '')"""
     if column in _COMMA_FREE:
         text = f"replace({text}, ',', '')"
     return f"{text} AS {column}"

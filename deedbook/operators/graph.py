@@ -29,8 +29,8 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either only is pointed at, or only points at one other node."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("edges"))
-    return nodes.where("points AND edges > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS is_tangled"))
+    return nodes.where("is_tangled").isEmpty()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

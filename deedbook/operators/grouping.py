@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.operators.ordering import in_order
+from deedbook.operators.ordering import OrderedGroups, in_order
+from deedbook.operators.skew import find_hot_keys
+from deedbook.sources.scratch import materialise
 
 
 def top_rows(
@@ -35,13 +37,20 @@ def median_by(
 ) -> DataFrame:
     """One row per group with the exact median of a non-null value, next to other aggregates.
 
-    The middle rows are found by position, which can spill and be split, whereas the built-in
-    median keeps all distinct values of a group in memory.
+    The middle is found by position, which can spill and be split, whereas the built-in median
+    keeps all distinct values of a group in memory. Equal values cannot be split, so where groups
+    are large they are counted first: `measures` see rows that each stand for `copies` of a value.
     """
-    ordered = in_order(frame, keys, [value]).running_total("_position", F.lit(1)).size("_size")
-    in_middle = F.abs(2 * F.col("_position") - F.col("_size") - 1) <= 1
-    median = F.avg(F.when(in_middle, F.col(value))).alias(name)
-    return ordered.rows().groupBy(*keys).agg(*measures, median)
+    if find_hot_keys(frame, keys):
+        tallies = frame.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+        groups = in_order(materialise(tallies), keys, [value])
+    else:
+        groups = OrderedGroups(keys, [value], frame.selectExpr(*keys, value, "1L AS copies"))
+    copies = F.col("copies")
+    ordered = groups.running_total("_through", copies).total("_size", copies).rows()
+    in_middle = "2 * _through >= _size AND 2 * (_through - copies) <= _size"
+    median = F.expr(f"avg({value}) FILTER (WHERE {in_middle}) AS {name}")
+    return ordered.groupBy(*keys).agg(*measures, median)
 
 
 def ordered_list(item: Column | str, order: Column | str) -> Column:

@@ -23,6 +23,10 @@ def by_preference() -> Column:
     return F.struct(id_number(), "doc_id")
 
 
+def count_per_key(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("property_key").agg(F.count("*").alias("sale_count"))
+
+
 def summarise_keys(sales: DataFrame, *measures: Column, newest: Column | str = "seq") -> DataFrame:
     """One row per key: `outcode`, `first_seq`, `sale_count` and where the property is.
 

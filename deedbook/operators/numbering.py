@@ -13,18 +13,17 @@ from deedbook.operators.skew import spread_join
 
 
 def id_numbers(rows: DataFrame) -> DataFrame:
-    """`outcode` and `id_number` of every `property_id` that has the usual form."""
-    parts = rows.select(id_prefix().alias("outcode"), id_number().alias("id_number"))
-    return parts.where("id_number IS NOT NULL")
+    """`outcode` and `id_number` of every `property_id`; nulls unless it has the usual form."""
+    return rows.select(id_prefix().alias("outcode"), id_number().alias("id_number"))
 
 
 def advance_counters(counters: DataFrame, numbered: DataFrame) -> DataFrame:
     """The counters, raised to the highest `id_number` per outcode. Other outcodes are kept."""
-    issued = numbered.where("id_number IS NOT NULL").select("outcode", "id_number")
     return (
-        counters.unionByName(issued.withColumnRenamed("id_number", "last_number"))
+        counters.unionByName(numbered.selectExpr("outcode", "id_number AS last_number"))
         .groupBy("outcode")
-        .agg(F.max("last_number").alias("last_number"))
+        .agg(F.expr("max(last_number) AS last_number"))
+        .where("last_number IS NOT NULL")
     )
 
 
@@ -38,7 +37,7 @@ def with_last_number(
 ) -> DataFrame:
     """Add the `last_number` of each row's outcode; 0 if its counter is absent or negative."""
     joined = spread_join(rows, counters, ["outcode"], "left", spread_by=spread_by, like=like)
-    return joined.withColumn("last_number", F.greatest("last_number", F.lit(0)))
+    return joined.withColumn("last_number", F.expr("greatest(last_number, 0)"))
 
 
 def issue_ids(
@@ -58,8 +57,6 @@ def issue_ids(
         "_position", needs_id.cast("int")
     )
     started = with_last_number(counted.rows(), counters, order, rows if like is None else like)
-    return (
-        started.withColumn("id_number", F.when(needs_id, F.expr("last_number + _position")))
-        .withColumn("new_id", format_property_id("outcode", "id_number"))
-        .drop("_position", "last_number")
-    )
+    number = F.when(needs_id, F.expr("last_number + _position"))
+    issued = {"id_number": number, "new_id": format_property_id(F.col("outcode"), number)}
+    return started.withColumns(issued).drop("_position", "last_number")

@@ -1,8 +1,9 @@
 """Window calculations over groups of any size.
 
-A window puts each group into one task. Here a hot group is first cut into consecutive slices by
-range partitioning. Each slice is windowed by itself and then corrected with one summary row from
-each of the other slices, which gives exactly the result of the plain window.
+A window puts each group into one task. Here a hot group is cut into consecutive slices at a
+sample of its rows. Each slice is windowed by itself and then corrected with one summary row from
+each of the other slices, which gives exactly the result of the plain window. Either way the rows
+are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,8 +11,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from deedbook.operators.skew import hot_key_test, piece_count, task_count
+from deedbook.operators.skew import HotKeys, find_hot_keys
 from deedbook.sources.scratch import materialise
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -24,20 +26,41 @@ def in_order(
 
     Where the frame is costly to compute twice, `like` is a cheap table with the same hot keys.
     """
-    is_hot = hot_key_test(frame if like is None else like, keys)
-    if is_hot is None:
-        return OrderedGroups(keys, order, frame, None)
+    hot = find_hot_keys(frame if like is None else like, keys)
+    if hot is None:
+        return OrderedGroups(keys, order, frame)
     if like is not None:
-        frame = materialise(frame)
-    sliced = (
-        frame.where(is_hot)
-        .repartitionByRange(piece_count(frame.sparkSession), *keys, *order)
-        .withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_number")))
+        return in_order(materialise(frame), keys, order)
+    number = F.when(hot.holds_row, _slice_number(frame, hot, order))
+    return OrderedGroups(keys, order, frame.withColumn("_slice", number), hot)
+
+
+def _slice_number(frame: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
+    """How many cuts sort at or before the row.
+
+    The cuts are sampled once and become a constant, so a row falls into the same slice whenever
+    it is computed again. There are a few for each task, however many rows there are.
+    """
+    position = F.struct(hot.key_hash.alias("_key_hash"), *order)
+    sample = (
+        frame.where(hot.holds_row)
+        .select(position.alias("position"))
+        .sample(min(1.0, 1 / hot.rows_per_piece), seed=0)
+        .orderBy("position")
+        .limit(2 * hot.all_pieces)
     )
-    # Range bounds come from a sample. Writing the slices fixes them for every later reader.
-    # The explicit count stops Spark from merging slices again because they compress so well.
-    spread = materialise(sliced).repartition(task_count(frame.sparkSession), "_slice")
-    return OrderedGroups(keys, order, frame.where(~is_hot), spread)
+    listed = [cut for (cut,) in sample.selectExpr("to_json(position)").collect()]
+    cuts = F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(sample.schema[0].dataType))
+    steps = F.lit([1 << power for power in range(len(listed).bit_length(), -1, -1)])
+
+    def binary_search(wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= wanted, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Passing the position through a one-element array builds it once instead of at every step.
+    return F.transform(F.array(position), binary_search)[0]
 
 
 def _add(own: Column, others: Column) -> Column:
@@ -48,6 +71,10 @@ def _sum_before(summary: Column, slices: WindowSpec) -> Column:
     return F.sum(summary).over(slices.rowsBetween(_FIRST, -1))
 
 
+def _sum_of_all(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(_FIRST, _LAST))
+
+
 def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(_FIRST, -1))
 
@@ -58,13 +85,11 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    whole: DataFrame
-    sliced: DataFrame | None
+    frame: DataFrame
+    hot: HotKeys | None = None
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop("_slice"))
+        return self.frame.drop("_slice") if self.hot else self.frame
 
     def rank(self, name: str) -> "OrderedGroups":
         """1 plus the number of rows that sort strictly earlier."""
@@ -82,16 +107,20 @@ class OrderedGroups:
             _add,
         )
 
-    def size(self, name: str) -> "OrderedGroups":
-        """The number of rows in the group."""
+    def total(self, name: str, value: Column) -> "OrderedGroups":
+        """The sum of a non-null value over the whole group."""
         return self._with(
             name,
-            lambda rows: F.count("*").over(rows.rowsBetween(_FIRST, _LAST)),
-            F.count("*"),
-            lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_FIRST, _LAST)),
-            lambda _, all_slices: all_slices,
+            lambda rows: _sum_of_all(value, rows),
+            F.sum(value),
+            _sum_of_all,
+            lambda own, all_slices: F.coalesce(all_slices, own),
         )
 
+    def size(self, name: str) -> "OrderedGroups":
+        """The number of rows in the group."""
+        return self.total(name, F.lit(1))
+
     def previous(self, name: str, value: Column) -> "OrderedGroups":
         """The value in the nearest earlier row where it is not null."""
         return self._with(
@@ -121,23 +150,23 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         """Add `within` a group; for a slice, `combine` it with the summaries `across` slices."""
-        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        whole = self.whole.withColumn(name, within(in_group))
-        if self.sliced is None:
-            return replace(self, whole=whole)
-
-        in_slice = Window.partitionBy("_slice").orderBy(*self.order)
-        slices = Window.partitionBy(*(f"_slice.{key}" for key in self.keys))
-        # One row per slice: at most the number of pieces plus the number of hot keys.
+        piece = [*self.keys, "_slice"] if self.hot else self.keys
+        rows = self.frame.withColumn(name, within(Window.partitionBy(*piece).orderBy(*self.order)))
+        if not self.hot:
+            return replace(self, frame=rows)
+
+        slice_id = F.when(F.isnotnull("_slice"), F.struct(*piece))
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        # One row per slice: at most the number of cuts plus the number of hot keys.
         carried = (
-            self.sliced.groupBy("_slice")
-            .agg(summary.alias("_carried"))
-            .withColumn("_carried", across(F.col("_carried"), slices.orderBy("_slice._number")))
+            self.frame.where(self.hot.holds_row)
+            .groupBy(*piece)
+            .agg(summary.alias("_summary"))
+            .select(slice_id.alias("_of"), across(F.col("_summary"), slices).alias("_carried"))
         )
-        sliced = (
-            self.sliced.withColumn(name, within(in_slice))
-            .join(F.broadcast(carried), "_slice")
+        corrected = (
+            rows.join(F.broadcast(carried), slice_id == F.col("_of"), "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+            .drop("_of", "_carried")
         )
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, frame=corrected)

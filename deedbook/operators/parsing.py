@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.csv_fields import is_blank, is_well_formed, split_line
+from deedbook.functions.csv_fields import is_blank, is_well_formed, price_field, split_line
 from deedbook.functions.prices import integer_price
 from deedbook.operators.cleaning import Region, clean_and_key, with_column_once
-from deedbook.operators.skew import use_all_cores
+from deedbook.operators.sizing import use_all_cores
 from deedbook.schema import SALE_FIELDS
 
 BLANK = "blank"
@@ -61,6 +61,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return with_file_month(parsed).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """The rows of `rejected(parse_lines(lines))`, found without splitting any line."""
+    line = F.col("raw_line")
+    unsplit = F.when(is_blank(line), BLANK).otherwise(MALFORMED)
+    unpriced = integer_price(price_field(line)).isNull()
+    reason = F.when(~is_well_formed(line), unsplit).when(unpriced, BAD_PRICE)
+    return rejected(lines.withColumn("reason", reason))
+
+
 def keyed_sales(lines: DataFrame) -> DataFrame:
     """The accepted lines as cleaned and keyed sales."""
     return clean_and_key(accepted(parse_lines(lines)))

@@ -104,7 +104,9 @@ def _solve(equations: np.ndarray) -> np.ndarray:
     return scale * (directions[:, known] @ (projected / strengths[known]))
 
 
-def _cell_sums(cells: DataFrame, factors: Sequence[str], levels: DataFrame, value: str) -> DataFrame:
+def _cell_sums(
+    cells: DataFrame, factors: Sequence[str], levels: DataFrame, value: str
+) -> DataFrame:
     """Add to each cell `fitted`, the sum of `value` over its levels."""
     entries = _by_level(cells, factors, "struct(*) AS cell")
     joined = spread_join(entries, levels.select("level", value), ["level"], spread_by="cell")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import trigrams
 from deedbook.operators.cleaning import with_column_once
-from deedbook.operators.skew import spread_join, task_count
+from deedbook.operators.sizing import task_count
+from deedbook.operators.skew import spread_join
 from deedbook.sources.scratch import materialise
 
 # More segments mean more signatures per text, but fewer texts that share one by chance.
@@ -21,7 +22,9 @@ _SEGMENTS = 8
 _GROWTHS = ((0, 0), (-1, 1), (1, -1), (0, 1), (1, 0), (1, 1))
 
 
-def _masked(texts: DataFrame, block: Sequence[str], growths: Sequence[tuple[int, int]]) -> DataFrame:
+def _masked(
+    texts: DataFrame, block: Sequence[str], growths: Sequence[tuple[int, int]]
+) -> DataFrame:
     """Hash each text with two of its segments blanked out, for every choice of the two.
 
     Segments are laid out on the shorter text of a pair, whose length is `n`. In the longer text,

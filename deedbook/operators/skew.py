@@ -5,65 +5,39 @@ where one side of the join comes straight out of an aggregation, which is the us
 Which keys count as hot changes only how work is divided, never a result.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_ROWS_SETTING = "spark.deedbook.hotKey.minRows"
-MIN_BYTES_SETTING = "spark.deedbook.hotKey.minInputBytes"
-BROADCAST_KEYS_SETTING = "spark.deedbook.broadcast.maxKeys"
-_DEFAULTS = {MIN_ROWS_SETTING: 20_000, MIN_BYTES_SETTING: 2 << 20, BROADCAST_KEYS_SETTING: 2_000_000}
+from deedbook.operators import sizing
 
+# Hot keys are cut so finely that pieces which happen to share a task do not add up to much.
+_PIECES_PER_TASK = 16
 # Rows that the sample should hold of the smallest key worth splitting.
 _SAMPLED_PER_HOT_KEY = 100
-_ROW_GROUP_BYTES = 128 << 20
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a frame that each hold more rows than one task should."""
 
+    key_hash: Column
+    holds_row: Column
+    # The size of piece to aim for, and how many that makes of the largest key and of all of them.
+    rows_per_piece: float
+    most_pieces: int
+    all_pieces: int
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that a large shuffle has."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
 
-
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces to cut hot work: a few for each task."""
-    return 4 * task_count(spark)
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def use_all_cores(frame: DataFrame, spread_by: str) -> DataFrame:
-    """Deal out a modest input that is a single file, ahead of costly work on each row.
-
-    Such a file is usually one Parquet row group, which only one task can read. Large inputs
-    already come in many splits and are left alone.
-    """
-    spark = frame.sparkSession
-    if frame.isStreaming:
-        return frame
-    is_modest = _setting(spark, MIN_BYTES_SETTING) <= _estimated_bytes(frame) < _ROW_GROUP_BYTES
-    if is_modest and len(frame.inputFiles()) == 1:
-        return frame.repartition(min(spark.sparkContext.defaultParallelism, 64), spread_by)
-    return frame
-
-
-def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for keys holding more than one piece's share of the frame.
-
-    Returns None when there is no such key. The keys are found in a sample of their hashes, and
-    there cannot be more of them than pieces.
-    """
-    spark = frame.sparkSession
-    if _estimated_bytes(frame) < _setting(spark, MIN_BYTES_SETTING):
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Look for hot keys in a sample of key hashes. There cannot be more of them than tasks."""
+    if sizing.is_small(frame):
         return None
-    min_rows, pieces = _setting(spark, MIN_ROWS_SETTING), piece_count(spark)
+    min_rows = sizing.setting(frame.sparkSession, sizing.MIN_ROWS_SETTING)
+    tasks = sizing.task_count(frame.sparkSession)
     rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     # Hashing text makes the test agree on both sides of a join whose key types differ.
     key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS STRING)' for key in keys)})"
@@ -72,14 +46,23 @@ def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
         .sample(rate, seed=0)
         .rollup("key_hash")
         .count()
-        .where(F.col("count") >= min_rows * rate)
-        .orderBy(F.desc("count"))
-        .limit(pieces + 1)
+        .where(f"count >= {min_rows * rate}")
+        .orderBy("count", ascending=False)
+        .limit(tasks + 1)
     )
     sampled = dict(counts.collect())
-    share = sampled.pop(None, 0) / pieces
-    hot = [f"{value}L" for value, rows in sampled.items() if rows >= share]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    task_share = sampled.pop(None, 0) / tasks
+    hot = {f"{value}L": rows for value, rows in sampled.items() if rows >= task_share}
+    if not hot:
+        return None
+    piece = task_share / _PIECES_PER_TASK
+    return HotKeys(
+        key_hash=F.expr(key_hash),
+        holds_row=F.expr(f"{key_hash} IN ({', '.join(hot)})"),
+        rows_per_piece=piece / rate,
+        most_pieces=math.ceil(max(hot.values()) / piece),
+        all_pieces=math.ceil(sum(hot.values()) / piece),
+    )
 
 
 def spread_join(
@@ -97,15 +80,15 @@ def spread_join(
     them the same way. Only the lookup rows of hot keys are copied. Where `rows` is costly to
     compute twice, `like` is a cheap table in which the same keys are hot.
     """
-    is_hot = hot_key_test(rows if like is None else like, keys)
-    if is_hot is None:
+    is_shuffled = not sizing.fits_broadcast(lookup)
+    hot = is_shuffled and find_hot_keys(rows if like is None else like, keys)
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    pieces = piece_count(rows.sparkSession)
-    piece = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(pieces))).otherwise(0)
-    every_piece = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
+    pieces = F.when(hot.holds_row, hot.most_pieces).otherwise(1)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
-        rows.withColumn("_piece", piece)
-        .join(lookup.withColumn("_piece", F.explode(every_piece)), [*keys, "_piece"], how)
+        rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
+        .join(lookup.withColumn("_piece", every_piece), [*keys, "_piece"], how)
         .drop("_piece")
     )
 
@@ -117,7 +100,7 @@ def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int
     broadcast only if their counted number is within the limit. Beyond it nothing is dropped, and
     the join that follows does all the work.
     """
-    if wanted_rows > _setting(rows.sparkSession, BROADCAST_KEYS_SETTING):
+    if wanted_rows > sizing.setting(rows.sparkSession, sizing.BROADCAST_KEYS_SETTING):
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _wanted"))
+    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")

@@ -4,9 +4,9 @@ Those that write do so at `output`, by default a new place in the shared checkpo
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import ascii_upper
+from deedbook.operators.matching import count_per_key
 from deedbook.operators.similarity import similar_trigrams
 from deedbook.plans.estimates import key_screen, sampling, sketches
 from deedbook.plans.inputs import keyed_properties, monthly_sales, recorded_sales
@@ -39,8 +39,7 @@ def approx_known_key_screen(
     """Which incoming keys are certainly new, told from a compact summary of the store."""
     tables = TableSet.at(spark, output, "key-filter")
     key_screen.save_key_filter(tables, keyed_properties(spark, folder))
-    keys = monthly_sales(spark, folder).groupBy("property_key").agg(F.count("*").alias("sale_count"))
-    return key_screen.screen_keys(tables, keys)
+    return key_screen.screen_keys(tables, count_per_key(monthly_sales(spark, folder)))
 
 
 def approx_similar_streets(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ def price_quantiles(sales: DataFrame, rank_error: float = 0.002) -> DataFrame:
         .withColumn("sale_year", F.year("sale_date"))
         .groupingSets([["sale_year", "county"], ["sale_year"]], "sale_year", "county")
         .agg(F.count("*").alias("sale_count"), quantiles.alias("quantiles"))
-        .withColumns({f"p{percent}": F.col("quantiles")[n] for n, percent in enumerate(PERCENTILES)})
+        .withColumns({f"p{p}": F.col("quantiles")[n] for n, p in enumerate(PERCENTILES)})
         .drop("quantiles")
     )
 
@@ -57,13 +57,15 @@ def frequent_values(sales: DataFrame, fields: Sequence[str], share: float = 0.00
     tracked, listed = math.ceil(3.5 / (share / 4)), math.ceil(2 / share)
     # Sketches are merged in two steps, so that no task receives one from every other task.
     relay = (F.spark_partition_id() % 256).alias("relay")
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     return (
         sales.unpivot([], list(fields), "field_name", "value")
         .select("*", relay)
         .groupBy("field_name", "relay")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS part"))
+        .agg(F.count("*").alias("rows"), sketch)
         .groupBy("field_name")
-        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
+        .agg(F.sum("rows").alias("rows"), merged)
         .selectExpr(
             "field_name",
             "rows",

@@ -66,8 +66,9 @@ def export_documents(
     """Write `documents` as JSON lines, and the transactions without a property as `orphans`."""
     known = properties.select("property_id").distinct()
     orphans = spread_join(transactions, known, ["property_id"], "left_anti", spread_by="doc_id")
+    documents = property_documents(properties, transactions, page_size)
     batch = target.begin("export")
-    batch.replace("documents", property_documents(properties, transactions, page_size), format="json")
+    batch.replace("documents", documents, format="json")
     batch.replace("orphans", orphans, format="json")
     batch.commit()
 
@@ -91,7 +92,9 @@ def publish_sales(target: TableSet, properties: DataFrame, transactions: DataFra
     sales = with_addresses(only_live(current), properties, like=current)
     flaw = F.when(sale_date().isNull(), "undated").when(F.col("price") < 1, "unpriced")
     batch = target.begin("publish")
-    batch.replace("sales", sales.select(*PUBLISHED_COLUMNS), ["sale_year"])
+    # Few files per folder, while Spark still splits an oversized year over several tasks.
+    by_year = sales.select(*PUBLISHED_COLUMNS).hint("rebalance", "sale_year")
+    batch.replace("sales", by_year, ["sale_year"])
     batch.replace("set_aside", current.withColumn("reason", flaw).where("reason IS NOT NULL"))
     batch.commit()
 

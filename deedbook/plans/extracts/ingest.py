@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.cleaning import Region, clean_sales
-from deedbook.operators.parsing import accepted, parse_lines, rejected
+from deedbook.operators.parsing import accepted, parse_lines, rejected, unreadable_lines
 from deedbook.sources.batches import TableSet
 from deedbook.sources.documents import PROPERTY_MEMBERS, TRANSACTION_MEMBERS, parse_mixed
 from deedbook.sources.scratch import materialise
@@ -12,17 +12,15 @@ from deedbook.sources.scratch import materialise
 
 def ingest_extract(tables: TableSet, lines: DataFrame) -> None:
     """Write `sales` and `quarantine` from a complete extract, replacing an earlier one."""
-    parsed = parse_lines(lines)
-    tables.save("ingest", sales=accepted(parsed), quarantine=rejected(parsed))
+    tables.save("ingest", sales=accepted(parse_lines(lines)), quarantine=unreadable_lines(lines))
 
 
 def ingest_monthly_files(tables: TableSet, lines: DataFrame) -> None:
     """Write `sales` and `quarantine` by month. A file that comes again replaces only its month."""
     months = [month for (month,) in lines.select("file_month").distinct().collect()]
-    parsed = parse_lines(lines)
     batch = tables.begin("ingest")
-    batch.replace_partitions("sales", accepted(parsed), "file_month", months)
-    batch.replace_partitions("quarantine", rejected(parsed), "file_month", months)
+    batch.replace_partitions("sales", accepted(parse_lines(lines)), "file_month", months)
+    batch.replace_partitions("quarantine", unreadable_lines(lines), "file_month", months)
     batch.commit()
 
 
@@ -37,11 +35,12 @@ def _folder_name(name: Column) -> Column:
 
 def split_by_region(tables: TableSet, lines: DataFrame) -> None:
     """Write the cleaned `sales` of an extract into one folder per county and district."""
-    parsed = parse_lines(lines)
     folders = {f"{level}_folder": _folder_name(F.col(level)) for level in ("county", "district")}
+    sales = clean_sales(accepted(parse_lines(lines))).withColumns(folders)
     batch = tables.begin("split")
-    batch.replace("sales", clean_sales(accepted(parsed)).withColumns(folders), list(folders))
-    batch.replace("quarantine", rejected(parsed))
+    # Few files per folder, while Spark still splits an oversized region over several tasks.
+    batch.replace("sales", sales.hint("rebalance", *folders), list(folders))
+    batch.replace("quarantine", unreadable_lines(lines))
     batch.commit()
 
 

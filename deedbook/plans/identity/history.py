@@ -52,7 +52,8 @@ def successor_chains(moves: DataFrame) -> DataFrame:
         .where("there > back")
     )
     successors = first_rows(prevailing, ["postcode"], -F.col("there"), "successor")
-    return chain_ends(successors.select("postcode", "successor"), "postcode", "successor").selectExpr(
+    chains = chain_ends(successors.select("postcode", "successor"), "postcode", "successor")
+    return chains.selectExpr(
         "postcode", "successor", "chain_end AS current_postcode", "CAST(steps AS INT) AS step_count"
     )
 

@@ -21,7 +21,9 @@ def key_index(properties: DataFrame) -> DataFrame:
         )
         .withColumn("preference", by_preference())
         .groupBy("property_key")
-        .agg(preferred.alias("row"), F.sum("rows").alias("row_count"), F.count("*").alias("id_count"))
+        .agg(
+            preferred.alias("row"), F.sum("rows").alias("row_count"), F.count("*").alias("id_count")
+        )
         .select("property_key", "row.*", "row_count", "id_count")
     )
 

@@ -5,6 +5,7 @@ which hands each sale its ID, touches every sale again.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +47,25 @@ def with_doc_ids(
 ) -> tuple[DataFrame, int]:
     """The sales with a `doc_id` above all stored ones, in arrival order, and their number.
 
-    Usually `seq` is only shifted. Sales are sorted only when `seq` alone cannot give the order.
+    Each file's `seq` is only shifted past the file before, which takes one summary row per file.
+    Sales are sorted only when the gaps in `seq` are too wide for that.
     """
-    count, first, last, several_files = sales.agg(
-        F.count("*"), F.min("seq"), F.max("seq"), F.min("file_month") < F.max("file_month")
-    ).first()
-    start = store.last_doc_id() + 1
-    position, span = F.col("seq") - (first or 0), (last - first if count else 0)
-    if span > _MAX_SEQ_SPAN or (file_by_file and several_files):
-        arrived = sales.orderBy("file_month", "seq") if file_by_file else sales.orderBy("seq")
-        sales = materialise(arrived.withColumn("doc_id", F.monotonically_increasing_id()))
-        position, span = F.col("doc_id"), sales.agg(F.max("doc_id")).first()[0]
-    batch.notes[LAST_DOC_ID] = start + span
-    return sales.withColumn("doc_id", position + start), count
+    file = F.col("file_month") if file_by_file else F.lit(None).cast("date")
+    files = sales.groupBy(file).agg(F.count("*"), F.min("seq"), F.max("seq")).collect()
+    last_id = store.last_doc_id()
+    if sum(last - first for _, _, first, last in files) > _MAX_SEQ_SPAN:
+        doc_id = F.monotonically_increasing_id() + last_id + 1
+        sales = materialise(sales.orderBy(file, "seq").withColumn("doc_id", doc_id))
+        last_id = sales.agg(F.max("doc_id")).first()[0]
+    else:
+        shifted = []
+        for month, _, first, last in sorted(files, key=lambda row: row[0] or date.min):
+            doc_id = F.expr(f"seq - ({first}L) + {last_id + 1}L")
+            shifted.append(F.when(file.eqNullSafe(month), doc_id))
+            last_id += last - first + 1
+        sales = sales.withColumn("doc_id", F.coalesce(*shifted) if shifted else F.col("seq"))
+    batch.notes[LAST_DOC_ID] = last_id
+    return sales, sum(count for _, count, _, _ in files)
 
 
 def _address_order(rules: LoadRules) -> Column:

@@ -113,9 +113,8 @@ def load_then_monthly_updates(
     rules = LoadRules(number_after=NumberAfter.COUNTER)
     jobs.load_history(store, "history", read_table(spark, folder, "history_lines"), rules)
     jobs.update_file_by_file(store, read_table(spark, folder, "monthly_lines"), rules)
-    return reports.property_totals(store).selectExpr(
-        "property_id", *ADDRESS_FIELDS, "file_month AS first_file_month", "sale_count", "total_price"
-    )
+    history = ("file_month AS first_file_month", "sale_count", "total_price")
+    return reports.property_totals(store).selectExpr("property_id", *ADDRESS_FIELDS, *history)
 
 
 def restart_stopped_update(

@@ -30,7 +30,8 @@ def _monthly_movements(sales: DataFrame) -> DataFrame:
         .withColumn("until", F.least(next_sale, F.col("month") + 12))
         .selectExpr(
             "district",
-            "stack(2, month, sales, value, 1, until, 0L, NULL, -1) AS (month, sales, value, change)",
+            "stack(2, month, sales, value, 1, until, 0L, NULL, -1)"
+            " AS (month, sales, value, change)",
         )
         .groupBy("district", "month")
         .agg(*(F.sum(measure).alias(measure) for measure in ("sales", "value", "change")))

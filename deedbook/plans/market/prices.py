@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.keys import has_usable_outcode
-from deedbook.functions.prices import total
+from deedbook.functions.prices import total, wide
 from deedbook.operators.cleaning import dated
 from deedbook.operators.grouping import median_by, top_rows
 from deedbook.operators.ordering import in_order
@@ -22,8 +22,8 @@ def monthly_trends(sales: DataFrame) -> DataFrame:
         group,
         "price",
         "median_price",
-        F.count("*").alias("sale_count"),
-        total().alias("total_price"),
+        F.sum("copies").alias("sale_count"),
+        total(wide() * F.col("copies")).alias("total_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
@@ -45,17 +45,15 @@ def growth_ranking(sales: DataFrame) -> DataFrame:
         ["outcode", "sale_year"],
         "price",
         "median_price",
-        F.count("*").alias("sale_count"),
+        F.sum("copies").alias("sale_count"),
     )
     year_before = Window.partitionBy("outcode").orderBy("sale_year").rangeBetween(-1, -1)
     factor = F.col("median_price") / F.max("median_price").over(year_before)
-    # Sorting ascending by this puts the fastest growth first and years without one last.
-    slowness = F.coalesce(-F.col("growth_factor"), F.lit(0.0))
-    growth = materialise(medians.withColumn("growth_factor", factor).withColumn("slowness", slowness))
-    ranked = in_order(growth, ["sale_year"], ["slowness"]).rank("rank").rows()
-    return ranked.selectExpr(
-        *medians.columns, "growth_factor", "IF(growth_factor IS NULL, NULL, rank) AS growth_rank"
-    )
+    growth = materialise(medians.withColumn("growth_factor", factor))
+    known = growth.where("growth_factor IS NOT NULL").selectExpr("*", "-growth_factor AS slowness")
+    ranked = in_order(known, ["sale_year"], ["slowness"]).rank("growth_rank").rows()
+    unranked = growth.where("growth_factor IS NULL")
+    return ranked.drop("slowness").unionByName(unranked, allowMissingColumns=True)
 
 
 def new_build_premiums(sales: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def new_build_premiums(sales: DataFrame) -> DataFrame:
         [*_PEERS, "old_new"],
         "price",
         "median",
-        F.count("*").alias("count"),
+        F.sum("copies").alias("count"),
     )
     sides = [
         F.expr(f"max({measure}) FILTER (WHERE old_new = '{code}') AS {kind}_{measure}")
@@ -83,13 +81,13 @@ def new_build_premiums(sales: DataFrame) -> DataFrame:
 def dearest_sales(sales: DataFrame, count: int = 10) -> DataFrame:
     """The `count` dearest sales of each district and year."""
     group, order = ("district", "sale_year"), (F.desc("price"), F.asc("tran_uid"))
-    details = ("tran_uid", "property_id", "sale_date", "price", "postcode", "paon", "saon", "street")
-    return top_rows(sales, group, order, count, "price_rank").select(*group, "price_rank", *details)
+    sale = ("tran_uid", "property_id", "sale_date", "price", "postcode", "paon", "saon", "street")
+    return top_rows(sales, group, order, count, "price_rank").select(*group, "price_rank", *sale)
 
 
 def outlying_prices(sales: DataFrame, factor: int = 5, min_peers: int = 5) -> DataFrame:
     """Sales priced over `factor` times, or under a `factor`th of, the median of like sales."""
-    peers = median_by(sales, _PEERS, "price", "peer_median", F.count("*").alias("peer_count"))
+    peers = median_by(sales, _PEERS, "price", "peer_median", F.sum("copies").alias("peer_count"))
     price, median = F.col("price").cast("double"), F.col("peer_median")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     enough_peers = peers.where(F.col("peer_count") >= min_peers)

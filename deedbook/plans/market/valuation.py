@@ -18,7 +18,8 @@ def _past_days(sales: DataFrame, keys: Sequence[str], days: int, label: str) ->
     Subtracting two running sums avoids adding up a sliding frame anew for every day.
     """
     calendar = Window.partitionBy(*keys).orderBy("day")
-    before, too_early = (calendar.rangeBetween(Window.unboundedPreceding, -n) for n in (1, days + 1))
+    before = calendar.rangeBetween(Window.unboundedPreceding, -1)
+    too_early = calendar.rangeBetween(Window.unboundedPreceding, -days - 1)
     recent = [
         (F.sum(name).over(before) - F.coalesce(F.sum(name).over(too_early), F.lit(0))).alias(
             f"{label}_{name}"
@@ -48,6 +49,7 @@ def value_by_comparables(sales: DataFrame, days: int = 365) -> DataFrame:
         )
     return (
         valued.withColumn("comparable_count", F.expr("nvl(all_count, 0) - nvl(own_count, 0)"))
+        .withColumn("value", F.expr("double(all_value - nvl(own_value, 0))"))
         .selectExpr(
             "tran_uid",
             "outcode",
@@ -55,7 +57,7 @@ def value_by_comparables(sales: DataFrame, days: int = 365) -> DataFrame:
             "sale_date",
             "price",
             "comparable_count",
-            "try_divide(double(all_value - nvl(own_value, 0)), comparable_count) AS estimated_price",
+            "try_divide(value, comparable_count) AS estimated_price",
         )
         .withColumn("price_to_estimate", F.col("price") / F.col("estimated_price"))
     )

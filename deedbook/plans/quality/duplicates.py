@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from deedbook.functions.addresses import folded_key
 from deedbook.operators.cleaning import dated
 from deedbook.operators.current import current_properties
+from deedbook.operators.matching import count_per_key
 from deedbook.operators.similarity import within_two_edits
+from deedbook.operators.sizing import use_all_cores
 from deedbook.operators.skew import spread_join
 from deedbook.sources.scratch import materialise
 
@@ -21,7 +23,8 @@ _VARIETY = {
 def disagreeing_keys(sales: DataFrame) -> DataFrame:
     """Keys whose sales disagree on town, county or type. A changed postcode alone is expected."""
     distinct = [
-        F.expr(f"count(DISTINCT nullif({column}, '')) AS {name}") for name, column in _VARIETY.items()
+        F.expr(f"count(DISTINCT nullif({column}, '')) AS {name}")
+        for name, column in _VARIETY.items()
     ]
     return (
         sales.groupBy("property_key", *_VARIETY.values())
@@ -34,11 +37,7 @@ def disagreeing_keys(sales: DataFrame) -> DataFrame:
 
 def spelling_variants(sales: DataFrame) -> DataFrame:
     """Keys that differ from another only in case, spacing or full stops, with the usual one."""
-    keys = materialise(
-        sales.groupBy("property_key")
-        .agg(F.count("*").alias("sale_count"))
-        .withColumn("folded_key", folded_key())
-    )
+    keys = materialise(count_per_key(sales).withColumn("folded_key", folded_key()))
     families = (
         keys.groupBy("folded_key")
         .agg(
@@ -79,17 +78,17 @@ def street_typo_pairs(properties: DataFrame) -> DataFrame:
 
 
 def double_registrations(sales: DataFrame) -> DataFrame:
-    """One property, day and price under several transaction IDs."""
-    sale = ("property_key", "sale_date", "price")
+    """One property, day and price under several transaction IDs.
+
+    Repeated rows are merged in the task that reads them; only distinct IDs reach the list.
+    """
     return (
-        dated(sales.where("price >= 1 AND tran_uid <> ''"))
-        .groupBy(*sale, "tran_uid")
-        .agg(F.count("*").alias("rows"), F.min("seq").alias("first_seq"))
-        .groupBy(*sale)
+        dated(use_all_cores(sales, "seq").where("price >= 1 AND tran_uid <> ''"))
+        .groupBy("property_key", "sale_date", "price")
         .agg(
-            F.sort_array(F.collect_list("tran_uid")).alias("tran_uids"),
-            F.sum("rows").alias("row_count"),
-            F.min_by("tran_uid", "first_seq").alias("first_tran_uid"),
+            F.sort_array(F.collect_set("tran_uid")).alias("tran_uids"),
+            F.count("*").alias("row_count"),
+            F.min_by("tran_uid", "seq").alias("first_tran_uid"),
         )
         .where("size(tran_uids) > 1")
     )

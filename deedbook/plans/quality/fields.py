@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import POSTCODE_PATTERN
 from deedbook.functions.dates import sale_date
+from deedbook.operators.sizing import use_all_cores
 from deedbook.schema import CODES, KEY_FIELDS, SALE_FIELDS
 
 
@@ -12,7 +13,8 @@ def profile_fields(raw_sales: DataFrame) -> DataFrame:
     """Per field: nulls, empty values, and the variety, length and favourite of the others."""
     as_text = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in SALE_FIELDS)
     tallies = (
-        raw_sales.selectExpr(f"stack({len(SALE_FIELDS)}, {as_text}) AS (field_name, value)")
+        use_all_cores(raw_sales, "seq")
+        .selectExpr(f"stack({len(SALE_FIELDS)}, {as_text}) AS (field_name, value)")
         .groupBy("field_name", "value")
         .count()
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from deedbook.functions import addresses
 from deedbook.functions.keys import has_usable_outcode
 from deedbook.operators.cleaning import with_column_once, with_key
-from deedbook.operators.skew import spread_join, use_all_cores
+from deedbook.operators.sizing import use_all_cores
+from deedbook.operators.skew import spread_join
 from deedbook.schema import ADDRESS_FIELDS, NAME_FIELDS
 from deedbook.sources.scratch import materialise
 
@@ -73,7 +74,7 @@ def _postcode_majorities(sales: DataFrame) -> DataFrame:
         sales.where("postcode <> ''")
         .groupBy("postcode", *_SHARED_FIELDS)
         .count()
-        .selectExpr("postcode", "count", f"stack({len(_SHARED_FIELDS)}, {fields}) AS (field, value)")
+        .selectExpr("*", f"stack({len(_SHARED_FIELDS)}, {fields}) AS (field, value)")
         .groupBy("postcode", "field", "value")
         .agg(F.sum("count").alias("votes"))
         .groupBy("postcode")

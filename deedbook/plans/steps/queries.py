@@ -52,7 +52,8 @@ def _updated(spark: SparkSession, folder: str, output: str | None) -> PropertySt
 
 
 def _sales_against_store(spark: SparkSession, folder: str, how: str) -> DataFrame:
-    sales = materialise(monthly_sales(spark, folder).select("property_key", "seq", *TRANSACTION_FIELDS))
+    columns = ("property_key", "seq", *TRANSACTION_FIELDS)
+    sales = materialise(monthly_sales(spark, folder).select(*columns))
     stored = matching.preferred_properties(keyed_properties(spark, folder))
     ids = stored.select("property_key", "property_id")
     return spread_join(sales, ids, ["property_key"], how, spread_by="seq")
@@ -153,7 +154,7 @@ def key_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every key of the monthly sales, with its stored ID if it has one."""
-    keys = monthly_sales(spark, folder).groupBy("property_key").agg(F.count("*").alias("sale_count"))
+    keys = matching.count_per_key(monthly_sales(spark, folder))
     matched = matching.match_keys(keys, keyed_properties(spark, folder))
     return matched.select("property_key", "sale_count", "stored.property_id")
 

@@ -59,9 +59,11 @@ def integrity_findings(properties: DataFrame, transactions: DataFrame) -> DataFr
         )
         .where("applies")
     )
-    by_id = _id_findings(properties, transactions)
-    columns = ("finding", "subject", "row_count")
-    return by_id.select(*columns).union(repeated_sales.select(*columns)).union(split_keys.select(*columns))
+    by_id, by_sale, by_key = (
+        found.select("finding", "subject", "row_count")
+        for found in (_id_findings(properties, transactions), repeated_sales, split_keys)
+    )
+    return by_id.union(by_sale).union(by_key)
 
 
 def reconcile(extract_sales: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def remove_copies(store: PropertyStore) -> None:
         F.count("*").alias("copy_count"),
         *(F.max_by(column, "doc_id").alias(column) for column in origin),
     )
-    store.save("remove-copies", transactions=distinct.select("doc_id", *identical, "copy_count", *origin))
+    kept = distinct.select("doc_id", *identical, "copy_count", *origin)
+    store.save("remove-copies", transactions=kept)
 
 
 def merge_duplicates(store: PropertyStore) -> None:
@@ -47,11 +48,11 @@ def merge_duplicates(store: PropertyStore) -> None:
     retired = merged.where("property_id <> surviving_id").select("property_id", "surviving_id")
     batch.append("retired_ids", retired)
 
-    transactions = spread_join(
-        store.transactions(), batch.written("retired_ids"), ["property_id"], "left", spread_by="doc_id"
-    )
-    repointed = transactions.withColumns(
-        {"old_property_id": F.col("property_id"), "property_id": F.coalesce("surviving_id", "property_id")}
+    transactions, retired = store.transactions(), batch.written("retired_ids")
+    repointed = (
+        spread_join(transactions, retired, ["property_id"], "left", spread_by="doc_id")
+        .withColumn("old_property_id", F.col("property_id"))
+        .withColumn("property_id", F.coalesce("surviving_id", "property_id"))
     )
     batch.replace("transactions", repointed.drop("surviving_id"))
     batch.commit()
@@ -110,12 +111,13 @@ def recount(store: PropertyStore) -> DataFrame:
     """Raise each counter to the highest number in either table, and list how each one stood."""
     ids = store.properties().select("property_id").union(store.transactions().select("property_id"))
     used = (
-        id_numbers(ids.distinct())
+        id_numbers(ids)
         .groupBy("outcode")
         .agg(
             F.max("id_number").alias("highest_number"),
             F.count_distinct("id_number").alias("numbers_used"),
         )
+        .where("numbers_used > 0")
     )
     saved, highest = F.col("saved_number"), F.col("highest_number")
     state = (

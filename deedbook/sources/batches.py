@@ -93,7 +93,8 @@ class TableSet:
         return cls(spark, root or new_folder(spark, label), format)
 
     def options(self, format: str) -> dict[str, str]:
-        return {**_FORMAT_OPTIONS.get(format, {}), **(self._options if format == self.format else {})}
+        given = self._options if format == self.format else {}
+        return {**_FORMAT_OPTIONS.get(format, {}), **given}
 
     def last_commit(self) -> Commit:
         found = map(_COMMIT_FILE.fullmatch, self.folder.names("commits"))
@@ -252,8 +253,5 @@ class Batch:
         self._tables.publish(self._commit)
 
     def _write(self, rows: DataFrame, part: Part) -> None:
-        if part.partition_by:
-            # Few files per folder, while Spark still splits an oversized partition over tasks.
-            rows = rows.hint("rebalance", *part.partition_by)
         writer = rows.write.format(part.format).options(**self._tables.options(part.format))
         writer.partitionBy(*part.partition_by).save(self._tables._locate(part))

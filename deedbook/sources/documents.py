@@ -7,7 +7,7 @@ from deedbook.functions.csv_fields import is_blank
 from deedbook.functions.keys import key_parts
 from deedbook.operators.cleaning import with_column_once
 from deedbook.operators.parsing import BAD_PRICE, BLANK, MALFORMED
-from deedbook.operators.skew import use_all_cores
+from deedbook.operators.sizing import use_all_cores
 from deedbook.schema import KEY_FIELDS
 
 BAD_KEY = "bad_key"

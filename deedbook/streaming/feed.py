@@ -16,6 +16,8 @@ from deedbook.sources.batches import TableSet
 from deedbook.sources.files import Folder
 from deedbook.sources.scratch import materialise
 
+_IDLE_BATCH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Feed:
     """Deliveries of monthly lines. Each appears at once, so no stream sees half a file."""
@@ -29,7 +31,8 @@ class Feed:
         """Land whole monthly files. A name that has been delivered before is skipped."""
         if not self.folder.exists(f"arrived/{name}"):
             draft = f"incoming/{uuid.uuid4().hex}"
-            lines.select("seq", "file_month", "raw_line").write.parquet(f"{self.folder.path}/{draft}")
+            delivered = lines.select("seq", "file_month", "raw_line")
+            delivered.write.parquet(f"{self.folder.path}/{draft}")
             self.folder.publish(draft, f"arrived/{name}")
 
     def lines(self) -> DataFrame:
@@ -37,7 +40,9 @@ class Feed:
         reader = self.spark.readStream.schema(schema.MONTHLY_LINES)
         return reader.option("recursiveFileLookup", "true").parquet(f"{self.folder.path}/arrived")
 
-    def replay(self, lines: DataFrame, job: Callable[[DataFrame], None], files_per_run: int) -> None:
+    def replay(
+        self, lines: DataFrame, job: Callable[[DataFrame], None], files_per_run: int
+    ) -> None:
         """Deliver a table of past monthly files in order, running the job after every few."""
         months = sorted(month for (month,) in lines.select("file_month").distinct().collect())
         for start in range(0, max(len(months), 1), files_per_run):
@@ -48,9 +53,21 @@ class Feed:
 
 
 def run_until_caught_up(writer: DataStreamWriter, tables: TableSet, job: str) -> None:
-    """Run a stream over all new files. Its checkpoint lives with the tables that it writes."""
-    checkpoint = f"{tables.folder.path}/checkpoints/{job}"
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    """Run a stream over all new files. Its checkpoint lives with the tables that it writes.
+
+    No output here waits for the watermark, so the extra micro-batch that Spark would add to
+    advance it is left out. The next run drops the expired state instead.
+    """
+    writer = writer.option("checkpointLocation", f"{tables.folder.path}/checkpoints/{job}")
+    settings = tables.spark.conf
+    usual = settings.get(_IDLE_BATCH_SETTING)
+    settings.set(_IDLE_BATCH_SETTING, "false")
+    try:
+        # A stream copies the session's settings when it starts.
+        stream = writer.trigger(availableNow=True).start()
+    finally:
+        settings.set(_IDLE_BATCH_SETTING, usual)
+    stream.awaitTermination()
 
 
 def for_each_batch(
@@ -59,16 +76,21 @@ def for_each_batch(
     job: str,
     write: Callable[[str, DataFrame], None],
     output_mode: str = "append",
+    reads_once: bool = False,
 ) -> None:
-    """Call `write` exactly once per micro-batch, with a batch name to commit and a table of rows.
+    """Call `write` exactly once per micro-batch, with a batch name to commit and the rows.
 
-    After a stop, Spark repeats the last micro-batch under the same number. If that had already
-    been committed, it is still computed, because that is what restores the stream's state.
+    The rows are first written to a table, unless `write` only `reads_once`. After a stop, Spark
+    repeats the last micro-batch under the same number. If that had already been committed, it is
+    still computed, because that is what restores the stream's state.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        rows, name = materialise(rows, tables.spark), f"{job}-{number}"
-        if not tables.is_finished(name):
-            write(name, rows)
-
-    run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), tables, job)
+        name = f"{job}-{number}"
+        if tables.is_finished(name):
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(name, rows if reads_once else materialise(rows, tables.spark))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    run_until_caught_up(writer, tables, job)

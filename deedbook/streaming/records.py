@@ -36,7 +36,7 @@ def pass_on_new_records(lines: DataFrame, tables: TableSet) -> None:
         batch.append("sales", records)
         batch.commit()
 
-    for_each_batch(new_records, tables, "distinct", append, "update")
+    for_each_batch(new_records, tables, "distinct", append, "update", reads_once=True)
 
 
 def track_latest_sales(lines: DataFrame, tables: TableSet) -> None:
@@ -54,10 +54,9 @@ def track_latest_sales(lines: DataFrame, tables: TableSet) -> None:
     )
 
     def upsert(name: str, changed: DataFrame) -> None:
-        rows = changed
-        if tables.has("latest_sales"):
-            rows = tables.read("latest_sales").join(changed, "property_key", "left_anti").union(changed)
-        tables.save(name, latest_sales=rows)
+        known = tables.read("latest_sales") if tables.has("latest_sales") else changed.limit(0)
+        unchanged = known.join(changed.select("property_key"), "property_key", "left_anti")
+        tables.save(name, latest_sales=unchanged.union(changed))
 
     for_each_batch(latest, tables, "latest", upsert, "update")
 
@@ -69,19 +68,21 @@ def correction_pairs(lines: DataFrame, months: int = 3, lanes: int = 16) -> Data
     soon as no correction can reach it. The additions of a transaction ID are dealt over `lanes`,
     and the far rarer corrections visit all lanes, so a much-repeated line is no single hot key.
     """
+    month = month_number("file_month").alias("month")
     records = (
         keyed_sales(lines)
         .where("tran_uid <> '' AND record_stat IN ('A', 'C', 'D')")
-        .select("seq", "tran_uid", "price", "record_stat", month_number("file_month").alias("month"))
-        .withColumn("time", F.timestamp_seconds(F.col("month").cast("bigint") * 86_400))
+        .select("seq", "tran_uid", "price", "record_stat", month)
+        .withColumn("time", F.expr("timestamp_seconds(month * 86400L)"))
         .withWatermark("time", "1 day")
     )
-    added = records.where("record_stat = 'A'").withColumn("lane", F.pmod(F.hash("seq"), F.lit(lanes)))
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    corrected = records.where("record_stat <> 'A'").withColumn("lane", every_lane)
+    one_lane, every_lane = f"pmod(hash(seq), {lanes})", f"explode(sequence(0, {lanes - 1}))"
+    added = records.where("record_stat = 'A'").withColumn("lane", F.expr(one_lane))
+    corrected = records.where("record_stat <> 'A'").withColumn("lane", F.expr(every_lane))
     amends = F.expr(
         "added.tran_uid = corrected.tran_uid AND added.lane = corrected.lane"
-        f" AND corrected.time >= added.time AND corrected.time <= added.time + INTERVAL {months} DAYS"
+        " AND corrected.time >= added.time"
+        f" AND corrected.time <= added.time + INTERVAL {months} DAYS"
     )
     return (
         added.alias("added")
@@ -100,8 +101,8 @@ def correction_pairs(lines: DataFrame, months: int = 3, lanes: int = 16) -> Data
 
 def pair_corrections(lines: DataFrame, tables: TableSet) -> None:
     """Append each pair of an addition and a correction once to the Parquet folder `pairs`."""
-    writer = correction_pairs(lines).writeStream.format("parquet").option("path", pairs_path(tables))
-    run_until_caught_up(writer, tables, "pairs")
+    writer = correction_pairs(lines).writeStream.format("parquet")
+    run_until_caught_up(writer.option("path", pairs_path(tables)), tables, "pairs")
 
 
 def pairs_path(tables: TableSet) -> str:

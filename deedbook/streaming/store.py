@@ -18,10 +18,12 @@ from deedbook.sources.scratch import materialise
 from deedbook.sources.store import PropertyStore
 from deedbook.streaming.feed import for_each_batch
 
-_ENRICHED = ("seq", "tran_uid", "sale_date", "price", "property_id")
+_CARRIED = ("seq", "tran_uid", "sale_date", "price")
 
 
-def keep_store_updated(lines: DataFrame, store: PropertyStore, rules: LoadRules = LoadRules()) -> None:
+def keep_store_updated(
+    lines: DataFrame, store: PropertyStore, rules: LoadRules = LoadRules()
+) -> None:
     """Run a monthly update per micro-batch. How many files it holds changes no ID or address."""
     rules = replace(rules, file_by_file=True)
 
@@ -36,15 +38,18 @@ def with_previous_prices(sales: DataFrame, past_sales: DataFrame) -> DataFrame:
     """Add to each sale its property's latest past sale from a strictly earlier day.
 
     This as-of join sorts both sides into one timeline per property instead of pairing them. A
-    new sale has no `doc_id`, so it sorts ahead of the past sales of its own day.
+    new sale has no `doc_id`, so it sorts ahead of the past sales of its own day. Both inputs are
+    read several times.
     """
-    events = materialise(sales.unionByName(past_sales, allowMissingColumns=True))
+    known, unknown = sales.where("property_id IS NOT NULL"), sales.where("property_id IS NULL")
+    events = known.unionByName(past_sales, allowMissingColumns=True)
     past_sale = F.when(F.isnotnull("doc_id"), F.struct("sale_date", "price"))
     return (
         in_order(events, ["property_id"], ["sale_date", "doc_id", "seq"])
         .previous("previous", past_sale)
         .rows()
         .where("doc_id IS NULL")
+        .unionByName(unknown, allowMissingColumns=True)
         .selectExpr(
             *sales.columns,
             "previous.sale_date AS previous_date",
@@ -69,12 +74,13 @@ def enrich_with_previous_price(lines: DataFrame, tables: TableSet) -> None:
 
     def enrich(name: str, sales: DataFrame) -> None:
         count = sales.count()
-        ids = materialise(prune_to_keys(tables.read("ids"), sales, "property_key", count))
-        past_sales = prune_to_keys(tables.read("past_sales"), ids, "property_id", ids.count())
-        identified = spread_join(sales, ids, ["property_key"], "left", spread_by="seq")
+        ids = prune_to_keys(tables.read("ids"), sales, "property_key", count)
+        matched = spread_join(sales, ids, ["property_key"], "left", spread_by="seq")
+        identified = materialise(matched.select(*_CARRIED, "property_id"))
+        past_sales = prune_to_keys(tables.read("past_sales"), identified, "property_id", count)
         batch = tables.begin(name)
-        batch.append("sales", with_previous_prices(identified.select(*_ENRICHED), past_sales))
+        batch.append("sales", with_previous_prices(identified, past_sales))
         batch.commit()
 
-    sales = dated(keyed_sales(lines)).select("seq", "tran_uid", "sale_date", "price", "property_key")
+    sales = dated(keyed_sales(lines)).select(*_CARRIED, "property_key")
     for_each_batch(sales, tables, "enrich", enrich)

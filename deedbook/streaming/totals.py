@@ -49,7 +49,10 @@ def track_district_totals(lines: DataFrame, tables: TableSet) -> None:
             .selectExpr("stack(2, version, 1L, old, -1L) AS (sale, sale_count)")
             .where("sale.sale_month IS NOT NULL")
             .selectExpr(
-                "sale.district", "sale.sale_month", "sale_count", "sale_count * sale.price AS total_price"
+                "sale.district",
+                "sale.sale_month",
+                "sale_count",
+                "sale_count * sale.price AS total_price",
             )
         )
         totals = _added_up(differences, tables, "totals", "district", "sale_month")

@@ -44,7 +44,8 @@ _POOLS = {
     ),
 }
 _ODD_DATES = ["", "2021-02-30 00:00", "01/02/2020", "1899-12-31", "2100-01-01", "2020-1-1 00:00"]
-_ODD_IDS = ["-0001", "B1-9999", "B1-10000", "B1-00007", "B-1-0002", "B1", "", "B1-", "B1-" + "9" * 19]
+_UNNUMBERED_IDS = ["B1", "", "B1-", "B1-" + "9" * 19]
+_ODD_IDS = ["-0001", "B1-9999", "B1-10000", "B1-00007", "B-1-0002", *_UNNUMBERED_IDS]
 _ODD_PRICES = ["", "12.5", " +42 ", "1e5", "9" * 19, "Price", "\t7", "\N{ARABIC-INDIC DIGIT ONE}"]
 _ODD_JSON_PRICES = ["100", 100.0, None, 2**63, True, [1]]
 

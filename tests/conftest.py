@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from deedbook.operators import skew
+from deedbook.operators import sizing
 from deedbook.session import build_session
 from tests import awkward
 from tests.builders import write_tables
@@ -46,10 +46,14 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small inputs take the paths of large ones: split hot keys, broadcast no batch."""
-    with settings(
-        {skew.MIN_ROWS_SETTING: 5, skew.MIN_BYTES_SETTING: 0, skew.BROADCAST_KEYS_SETTING: 0}
-    ):
+    """Make small inputs take the paths of large ones: split hot keys, broadcast no table."""
+    large = {
+        sizing.MIN_ROWS_SETTING: 5,
+        sizing.MIN_BYTES_SETTING: 0,
+        sizing.BROADCAST_KEYS_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with settings(large):
         yield
 
 

@@ -13,7 +13,7 @@ def standardised(spark, sales):
 
 
 def test_variants_of_one_flat_get_one_key_and_other_addresses_keep_theirs(spark, as_if_large):
-    flat = {"paon": "CAFE HOUSE 12A", "saon": "FLAT 3", "street": "ST MARYS ROAD", "locality": "HILL"}
+    flat = sale(paon="CAFE HOUSE 12A", saon="FLAT 3", street="ST MARYS ROAD", locality="HILL")
     same = [
         {"street": "St. Mary's\xa0 Rd."},
         {"street": "ST MRAYS ROAD"},

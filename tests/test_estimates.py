@@ -42,7 +42,8 @@ def test_distinct_counts_combine_across_districts_and_years(spark, folder, sales
     groups = {(None, None): sales, **dict(iter(sales.groupby(["district", "sale_year"])))}
     groups |= {(district, None): rows for district, rows in sales.groupby("district")}
     groups |= {(None, year): rows for year, rows in sales.groupby("sale_year")}
-    for district, year, count, estimate in queries.approx_distinct_properties(spark, folder).collect():
+    estimates = queries.approx_distinct_properties(spark, folder)
+    for district, year, count, estimate in estimates.collect():
         rows = groups.pop((district, year))
         assert count == len(rows)
         assert estimate == pytest.approx(rows.property_key.nunique(), rel=0.05, abs=3)

@@ -24,7 +24,8 @@ def test_a_file_delivered_again_replaces_only_its_own_month(spark, tmp_path):
         (date(2023, 2, 1), 20),
         (date(2023, 2, 1), 21),
     ]
-    assert rows_of(tables.read("quarantine"), "file_month", "reason") == [(date(2023, 3, 1), "blank")]
+    set_aside = rows_of(tables.read("quarantine"), "file_month", "reason")
+    assert set_aside == [(date(2023, 3, 1), "blank")]
 
 
 def test_a_region_is_read_without_opening_the_other_folders(spark, tmp_path):
@@ -46,7 +47,8 @@ def test_exported_files_hold_exactly_the_lines_in_stored_order(spark, awkward_fo
 
 def test_documents_can_be_paged_and_orphans_are_kept_apart(spark, tmp_path, as_if_large):
     properties = [sale(property_id="B1-0001"), sale(property_id="B1-0002")]
-    sales = [sale(property_id="B1-0001", price=n) for n in range(25)] + [sale(property_id="B9-0009")]
+    sales = [sale(property_id="B1-0001", price=n) for n in range(25)]
+    sales.append(sale(property_id="B9-0009"))
     target = TableSet(spark, tmp_path)
     export.export_documents(
         target,
@@ -56,7 +58,10 @@ def test_documents_can_be_paged_and_orphans_are_kept_apart(spark, tmp_path, as_i
     )
     files = Path(*target.paths("documents")).glob("*.json")
     documents = [json.loads(text) for file in files for text in file.read_text().splitlines()]
-    pages = {(d["property_id"], d["page"]): [t["price"] for t in d["transactions"]] for d in documents}
+    pages = {
+        (document["property_id"], document["page"]): [t["price"] for t in document["transactions"]]
+        for document in documents
+    }
     assert pages == {
         ("B1-0001", 1): list(range(10)),
         ("B1-0001", 2): list(range(10, 20)),
@@ -88,7 +93,8 @@ def test_publishing_again_replaces_the_table_and_sets_flawed_sales_aside(spark,
     target = TableSet(spark, tmp_path)
     for _ in range(2):
         export.publish_sales(target, frame(spark, [], schema.PROPERTIES), stored)
-    assert rows_of(target.read("sales"), "tran_uid", "street", "has_property") == [("good", "", False)]
+    published = rows_of(target.read("sales"), "tran_uid", "street", "has_property")
+    assert published == [("good", "", False)]
     assert Path(*target.paths("sales"), "sale_year=2020").is_dir()
     assert rows_of(target.read("set_aside"), "tran_uid", "reason") == [
         ("free", "unpriced"),

@@ -60,7 +60,8 @@ def test_years_that_no_resale_ties_to_the_first_have_no_index(spark, tmp_path):
         sale(property_id=name, tran_uid=str(year), date_tran=f"{year}-06-01", price=price)
         for name, year, price in history
     ]
-    index = queries.repeat_sales_index(spark, write_tables(tmp_path, stored_transactions=transactions))
+    folder = write_tables(tmp_path, stored_transactions=transactions)
+    index = queries.repeat_sales_index(spark, folder)
     assert_same_rows(
         index.select("sale_year", "price_index").collect(),
         [(2000, 100.0), (2001, None), (2002, None), (2003, 150.0)],

@@ -60,7 +60,8 @@ def loaded(spark, store):
 
 def test_a_load_and_an_update_by_key(spark, loaded):
     assert ids_of(loaded, "history") == LOADED
-    assert rows_of(loaded.read("quarantine"), "reason", "raw_line") == [("short_outcode", HISTORY[4])]
+    set_aside = rows_of(loaded.read("quarantine"), "reason", "raw_line")
+    assert set_aside == [("short_outcode", HISTORY[4])]
 
     jobs.update_store(loaded, "month", lines(spark, *MONTH), LoadRules(CITY))
     assert ids_of(loaded, "month") == UPDATED
@@ -117,7 +118,8 @@ def test_a_strict_load_stores_nothing_from_a_damaged_file(spark, store):
         jobs.load_history(store, "history", lines(spark, line(), line(price="1.5"), ""), rules)
     assert (store.last_commit().batches, store.unfinished_batch()) == ([], None)
 
-    jobs.load_history(store, "history", lines(spark, line(), line(price="", district="HULL")), rules)
+    damaged_elsewhere = lines(spark, line(), line(price="", district="HULL"))
+    jobs.load_history(store, "history", damaged_elsewhere, rules)
     assert store.transactions().count() == 1
 
 

@@ -125,7 +125,8 @@ def test_resale_chances_ignore_the_years_being_predicted(spark, awkward_folder,
 @pytest.mark.parametrize("code", ["D", "S", "O"])
 def test_one_training_label_is_predicted_for_everything(spark, tmp_path, code):
     records = [sale(date_tran="2001-01-01", ptype=code), dict.fromkeys(sale())]
-    (row,) = queries.property_type_classifier(spark, write_tables(tmp_path, sale_records=records)).collect()
+    folder = write_tables(tmp_path, sale_records=records)
+    (row,) = queries.property_type_classifier(spark, folder).collect()
     assert (row.known_ptype, row.predicted_ptype, row.confidence) == (None, code, 1)
 
 

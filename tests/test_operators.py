@@ -3,7 +3,6 @@
 import io
 import random
 import statistics
-from collections import defaultdict
 from contextlib import redirect_stdout
 from itertools import combinations, product
 
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deedbook.operators import skew
+from deedbook.operators import sizing, skew
 from deedbook.operators.graph import chain_ends, connected_components
 from deedbook.operators.grouping import last_rows, median_by
 from deedbook.operators.ordering import in_order
@@ -65,7 +64,8 @@ def test_a_hot_group_does_not_end_up_in_one_window_task(settings, skewed):
 
 
 def test_even_keys_are_not_split(spark):
-    assert skew.hot_key_test(spark.range(ROWS * 10).selectExpr("id % 99 AS key"), ["key"]) is None
+    even = spark.range(ROWS * 10).selectExpr("id % 99 AS key")
+    assert skew.find_hot_keys(even, ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -79,17 +79,19 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings):
     rows, wanted = spark.range(100), spark.range(10)
-    with settings({skew.BROADCAST_KEYS_SETTING: 10}):
+    with settings({sizing.BROADCAST_KEYS_SETTING: 10}):
         assert skew.prune_to_keys(rows, wanted, "id", 10).count() == 10
         assert skew.prune_to_keys(rows, wanted, "id", 11) is rows
 
 
 def test_sliced_groups_give_the_results_of_plain_windows(spark, as_if_large):
     pick = random.Random(1).choice
-    values = [(n, pick(["hot", "hot", None, f"k{n % 90}"]), pick([n, *[None] * 9])) for n in range(400)]
+    values = [
+        (n, pick(["hot", "hot", None, f"k{n % 90}"]), pick([n, *[None] * 9])) for n in range(400)
+    ]
     rows = frame(spark, values, "id INT, key STRING, rare INT")
     sliced = in_order(rows, ["key"], ["id"])
-    assert sliced.sliced is not None
+    assert sliced.hot is not None
     sliced = (
         sliced.running_total("total", F.col("id"))
         .size("size")
@@ -167,7 +169,8 @@ def test_no_pair_within_two_edits_is_missed(spark, as_if_large):
     streets = ["ELM ROW", "OAK LANE", "CANAL STREET", "LONG MEADOW GARDENS NORTH"]
     texts = {"".join(letters) for size in range(1, 5) for letters in product("AB", repeat=size)}
     texts |= {*streets, *(mistyped(street) for street in streets for _ in range(70))}
-    rows = frame(spark, [(1, text) for text in texts] + [(2, "ELM ROW")], "block INT, street STRING")
+    in_blocks = [(1, text) for text in texts] + [(2, "ELM ROW")]
+    rows = frame(spark, in_blocks, "block INT, street STRING")
     found = within_two_edits(rows, ["block"], "street").collect()
     assert sorted((*sorted([r.text, r.other_text]), r.edit_distance) for r in found) == [
         (*pair, distance)
@@ -181,7 +184,8 @@ def test_additive_effects_equal_dense_least_squares(spark, max_direct_levels):
     chance = random.Random(4)
     levels = [*chance.sample(list(product("abc", "xyz", "pq")), 12), ("island", "own", "p")]
     cells = [(*cell, chance.randint(1, 9), chance.gauss(12, 1)) for cell in levels]
-    table = frame(spark, cells, "place STRING, year STRING, kind STRING, weight BIGINT, mean DOUBLE")
+    columns = "place STRING, year STRING, kind STRING, weight BIGINT, mean DOUBLE"
+    table = frame(spark, cells, columns)
     fit = fit_additive_effects(table, "place", ["year", "kind"], max_direct_levels)
 
     names = sorted({level for cell in levels for level in cell})

@@ -1,6 +1,7 @@
 """Lines, fields and the values derived from them. Damaged lines here are made up for the test."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -13,9 +14,11 @@ from deedbook.functions.csv_fields import quoted_line
 from deedbook.functions.dates import sale_date
 from deedbook.functions.prices import total
 from deedbook.operators.cleaning import Region, clean_and_key
-from deedbook.operators.parsing import parse_lines, parse_region
+from deedbook.operators.parsing import parse_lines, parse_region, rejected, unreadable_lines
 from deedbook.sources.documents import parse_envelopes, parse_mixed
+from deedbook.sources.tables import read_table
 from tests.builders import frame, line, lines, quoted, sale
+from tests.compare import rows_of
 
 
 def in_line_order(parsed, column):
@@ -55,14 +58,36 @@ _FIELD = st.text(alphabet='",\\ \ta#\0\N{HOUSE BUILDING}', max_size=4)
 _FIELDS = st.lists(st.tuples(_FIELD, st.booleans()), min_size=16, max_size=16)
 
 
+def written(text: str, bare_if_possible: bool) -> str:
+    return text if bare_if_possible and not {",", '"'} & set(text) else quoted(text)
+
+
+def test_commas_and_quotes_next_to_separators_shift_no_field(spark):
+    rows = [
+        [*["x"] * at, one, other, *["x"] * (14 - at)]
+        for at in range(15)
+        for one, other in product(["", ",", ",,", '"', '","', " "], repeat=2)
+    ]
+    rows = [[row[0], "12", *row[2:]] for row in rows]
+    texts = [
+        ",".join(written(text, at < bare) for at, text in enumerate(row)) + " "
+        for bare in (0, 3)
+        for row in rows
+    ]
+    parsed = parse_lines(lines(spark, *texts)).orderBy("seq").select(*schema.SALE_FIELDS)
+    assert [list(map(str, row)) for row in parsed.collect()] == rows * 2
+
+
+def test_unreadable_lines_are_those_that_parsing_rejects(spark, awkward_folder):
+    monthly = read_table(spark, awkward_folder, "monthly_lines")
+    assert rows_of(unreadable_lines(monthly)) == rows_of(rejected(parse_lines(monthly))) != []
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(_FIELDS, min_size=5, max_size=12))
 def test_fields_survive_any_mix_of_quoting_and_an_export(spark, rows):
     rows = [[row[0], ("12", row[1][1]), *row[2:]] for row in rows]
-    texts = [
-        ",".join(text if bare and not {",", '"'} & set(text) else quoted(text) for text, bare in row)
-        for row in rows
-    ]
+    texts = [",".join(written(*field) for field in row) for row in rows]
     exported = parse_lines(lines(spark, *texts)).select("seq", quoted_line().alias("raw_line"))
     again = parse_lines(exported).orderBy("seq").select(*schema.SALE_FIELDS).collect()
     assert [list(map(str, row)) for row in again] == [[text for text, _ in row] for row in rows]
@@ -78,7 +103,7 @@ def test_a_bad_price_counts_only_inside_the_region(spark):
         line(district="Birmingham"),
     )
     parsed = parse_region(given_lines, Region(district="BIRMINGHAM"))
-    assert dict(parsed.select("seq", "reason").collect()) == {1: "bad_price", 3: "malformed", 4: None}
+    assert dict(rows_of(parsed, "seq", "reason")) == {1: "bad_price", 3: "malformed", 4: None}
 
 
 def test_keys_keep_empty_parts_case_and_spaces(spark):
@@ -140,7 +165,8 @@ def test_envelopes_must_be_whole_with_five_key_parts_and_an_integer_price(spark)
         whole.replace("5", "5.0"): "bad_price",
         whole.replace("5", str(2**63)): "bad_price",
     }
-    assert in_line_order(parse_envelopes(lines(spark, *reasons)), "reason") == list(reasons.values())
+    parsed = parse_envelopes(lines(spark, *reasons))
+    assert in_line_order(parsed, "reason") == list(reasons.values())
 
 
 def test_a_document_is_routed_by_the_members_it_has(spark):

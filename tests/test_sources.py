@@ -49,8 +49,9 @@ def test_odd_text_survives_every_format(spark, tmp_path, file_format):
 def test_a_failed_batch_changes_nothing_and_blocks_others_until_abandoned(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
     tables.save("first", a=spark.range(1), b=spark.range(1))
+    failing = spark.range(2).where(F.raise_error("lost").isNull())
     with pytest.raises(Exception, match="lost"):
-        tables.save("second", a=spark.range(2), b=spark.range(2).where(F.raise_error("lost").isNull()))
+        tables.save("second", a=spark.range(2), b=failing)
     assert (tables.read("a").count(), tables.unfinished_batch()) == (1, "second")
     with pytest.raises(UnfinishedBatchError):
         tables.begin("third")
