@@ -36,7 +36,7 @@ def summarise_keys(sales: DataFrame, *measures: Column, newest: Column | str = "
         sales.groupBy("property_key")
         .agg(
             F.min("seq").alias("first_seq"),
-            F.count("*").alias("sale_count"),
+            F.count("seq").alias("sale_count"),
             *measures,
             F.max_by(F.struct(*PLACE_FIELDS), newest).alias("place"),
         )
@@ -64,9 +64,15 @@ def preferred_properties(keyed_properties: DataFrame, *per: str) -> DataFrame:
     return last_rows(keyed_properties, ["property_key", *per], by_preference())
 
 
-def match_keys(keys: DataFrame, keyed_properties: DataFrame) -> DataFrame:
-    """Add `stored` to one-row-per-key input: the preferred property's ID and place, or null."""
-    stored = preferred_properties(keyed_properties).select(
-        "property_key", F.struct("doc_id", "property_id", *PLACE_FIELDS).alias("stored")
-    )
-    return keys.join(stored, "property_key", "left")
+def match_keys(
+    sales: DataFrame, keyed_properties: DataFrame, *measures: Column, newest: Column | str = "seq"
+) -> DataFrame:
+    """`summarise_keys` with `stored`: the preferred property's ID and place, or null.
+
+    Both sides meet in one aggregation, which reduces a hot key on either side before the shuffle.
+    """
+    by_rank = F.struct(by_preference().alias("preference"), "doc_id", "property_id", *PLACE_FIELDS)
+    stored = keyed_properties.select("property_key", by_rank.alias("stored"))
+    both = sales.unionByName(stored, allowMissingColumns=True)
+    keys = summarise_keys(both, F.max("stored").alias("stored"), *measures, newest=newest)
+    return keys.where("sale_count > 0")

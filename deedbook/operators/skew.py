@@ -100,7 +100,8 @@ def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int
     broadcast only if their counted number is within the limit. Beyond it nothing is dropped, and
     the join that follows does all the work.
     """
-    if wanted_rows > sizing.setting(rows.sparkSession, sizing.BROADCAST_KEYS_SETTING):
+    limit = sizing.setting(rows.sparkSession, sizing.BROADCAST_KEYS_SETTING)
+    if wanted_rows > limit or sizing.is_small(rows):
         return rows
     hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _wanted"))
     return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")

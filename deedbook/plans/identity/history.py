@@ -8,7 +8,7 @@ from deedbook.operators.cleaning import dated
 from deedbook.operators.graph import chain_ends
 from deedbook.operators.grouping import first_rows
 from deedbook.operators.ordering import OrderedGroups, in_order
-from deedbook.schema import PLACE_FIELDS
+from deedbook.schema import KEY_FIELDS, PLACE_FIELDS
 
 
 def _timelines(sales: DataFrame, column: str) -> OrderedGroups:
@@ -78,3 +78,40 @@ def address_versions(sales: DataFrame) -> DataFrame:
         )
         .select("property_key", "version_no", "place.*", "valid_from", "valid_to", "sale_count")
     )
+
+
+def whole_and_part_sales(sales: DataFrame) -> DataFrame:
+    """Buildings sold both without and with a flat name, whose keys therefore overlap.
+
+    `pattern` is `divided` when every whole sale came before the first flat's, as after a
+    conversion, and `joined` when they all came after the last flat's. Otherwise it is `mixed`,
+    which points to a freehold or to flat names that were left out.
+    """
+    building = [name for name in KEY_FIELDS if name != "saon"]
+    measures = [
+        F.expr(f"{measure} FILTER (WHERE saon {test} '') AS {name.format(kind)}")
+        for kind, test in (("whole", "="), ("flat", "<>"))
+        for measure, name in (
+            ("sum(sales)", "{}_sales"),
+            ("min(first_date)", "first_{}_date"),
+            ("max(last_date)", "last_{}_date"),
+        )
+    ]
+    pattern = (
+        F.when(F.expr("last_whole_date < first_flat_date"), "divided")
+        .when(F.expr("last_flat_date < first_whole_date"), "joined")
+        .otherwise("mixed")
+    )
+    return (
+        dated(sales.where(has_usable_outcode()).where("paon <> '' AND street <> ''"))
+        .groupBy(*KEY_FIELDS)
+        .agg(
+            F.count("*").alias("sales"),
+            F.min("sale_date").alias("first_date"),
+            F.max("sale_date").alias("last_date"),
+        )
+        .groupBy(*building)
+        .agg(F.expr("count_if(saon <> '') AS flat_count"), *measures)
+        .where("whole_sales > 0 AND flat_sales > 0")
+        .withColumn("pattern", pattern)
+    )

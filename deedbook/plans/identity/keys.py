@@ -1,6 +1,6 @@
 """Properties as seen through the keys of their sales. The input is cleaned and keyed sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.dates import sale_date
@@ -72,7 +72,7 @@ def compare_key_designs(
             (F.min("ptype") < F.max("ptype")).alias("mixed_type"),
         )
     )
-    every_design = sales.sparkSession.range(1).select(F.explode(F.lit(list(designs))).alias("design"))
+    every_design = sales.sparkSession.tvf.explode(F.lit(list(designs))).toDF("design")
     return (
         groups.unionByName(every_design, allowMissingColumns=True)
         .groupBy("design")
@@ -86,6 +86,12 @@ def compare_key_designs(
     )
 
 
+def _clue(place: str, *details: str) -> Column:
+    """House, flat and street within a place, as one value; null where the place is unknown."""
+    parts = (F.lit(place), "paon", "saon", "street", *details, place)
+    return F.when(F.col(place) != "", F.concat_ws(",", *parts))
+
+
 def identity_clusters(sales: DataFrame) -> DataFrame:
     """Group the keys that one property gained when its locality or outcode changed.
 
@@ -94,17 +100,11 @@ def identity_clusters(sales: DataFrame) -> DataFrame:
     which connects the same keys as tying every pair would.
     """
     variants = materialise(sales.groupBy("property_key", "postcode", "town_city").count())
+    in_postcode, in_town = _clue("postcode"), _clue("town_city", "locality")
     clues = (
         variants.withColumns(key_parts())
         .where("paon <> '' AND street <> ''")
-        .selectExpr(
-            "property_key",
-            """stack(
-                2,
-                IF(postcode = '', NULL, concat_ws(',', 'postcode', paon, saon, street, postcode)),
-                IF(town_city = '', NULL, concat_ws(',', 'town', paon, saon, street, locality, town_city))
-            ) AS clue""",
-        )
+        .select("property_key", F.explode(F.array(in_postcode, in_town)).alias("clue"))
         .where("clue IS NOT NULL")
     )
     shared = (

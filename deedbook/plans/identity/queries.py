@@ -89,3 +89,8 @@ def property_address_history(
     tables = TableSet.at(spark, output, "history")
     tables.save("history", address_history=history.address_versions(recorded_sales(spark, folder)))
     return tables.read("address_history")
+
+
+def divided_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings sold both whole and as flats, and which of the two came first."""
+    return history.whole_and_part_sales(recorded_sales(spark, folder))

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.keys import has_usable_outcode, key_parts
 from deedbook.operators.cleaning import with_key
-from deedbook.operators.matching import (
-    by_sale_date,
-    in_postcodes,
-    match_keys,
-    postcode_manifest,
-    summarise_keys,
-)
+from deedbook.operators.matching import by_sale_date, in_postcodes, match_keys, postcode_manifest
 from deedbook.operators.numbering import advance_counters, high_marks, issue_ids
 from deedbook.operators.parsing import QUARANTINE_COLUMNS, SHORT_OUTCODE
 from deedbook.operators.skew import prune_to_keys, spread_join
@@ -30,6 +24,9 @@ from deedbook.sources.store import LAST_DOC_ID, PropertyStore
 
 # The widest range of `seq` that is copied into `doc_id` with its gaps.
 _MAX_SEQ_SPAN = 1 << 48
+# A loaded transaction also keeps the line and the key that it came from.
+_ORIGIN = ("seq", "file_month", "property_key")
+STORED_SALE_COLUMNS = ("doc_id", "property_id", *TRANSACTION_FIELDS, *_ORIGIN)
 
 
 @dataclass(frozen=True)
@@ -81,14 +78,15 @@ def assign_keys(
     A key among the keyed `candidates` keeps that property's ID and place. The others are
     numbered after `starts` in the order of their first sales.
     """
-    keys = summarise_keys(
+    keys = match_keys(
         sales,
+        candidates,
         F.min("doc_id").alias("doc_id"),
         F.min("file_month").alias("file_month"),
         newest=_address_order(rules),
     )
     is_new = F.isnull("stored") & has_usable_outcode(rules.min_outcode_length)
-    matched = match_keys(keys, candidates).select(
+    matched = keys.select(
         "property_key",
         "outcode",
         "doc_id",
@@ -111,16 +109,15 @@ def property_rows(assignments: DataFrame) -> DataFrame:
 def transaction_rows(sales: DataFrame, assignments: DataFrame) -> DataFrame:
     """One transaction per sale whose key has an ID, whether matched or new."""
     ids = assignments.where("property_id IS NOT NULL").select("property_key", "property_id")
-    return spread_join(sales, ids, ["property_key"], spread_by="seq").select(
-        "doc_id", "property_id", *TRANSACTION_FIELDS, "seq", "file_month", "property_key"
-    )
+    return spread_join(sales, ids, ["property_key"], spread_by="seq").select(*STORED_SALE_COLUMNS)
 
 
 def dropped_sales(sales: DataFrame, assignments: DataFrame, rules: LoadRules) -> DataFrame:
     """Quarantine rows for the unmatched sales whose outcode is too short for a new ID."""
-    short = sales.where(~has_usable_outcode(rules.min_outcode_length))
-    keys = assignments.where("property_id IS NULL").select("property_key")
-    dropped = spread_join(short, keys, ["property_key"], "left_semi", spread_by="seq")
+    dropped = sales.where(~has_usable_outcode(rules.min_outcode_length))
+    if rules.lookup != Lookup.NONE and rules.min_outcode_length:
+        unmatched = assignments.where("property_id IS NULL").select("property_key")
+        dropped = spread_join(dropped, unmatched, ["property_key"], "left_semi", spread_by="seq")
     return dropped.withColumn("reason", F.lit(SHORT_OUTCODE)).select(*QUARANTINE_COLUMNS)
 
 
@@ -138,10 +135,9 @@ def plan_changes(
     sales, sale_count = with_doc_ids(sales, store, batch, rules.file_by_file)
     properties, counters = store.properties(), store.counters()
 
-    candidates = prune_to_keys(with_key(properties), sales, "property_key", sale_count)
-    if rules.lookup == Lookup.NONE:
-        candidates = candidates.where(F.lit(False))
-    elif rules.lookup == Lookup.POSTCODE:
+    known = properties.limit(0) if rules.lookup == Lookup.NONE else properties
+    candidates = prune_to_keys(with_key(known), sales, "property_key", sale_count)
+    if rules.lookup == Lookup.POSTCODE:
         manifest = postcode_manifest(sales) if manifest is None else manifest
         candidates = in_postcodes(candidates, manifest, like=properties)
     trusted = rules.number_after == NumberAfter.COUNTER

@@ -11,7 +11,7 @@ from deedbook.operators.cleaning import Region
 from deedbook.operators.numbering import with_last_number
 from deedbook.operators.parsing import parse_region
 from deedbook.plans.inputs import HOME_COUNTY, HOME_DISTRICT
-from deedbook.plans.loading import jobs, reports
+from deedbook.plans.loading import jobs, migration, readmission, reports
 from deedbook.plans.loading.changes import plan_changes
 from deedbook.plans.loading.rules import LoadRules, Lookup, NumberAfter
 from deedbook.schema import ADDRESS_FIELDS, COUNTERS, TRANSACTION_FIELDS
@@ -153,3 +153,22 @@ def backfill_missing_sales(
     return reports.appended_sales(store, "backfill").select(
         *TRANSACTION_FIELDS, "seq", "property_key", "property_id", "is_new"
     )
+
+
+def import_document_dump(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Start a store from another one's JSON documents, and show where its numbering stands."""
+    store = PropertyStore.at(spark, output, "store")
+    migration.import_documents(store, read_table(spark, folder, "mixed_lines"))
+    return reports.counter_usage(store)
+
+
+def readmit_quarantined_sales(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Load the complete extract, then add the sales without a postcode whose address is known."""
+    store = PropertyStore.at(spark, output, "store")
+    jobs.load_history(store, "history", read_table(spark, folder, "history_lines"))
+    readmission.readmit_sales(store, "readmitted")
+    return store.read("transactions", "readmitted").select(
+        "seq", "property_key", "property_id", *TRANSACTION_FIELDS
+    )

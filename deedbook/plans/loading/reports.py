@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.keys import key_parts, outcode_of
+from deedbook.functions.keys import id_prefix, key_parts, outcode_of
 from deedbook.functions.prices import total
 from deedbook.operators.numbering import with_last_number
 from deedbook.operators.skew import spread_join
@@ -77,3 +77,13 @@ def growth_since(store: PropertyStore, doc_id: int) -> DataFrame:
             "greatest(last_number, 0) AS last_number",
         )
     )
+
+
+def counter_usage(store: PropertyStore) -> DataFrame:
+    """Each counter, with the numbers of stored properties and transactions under its IDs."""
+    usage = store.counters()
+    tables = {"property_count": store.properties(), "transaction_count": store.transactions()}
+    for name, rows in tables.items():
+        counts = rows.groupBy(id_prefix().alias("outcode")).agg(F.count("*").alias(name))
+        usage = usage.join(counts, "outcode", "left")
+    return usage.fillna(0, list(tables))

@@ -8,10 +8,9 @@ from deedbook.functions.keys import has_usable_outcode
 from deedbook.operators.cleaning import with_column_once, with_key
 from deedbook.operators.sizing import use_all_cores
 from deedbook.operators.skew import spread_join
-from deedbook.schema import ADDRESS_FIELDS, NAME_FIELDS
+from deedbook.schema import ADDRESS_FIELDS, DOOR_IN_TOWN, NAME_FIELDS
 from deedbook.sources.scratch import materialise
 
-_DOOR_IN_TOWN = (*NAME_FIELDS, "town_city")
 # What all the houses of one postcode normally have in common.
 _SHARED_FIELDS = ("street", "locality", "town_city", "district", "county")
 
@@ -21,9 +20,9 @@ def _postcode_donors(sales: DataFrame) -> DataFrame:
     return (
         sales.where(has_usable_outcode())
         .where("paon <> '' AND street <> ''")
-        .groupBy(*_DOOR_IN_TOWN, "outcode")
+        .groupBy(*DOOR_IN_TOWN, "outcode")
         .agg(F.count("*").alias("rows"), F.max(F.struct("seq", "postcode")).alias("last"))
-        .groupBy(*_DOOR_IN_TOWN)
+        .groupBy(*DOOR_IN_TOWN)
         .agg(
             F.sum("rows").alias("donor_count"),
             F.count("*").alias("outcode_count"),
@@ -35,7 +34,7 @@ def _postcode_donors(sales: DataFrame) -> DataFrame:
 def with_proposed_postcodes(sales: DataFrame) -> DataFrame:
     """The keyed sales that lack a usable outcode, with what other sales at the address offer."""
     lacking = sales.where(~has_usable_outcode())
-    offered = spread_join(lacking, _postcode_donors(sales), _DOOR_IN_TOWN, "left", spread_by="seq")
+    offered = spread_join(lacking, _postcode_donors(sales), DOOR_IN_TOWN, "left", spread_by="seq")
     return offered.fillna(0, ["donor_count", "outcode_count"])
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.plans.inputs import recorded_sales
-from deedbook.plans.quality import duplicates, fields, mending
+from deedbook.plans.inputs import monthly_sales, recorded_sales
+from deedbook.plans.quality import drift, duplicates, fields, mending
 from deedbook.sources.batches import TableSet
 from deedbook.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def recover_missing_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 def standardise_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale's address in standard form, with abbreviations, typos and gaps mended."""
     return mending.standardise(recorded_sales(spark, folder))
+
+
+def monthly_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each monthly file's codes, counties and prices are from those of earlier files."""
+    return drift.file_drift(monthly_sales(spark, folder))

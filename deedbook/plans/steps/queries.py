@@ -154,8 +154,7 @@ def key_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every key of the monthly sales, with its stored ID if it has one."""
-    keys = matching.count_per_key(monthly_sales(spark, folder))
-    matched = matching.match_keys(keys, keyed_properties(spark, folder))
+    matched = matching.match_keys(monthly_sales(spark, folder), keyed_properties(spark, folder))
     return matched.select("property_key", "sale_count", "stored.property_id")
 
 

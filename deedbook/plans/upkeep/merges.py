@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from deedbook.functions.keys import has_usable_outcode, key_parts
 from deedbook.operators.cleaning import Region, with_key
 from deedbook.operators.current import current_transactions
-from deedbook.operators.matching import match_keys, preferred_properties, summarise_keys
+from deedbook.operators.matching import match_keys, preferred_properties
 from deedbook.operators.numbering import advance_counters, high_marks, issue_ids
 from deedbook.operators.parsing import SHORT_OUTCODE, parse_region, rejected
 from deedbook.operators.skew import prune_to_keys, spread_join
-from deedbook.plans.loading.changes import with_doc_ids
+from deedbook.plans.loading.changes import STORED_SALE_COLUMNS, with_doc_ids
 from deedbook.plans.loading.jobs import take_in
 from deedbook.plans.loading.rules import LoadRules
-from deedbook.schema import ADDRESS_FIELDS, PLACE_FIELDS, TRANSACTION_FIELDS
+from deedbook.schema import ADDRESS_FIELDS, PLACE_FIELDS
 from deedbook.sources.store import PropertyStore
 
 
@@ -33,9 +33,8 @@ def merge_corrections(store: PropertyStore, name: str, lines: DataFrame) -> None
     sales, sale_count = with_doc_ids(sales, store, batch, file_by_file=True)
     candidates = prune_to_keys(with_key(store.properties()), sales, "property_key", sale_count)
     ids = preferred_properties(candidates).select("property_key", "property_id")
-    arrived = spread_join(sales, ids, ["property_key"], "left", spread_by="seq").select(
-        "doc_id", "property_id", *TRANSACTION_FIELDS, "seq", "file_month", "property_key"
-    )
+    identified = spread_join(sales, ids, ["property_key"], "left", spread_by="seq")
+    arrived = identified.select(*STORED_SALE_COLUMNS)
     versions = store.transactions().unionByName(arrived, allowMissingColumns=True)
     batch.replace("transactions", current_transactions(versions).where("record_stat <> 'D'"))
     batch.append("quarantine", rejects)
@@ -45,8 +44,8 @@ def merge_corrections(store: PropertyStore, name: str, lines: DataFrame) -> None
 def _address_changes(sales: DataFrame, candidates: DataFrame, starts: DataFrame) -> DataFrame:
     """A property row for each key of the sales that is new or whose place has changed."""
     moved = " OR ".join(f"{name} <> stored.{name}" for name in PLACE_FIELDS)
-    keys = summarise_keys(sales, F.min("doc_id").alias("doc_id"))
-    changed = match_keys(keys, candidates).where(f"stored IS NULL OR {moved}")
+    keys = match_keys(sales, candidates, F.min("doc_id").alias("doc_id"))
+    changed = keys.where(f"stored IS NULL OR {moved}")
     numbered = issue_ids(changed, starts, "first_seq", F.isnull("stored"), like=sales)
     return numbered.withColumns(key_parts()).selectExpr(
         "coalesce(stored.doc_id, doc_id) AS doc_id",

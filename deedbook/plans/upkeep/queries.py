@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators.cleaning import with_key
 from deedbook.operators.matching import preferred_properties
-from deedbook.plans.inputs import historical_sales
-from deedbook.plans.upkeep import audits, merges, repairs
+from deedbook.plans.inputs import historical_sales, monthly_sales
+from deedbook.plans.upkeep import audits, change_log, merges, repairs
 from deedbook.schema import PLACE_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.store import store_over
 from deedbook.sources.tables import read_table
@@ -83,3 +83,9 @@ def reconcile_extract_with_store(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions on which the complete extract and the store disagree."""
     transactions = read_table(spark, folder, "stored_transactions")
     return audits.reconcile(historical_sales(spark, folder), transactions)
+
+
+def transaction_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly record would insert, update or delete: a preview of applying them."""
+    transactions = read_table(spark, folder, "stored_transactions")
+    return change_log.record_effects(monthly_sales(spark, folder), transactions)

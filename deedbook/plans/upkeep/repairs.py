@@ -139,3 +139,12 @@ def recount(store: PropertyStore) -> DataFrame:
     batch.replace("counters", check.select("outcode", "last_number"))
     batch.commit()
     return check
+
+
+def compact(store: PropertyStore) -> None:
+    """Rewrite the many small files that monthly batches leave as a few large ones."""
+    store.save(
+        "compact",
+        properties=store.properties().hint("rebalance"),
+        transactions=store.transactions().hint("rebalance"),
+    )

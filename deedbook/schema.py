@@ -26,6 +26,8 @@ SALE_FIELDS = (
 NAME_FIELDS = ("paon", "saon", "street", "locality")
 # What identifies a property. Only the first half of a postcode is stable enough to take part.
 KEY_FIELDS = (*NAME_FIELDS, "outcode")
+# What identifies a property when its postcode is unknown.
+DOOR_IN_TOWN = (*NAME_FIELDS, "town_city")
 # What may change over the years while the property stays the same.
 PLACE_FIELDS = ("postcode", "town_city", "district", "county")
 

@@ -49,6 +49,10 @@ class UnfinishedBatchError(RuntimeError):
     """An earlier batch stopped half-way and has been neither rerun nor abandoned."""
 
 
+class MissingTableError(LookupError):
+    """No finished batch has written the table that was asked for."""
+
+
 @dataclass(frozen=True)
 class Part:
     """One written folder of a table. `superseded` lists partitions that came again later."""
@@ -155,7 +159,7 @@ class TableSet:
         """The table as of the last commit, or only what one batch contributes to it."""
         parts = self._parts(table, batch)
         if not parts:
-            raise LookupError(f"{self.folder.path} holds no finished table {table!r}")
+            raise MissingTableError(f"{self.folder.path} holds no finished table {table!r}")
         alike = defaultdict(list)
         for part in parts:
             # Spark finds partitions under one root per scan; plain folders can share a scan.

@@ -33,6 +33,10 @@ class Folder:
     def create_folder(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 
+    def remove(self) -> None:
+        """Remove the folder with its contents. Only for one that the running job made itself."""
+        self._files.delete(self._at(""), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schema
+from deedbook.functions.dates import month_number
 from deedbook.operators.ordering import in_order
 from deedbook.sources.scratch import materialise
 
 # The last year and month in a path, as in `sales-2023-04.csv` or `2023_04/part-0.txt`.
 _MONTH_IN_PATH = r".*(?<![0-9A-Za-z])((?:19|20)[0-9]{2})[-_](0[1-9]|1[0-2])(?![0-9A-Za-z])"
+_LINE_NUMBERS_PER_MONTH = 10**13
 
 
 def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -65,3 +67,9 @@ def read_lines(
         return read_monthly_files(spark, path) if monthly else read_text_lines(spark, path)
     columns = schema.MONTHLY_LINES if monthly else schema.LINES
     return spark.read.format(format).schema(columns).load(path)
+
+
+def numbered_across_months(lines: DataFrame) -> DataFrame:
+    """Prefix each line number with its month, so that files read apart still sort as they came."""
+    month = month_number("file_month").cast("bigint")
+    return lines.withColumn("seq", month * _LINE_NUMBERS_PER_MONTH + F.col("seq"))

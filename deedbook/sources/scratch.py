@@ -1,16 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-They outlive any executor, so losing one costs a few tasks and never a whole lineage. Like Spark's
-own checkpoints, they are left for the folder's retention policy to remove.
+They outlive any executor, so losing one costs a few tasks and never a whole lineage. A returned
+frame may still read them, so they stay unless the caller works inside `tidy_run`.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedbook.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each `tidy_run` in progress, the intermediate tables written since it began.
+_runs: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -36,5 +43,21 @@ def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = new_folder(spark, "step")
+    if _runs:
+        _runs[-1].append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this process writes during the block, when it ends.
+
+    Stores, exports and other outputs stay. Frames built in the block must be used inside it.
+    """
+    _runs.append([])
+    try:
+        yield
+    finally:
+        for path in _runs.pop():
+            Folder(spark, path).remove()

@@ -40,15 +40,16 @@ class PropertyStore(TableSet):
         ids = self.properties().select("doc_id").union(self.transactions().select("doc_id"))
         return ids.agg(F.max("doc_id")).first()[0] or 0
 
-    def start_from(self, properties: DataFrame, transactions: DataFrame, counters: DataFrame):
+    def start_from(
+        self, properties: DataFrame, transactions: DataFrame, counters: DataFrame, **more: DataFrame
+    ) -> "PropertyStore":
         """Fill an empty store with a copy of tables from any source."""
         if self._awaits_start():
-            self.save(
-                _FIRST_BATCH, properties=properties, transactions=transactions, counters=counters
-            )
+            tables = {"properties": properties, "transactions": transactions, "counters": counters}
+            self.save(_FIRST_BATCH, **tables, **more)
         return self
 
-    def start_in_place(self, folder: str):
+    def start_in_place(self, folder: str) -> "PropertyStore":
         """Let an empty store build on the stored tables in `folder`, which it never changes."""
         if self._awaits_start():
             batch = self.begin(_FIRST_BATCH)

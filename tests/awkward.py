@@ -9,7 +9,7 @@ from datetime import date
 
 from deedbook.schema import ADDRESS_FIELDS, NAME_FIELDS, SALE_FIELDS
 from deedbook.sources.documents import ENVELOPE_MEMBERS, PROPERTY_MEMBERS, TRANSACTION_MEMBERS
-from tests.builders import quoted, sale
+from tests.builders import line, quoted, sale
 
 _COMPOSED = "\N{LATIN CAPITAL LETTER E WITH ACUTE}LM ROAD"
 _DECOMPOSED = "E\N{COMBINING ACUTE ACCENT}LM ROAD"
@@ -122,6 +122,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(600)
     ]
     history = [{"raw_line": make.line(make.sale())} for _ in range(300)]
+    lone_cottage = [
+        {"seq": 6000 + n, "raw_line": line(tran_uid=f"{{C{n}}}", paon="COTTAGE", postcode=postcode)}
+        for n, postcode in enumerate(["", "B2 4EF", " B2 4EF"])
+    ]
     monthly = [{"raw_line": make.line(make.sale((2022, 2023)))} for _ in range(400)]
     properties = [
         {"property_id": make.property_id(), **{name: fields[name] for name in ADDRESS_FIELDS}}
@@ -135,7 +139,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     seqs = [row["seq"] for row in sale_records]
     return {
         "sale_records": sale_records,
-        "history_lines": make.numbered(make.with_repeats(history)),
+        "history_lines": make.numbered(make.with_repeats(history)) + lone_cottage,
         "monthly_lines": [
             {**row, "file_month": date(2023, make.random.choice((1, 2, 4, 7)), 1)}
             for row in make.numbered(make.with_repeats(monthly))

@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", filter(has_sql, QUERIES))
+@pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
 def test_on_awkward_rows_with_hot_keys_split(spark, awkward_folder, as_if_large, name):
     result = QUERIES[name](spark, awkward_folder)
     assert assert_matches_sql(result, sql_for(name), awkward_folder) > 0

@@ -2,6 +2,7 @@ import pytest
 
 from deedbook.catalogue import all_queries
 from deedbook.cli import main
+from deedbook.sources.batches import TableSet
 from deedbook.sources.store import PropertyStore
 from tests.builders import line
 from tests.compare import rows_of
@@ -54,3 +55,38 @@ def test_a_refused_load_exits_with_its_reason(tmp_path, run):
 def test_every_query_is_listed_with_its_purpose(run):
     listing = run("list")
     assert all(f"  {name}: " in listing for name in all_queries())
+
+
+def test_a_forwarded_store_can_be_imported_and_updated_without_reusing_an_id(spark, tmp_path, run):
+    (tmp_path / "complete.csv").write_text(f"{line(tran_uid='a')}\n{line(tran_uid='b', paon='8')}")
+    (tmp_path / "later.csv").write_text(f"{line(tran_uid='c', paon='9')}\n{line(tran_uid='d')}")
+    run("load ~/complete.csv --batch all --store ~/old")
+    run(
+        "forward --batch all --store ~/old --connector json"
+        " --properties path=~/dump/properties --transactions path=~/dump/transactions"
+    )
+    run("import ~/dump --store ~/new")
+    run("update ~/later.csv --batch later --store ~/new")
+    run("repair small-files --store ~/new")
+
+    store = PropertyStore(spark, tmp_path / "new")
+    ids = dict(rows_of(store.transactions(), "tran_uid", "property_id"))
+    assert ids == {"a": "B1-0001", "b": "B1-0002", "c": "B1-0003", "d": "B1-0001"}
+    assert len(store.paths("transactions")) == 1
+    exported = run("export documents --store ~/new --output ~/out").strip()
+    document = spark.read.json(exported).where("property_id = 'B1-0001'").first()
+    assert [sale.tran_uid for sale in document.transactions] == ["a", "d"]
+
+
+def test_a_later_file_wins_a_tie_although_its_lines_start_again_at_one(spark, tmp_path, run):
+    for month, texts in (("2023-01", ["", line(price=1)]), ("2023-02", [line(price=2)])):
+        (tmp_path / f"{month}.csv").write_text("\n".join(texts))
+        run(f"deliver ~/{month}.csv --batch {month} --feed ~/feed")
+        run("stream latest-sales --feed ~/feed --output ~/latest")
+    latest = TableSet(spark, tmp_path / "latest").read("latest_sales")
+    assert rows_of(latest, "price", "line_count") == [(2, 2)]
+
+
+def test_exporting_a_store_that_is_not_there_is_refused(run):
+    with pytest.raises(SystemExit, match="holds no finished table"):
+        run("export sales --store ~/mistyped --output ~/out")

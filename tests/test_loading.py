@@ -4,7 +4,7 @@ import pytest
 
 from deedbook import schema
 from deedbook.operators.cleaning import Region
-from deedbook.plans.loading import jobs
+from deedbook.plans.loading import jobs, readmission
 from deedbook.plans.loading.rules import AddressFrom, LoadRules, Lookup, NumberAfter
 from deedbook.plans.upkeep.audits import integrity_findings
 from deedbook.sources.batches import Batch, TableSet, UnfinishedBatchError
@@ -155,6 +155,26 @@ def test_a_second_backfill_adds_nothing(spark, loaded):
         assert ids_of(loaded, batch) == expected
 
 
+def test_a_sale_without_a_postcode_is_readmitted_once_its_address_is_certain(
+    spark, loaded, tmp_path
+):
+    staging = TableSet(spark, tmp_path / "staging")
+    month = lines(
+        spark,
+        line(tran_uid="staged", postcode="", **FLAT),
+        line(tran_uid="H1", postcode="", **FLAT),
+        line(tran_uid="in two outcodes", postcode=""),
+        line(tran_uid="plot", postcode="B7 7AA", paon="PLOT 9"),
+    )
+    jobs.stage_batch(staging, "month", month)
+    jobs.apply_staged(loaded, "month", staging)
+    for batch, expected in (("first", {"H5": "B7-0001", "staged": "B1-0001"}), ("second", {})):
+        readmission.readmit_sales(loaded, batch)
+        assert ids_of(loaded, batch) == expected
+        left = rows_of(loaded.read("quarantine"), "seq", "reason")
+        assert left == [(2, "short_outcode"), (3, "short_outcode")]
+
+
 def test_a_load_accounts_for_every_line_and_leaves_no_gaps(spark, awkward_folder, tmp_path):
     history = read_table(spark, awkward_folder, "history_lines")
     store = PropertyStore(spark, tmp_path, "json", {"compression": "gzip"})

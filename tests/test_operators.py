@@ -78,7 +78,7 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
 
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings):
-    rows, wanted = spark.range(100), spark.range(10)
+    rows, wanted = spark.range(ROWS), spark.range(10)
     with settings({sizing.BROADCAST_KEYS_SETTING: 10}):
         assert skew.prune_to_keys(rows, wanted, "id", 10).count() == 10
         assert skew.prune_to_keys(rows, wanted, "id", 11) is rows

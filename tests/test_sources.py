@@ -91,6 +91,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_tidy_run_removes_its_own_intermediate_tables_and_nothing_else(spark):
+    earlier = scratch.materialise(spark.range(1))
+    with scratch.tidy_run(spark):
+        step = scratch.materialise(spark.range(2))
+        output = TableSet.at(spark, None, "output")
+        output.save("first", numbers=step)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in step.inputFiles())
+    assert (earlier.count(), output.read("numbers").count()) == (1, 2)
+
+
 def session_without_checkpoint_folder(master: str):
     chosen = [None]
     context = SimpleNamespace(
