@@ -1,6 +1,6 @@
 """From the lines of an extract to typed sales, with a reason for every line that gives none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.csv_fields import is_blank, is_well_formed, price_field, split_line
@@ -24,21 +24,24 @@ def with_file_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_month", F.lit(None).cast("date"))
 
 
+def _reason(is_broken: Column, is_unpriced: Column) -> Column:
+    broken = F.when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED)
+    return F.when(is_broken, broken).when(is_unpriced, BAD_PRICE)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 16 fields of `raw_line`, and a `reason` that is null for an accepted line."""
-    line = F.col("raw_line")
+    split = with_column_once(use_all_cores(lines, "seq"), "_fields", split_line(F.col("raw_line")))
+    # A step of its own also divides the generated code, which in one piece is too long for the JIT.
+    price = integer_price(F.col("_fields")[SALE_FIELDS.index("price")])
     fields = [
-        f"""replace(_fields[{position}], '""', '"') AS {name}"""
+        name if name == "price" else f"""replace(_fields[{position}], '""', '"') AS {name}"""
         for position, name in enumerate(SALE_FIELDS)
     ]
-    unsplit = F.when(is_blank(line), BLANK).otherwise(MALFORMED)
-    reason = F.when(F.isnull("_fields"), unsplit).when(F.isnull("price"), BAD_PRICE)
     return (
-        with_column_once(use_all_cores(lines, "seq"), "_fields", split_line(line))
-        .selectExpr("*", *fields)
-        .withColumn("price", integer_price(F.col("price")))
-        .withColumn("reason", reason)
-        .drop("_fields")
+        with_column_once(split, "price", price)
+        .withColumn("reason", _reason(F.isnull("_fields"), F.isnull("price")))
+        .selectExpr(*lines.columns, *fields, "reason")
     )
 
 
@@ -64,9 +67,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The rows of `rejected(parse_lines(lines))`, found without splitting any line."""
     line = F.col("raw_line")
-    unsplit = F.when(is_blank(line), BLANK).otherwise(MALFORMED)
-    unpriced = integer_price(price_field(line)).isNull()
-    reason = F.when(~is_well_formed(line), unsplit).when(unpriced, BAD_PRICE)
+    reason = _reason(~is_well_formed(line), integer_price(price_field(line)).isNull())
     return rejected(lines.withColumn("reason", reason))
 
 

@@ -1,9 +1,10 @@
 """Similarity joins within blocks, without comparing every pair of a block.
 
-Texts meet only where they share a signature that covers most of their content. Every pair that
-meets is then measured exactly.
+Texts meet only where they share a signature, and every pair that meets is measured exactly. The
+more crowded a block, the more of a text its signatures cover, which keeps chance meetings rare.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -16,28 +17,32 @@ from deedbook.operators.sizing import task_count
 from deedbook.operators.skew import spread_join
 from deedbook.sources.scratch import materialise
 
-# More segments mean more signatures per text, but fewer texts that share one by chance.
-_SEGMENTS = 8
+# Into how many segments a text is cut, in an ordinary block and in one with many texts.
+_FEW_SEGMENTS, _MANY_SEGMENTS, _MANY_TEXTS = 3, 8, 100
 # How many code points the first and the second of two edits can add to the shorter text.
 _GROWTHS = ((0, 0), (-1, 1), (1, -1), (0, 1), (1, 0), (1, 1))
 
+# The typical similarity of unrelated streets, some of which end in the same word.
+_CHANCE_SIMILARITY = 0.15
+_MIN_HASHES_PER_BAND = 4
+
 
 def _masked(
     texts: DataFrame, block: Sequence[str], growths: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """Hash each text with two of its segments blanked out, for every choice of the two.
+    """Hash each text with two of its `segments` blanked out, for every choice of the two.
 
     Segments are laid out on the shorter text of a pair, whose length is `n`. In the longer text,
     the two blanks have grown by the given amounts.
     """
     masks = ", ".join(
         f"struct({first}, {second}, {growth[0]}, {sum(growth)})"
-        for first, second in combinations(range(_SEGMENTS), 2)
+        for first, second in combinations(range(_MANY_SEGMENTS), 2)
         for growth in growths
     )
 
     def cut(segment: str) -> str:
-        return f"CAST(({segment}) * n DIV {_SEGMENTS} AS INT)"
+        return f"CAST(({segment}) * n DIV segments AS INT)"
 
     before = f"left(text, {cut('first')})"
     between = f"substr(text, {cut('first + 1')} + shift + 1, {cut('second')} - {cut('first + 1')})"
@@ -45,9 +50,10 @@ def _masked(
     return (
         texts.selectExpr("*", f"inline(array({masks})) AS (first, second, shift, growth)")
         .withColumn("n", F.expr("length(text) - growth"))
-        .where("n >= 0")
+        .where("second < segments AND n >= 0")
         .selectExpr(
-            *texts.columns,
+            *block,
+            "text",
             f"xxhash64({', '.join(block)}, n, first, second, {before}, {between}, {after})"
             " AS signature",
         )
@@ -61,14 +67,23 @@ def within_two_edits(rows: DataFrame, block: Sequence[str], text: str) -> DataFr
     segments of a text, so such a pair agrees once the right two are blanked out, and none is
     missed.
     """
-    texts = materialise(rows.select(*block, F.col(text).alias("text")).distinct())
-    contested = texts.groupBy(*block).count().where("count > 1")
-    texts = materialise(spread_join(texts, contested, block, "left_semi", spread_by="text"))
+    distinct = rows.select(*block, F.col(text).alias("text")).distinct()
+    segments = F.when(F.col("count") > _MANY_TEXTS, _MANY_SEGMENTS).otherwise(_FEW_SEGMENTS)
+    contested = distinct.groupBy(*block).count().where("count > 1").withColumn("segments", segments)
+    texts = materialise(spread_join(distinct, contested, block, spread_by="text", like=rows))
 
     shorter = _masked(texts, block, _GROWTHS[:1])
     longer = _masked(texts, block, _GROWTHS).withColumnRenamed("text", "other_text")
     pairs = (
-        spread_join(longer, shorter, [*block, "signature"], spread_by="other_text", like=shorter)
+        spread_join(
+            longer,
+            shorter,
+            ["signature", *block],
+            spread_by="other_text",
+            like=shorter,
+            # Spark's size estimate does not know that a text has many signatures.
+            may_broadcast=False,
+        )
         .where("length(text) < length(other_text) OR text < other_text")
         .select(*block, "text", "other_text")
     )
@@ -76,32 +91,39 @@ def within_two_edits(rows: DataFrame, block: Sequence[str], text: str) -> DataFr
     return measured.where("edit_distance > 0").distinct()
 
 
+def _banding(block_size: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """How many MinHash bands to use, and how many hashes in each.
+
+    Bands are so long that a text meets about one other by chance in each, and so many that a pair
+    right at the threshold is missed at no more than `miss_rate`.
+    """
+    hashes = max(_MIN_HASHES_PER_BAND, round(-math.log(block_size, _CHANCE_SIMILARITY)))
+    meets_in_band = min(threshold**hashes, 1 - miss_rate)
+    return math.ceil(math.log(miss_rate, 1 - meets_in_band)), hashes
+
+
 def similar_trigrams(
-    rows: DataFrame,
-    block: Sequence[str],
-    text: str,
-    threshold: float,
-    bands: int = 24,
-    hashes_per_band: int = 6,
+    rows: DataFrame, block: Sequence[str], text: str, threshold: float, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs of texts of a block whose trigram sets have a Jaccard similarity of `threshold`.
 
     Gives the block, `text` < `other_text` and the exact `similarity`. Candidates come from banded
-    MinHash, which misses a pair of similarity s with probability (1 - s^hashes_per_band)^bands:
-    by default 0.9% at 0.75 and 0.07% at 0.8.
+    MinHash, which misses at most `miss_rate` of the pairs on average, and fewer of the close ones.
     """
-    texts = (
-        rows.select(*block, F.col(text).alias("text"))
-        .where("length(text) >= 3")
-        .distinct()
-        # Hashing costs far more than the size of the texts tells the planner.
-        .repartition(task_count(rows.sparkSession), "text", *block)
+    texts = materialise(
+        rows.select(*block, F.col(text).alias("text")).where("length(text) >= 3").distinct()
     )
-    # Hashing with the block makes misses independent between blocks that hold the same texts.
-    grams = texts.withColumn("gram", F.explode(trigrams(F.col("text")))).withColumn(
-        "gram", F.xxhash64(*block, "gram")
+    largest_block = texts.groupBy(*block).count().agg(F.max("count")).first()[0] or 1
+    bands, hashes = _banding(largest_block, threshold, miss_rate)
+
+    grams = (
+        # Hashing costs far more than the size of the texts tells the planner.
+        texts.repartition(task_count(rows.sparkSession), "text", *block)
+        .withColumn("gram", F.explode(trigrams(F.col("text"))))
+        # Hashing with the block makes misses independent between blocks that hold the same texts.
+        .withColumn("gram", F.xxhash64(*block, "gram"))
     )
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * hashes_per_band)]
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(bands * hashes)]
     signatures = ", ".join(f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands))
     banded = materialise(
         grams.groupBy(*texts.columns)
@@ -110,7 +132,7 @@ def similar_trigrams(
     )
     others = banded.withColumnRenamed("text", "other_text")
     pairs = (
-        spread_join(banded, others, [*block, "signature"], spread_by="text")
+        spread_join(banded, others, ["signature", *block], spread_by="text")
         .where("text < other_text")
         .select(*block, "text", "other_text")
         .distinct()

@@ -12,11 +12,12 @@ MIN_BYTES_SETTING = "spark.deedbook.hotKey.minInputBytes"
 BROADCAST_KEYS_SETTING = "spark.deedbook.broadcast.maxKeys"
 _DEFAULTS = {
     MIN_ROWS_SETTING: 20_000,
-    MIN_BYTES_SETTING: 2 << 20,
+    MIN_BYTES_SETTING: 512 << 10,
     BROADCAST_KEYS_SETTING: 2_000_000,
 }
 
-_ROW_GROUP_BYTES = 128 << 20
+# From the size at which dealing out a file pays, to that of a full Parquet row group.
+_MODEST_BYTES = range(2 << 20, 128 << 20)
 _BYTE_UNITS = "bkmgtp"
 
 
@@ -53,7 +54,7 @@ def use_all_cores(frame: DataFrame, spread_by: str) -> DataFrame:
     Such a file is usually one Parquet row group, which only one task can read. Large inputs
     already come in many splits and are left alone.
     """
-    if frame.isStreaming or is_small(frame) or _estimated_bytes(frame) >= _ROW_GROUP_BYTES:
+    if frame.isStreaming or _estimated_bytes(frame) not in _MODEST_BYTES:
         return frame
     if len(frame.inputFiles()) != 1:
         return frame

@@ -73,15 +73,19 @@ def spread_join(
     *,
     spread_by: str,
     like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of a hot key out over many tasks.
 
     Rows are dealt by a hash of `spread_by`, which must vary within a key, so a retried task deals
     them the same way. Only the lookup rows of hot keys are copied. Where `rows` is costly to
-    compute twice, `like` is a cheap table in which the same keys are hot.
+    compute twice, `like` is a cheap table in which the same keys are hot. A lookup that Spark
+    finds small enough to broadcast needs none of this.
     """
-    is_shuffled = not sizing.fits_broadcast(lookup)
-    hot = is_shuffled and find_hot_keys(rows if like is None else like, keys)
+    is_broadcast = may_broadcast and sizing.fits_broadcast(lookup)
+    hot = None if is_broadcast else find_hot_keys(rows if like is None else like, keys)
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(keys), how)
     pieces = F.when(hot.holds_row, hot.most_pieces).otherwise(1)

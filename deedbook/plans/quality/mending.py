@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import addresses
-from deedbook.functions.keys import has_usable_outcode
+from deedbook.functions.keys import has_usable_outcode, outcode_of
 from deedbook.operators.cleaning import with_column_once, with_key
 from deedbook.operators.sizing import use_all_cores
 from deedbook.operators.skew import spread_join
@@ -110,10 +110,7 @@ def standardise(sales: DataFrame) -> DataFrame:
     `changed_fields` names the fields that differ from the cleaned input.
     """
     given = use_all_cores(sales, "seq").select(
-        "seq",
-        F.col("property_key").alias("original_key"),
-        F.struct(*ADDRESS_FIELDS).alias("given"),
-        *ADDRESS_FIELDS,
+        "seq", F.struct(*ADDRESS_FIELDS).alias("given"), *ADDRESS_FIELDS
     )
     mended = with_key(materialise(_follow_neighbours(materialise(standard_spelling(given)))))
     recovered = with_proposed_postcodes(mended).withColumn(
@@ -121,11 +118,12 @@ def standardise(sales: DataFrame) -> DataFrame:
     )
     standard = mended.where(has_usable_outcode()).unionByName(recovered.select(*mended.columns))
     changed = [F.expr(f"IF({name} <> given.{name}, '{name}', NULL)") for name in ADDRESS_FIELDS]
+    given_parts = [*(f"given.{name}" for name in NAME_FIELDS), outcode_of("given.postcode")]
     return with_key(standard).select(
         "seq",
         *ADDRESS_FIELDS,
         "outcode",
         "property_key",
-        "original_key",
+        F.concat_ws(",", *given_parts).alias("original_key"),
         F.concat_ws(",", *changed).alias("changed_fields"),
     )

@@ -156,7 +156,8 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed(spark, as_if_large):
+@pytest.mark.parametrize("typos_per_street", [70, 15])
+def test_no_pair_within_two_edits_is_missed(spark, as_if_large, typos_per_street):
     chance = random.Random(3)
 
     def mistyped(text: str) -> str:
@@ -168,7 +169,7 @@ def test_no_pair_within_two_edits_is_missed(spark, as_if_large):
 
     streets = ["ELM ROW", "OAK LANE", "CANAL STREET", "LONG MEADOW GARDENS NORTH"]
     texts = {"".join(letters) for size in range(1, 5) for letters in product("AB", repeat=size)}
-    texts |= {*streets, *(mistyped(street) for street in streets for _ in range(70))}
+    texts |= {*streets, *(mistyped(street) for street in streets for _ in range(typos_per_street))}
     in_blocks = [(1, text) for text in texts] + [(2, "ELM ROW")]
     rows = frame(spark, in_blocks, "block INT, street STRING")
     found = within_two_edits(rows, ["block"], "street").collect()
