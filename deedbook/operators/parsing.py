@@ -35,8 +35,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # A step of its own also divides the generated code, which in one piece is too long for the JIT.
     price = integer_price(F.col("_fields")[SALE_FIELDS.index("price")])
     fields = [
-        name if name == "price" else f"""replace(_fields[{position}], '""', '"') AS {name}"""
-        for position, name in enumerate(SALE_FIELDS)
+        name if name == "price" else f"""replace(get(_fields, {at}), '""', '"') AS {name}"""
+        for at, name in enumerate(SALE_FIELDS)
     ]
     return (
         with_column_once(split, "price", price)
@@ -52,7 +52,10 @@ def parse_region(lines: DataFrame, region: Region) -> DataFrame:
         # Most lines of other regions are dropped without being split into fields.
         lines = lines.where(line.contains(name.replace('"', '""')) | ~is_well_formed(line))
     parsed = clean_and_key(parse_lines(lines))
-    return parsed.where(region.holds_row() | F.col("reason").isin(BLANK, MALFORMED))
+    if not region.names():
+        return parsed
+    is_wanted = region.holds_row() | F.col("reason").isin(BLANK, MALFORMED)
+    return with_column_once(parsed, "_is_wanted", is_wanted).where("_is_wanted").drop("_is_wanted")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -97,6 +97,19 @@ def spread_join(
     )
 
 
+def spread_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_by: str, right_by: str
+) -> DataFrame:
+    """An inner join of two tables in which a key may be hot on either side."""
+    hot = find_hot_keys(right, keys)
+    if not hot:
+        return spread_join(left, right, keys, spread_by=left_by)
+    is_hot = hot.holds_row
+    usual = spread_join(left.where(~is_hot), right.where(~is_hot), keys, spread_by=left_by)
+    turned = spread_join(right.where(is_hot), left.where(is_hot), keys, spread_by=right_by)
+    return usual.unionByName(turned)
+
+
 def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
     """Drop rows that cannot match `wanted` before they are shuffled; a few others may remain.
 

@@ -106,9 +106,12 @@ def forward_batch(
 
     `_id` is the row's `doc_id`, so a connector that upserts by it makes a repeat harmless.
     """
-    for table, members, target in (
-        ("properties", PROPERTY_MEMBERS, properties),
-        ("transactions", TRANSACTION_MEMBERS, transactions),
-    ):
+
+    def documents(table: str, members: dict[str, str]) -> DataFrame:
         renamed = [f"{column} AS {member}" for column, member in members.items()]
-        target.append(store.read(table, batch).selectExpr("doc_id AS _id", *renamed))
+        return store.read(table, batch).selectExpr("doc_id AS _id", *renamed)
+
+    sales = documents("transactions", TRANSACTION_MEMBERS)
+    if store.has("properties", batch):
+        properties.append(documents("properties", PROPERTY_MEMBERS))
+    transactions.append(sales)

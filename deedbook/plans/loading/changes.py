@@ -39,6 +39,17 @@ class Changes:
     dropped: DataFrame
 
 
+def sort_into_doc_ids(
+    sales: DataFrame, store: PropertyStore, batch: Batch, *order: Column | str
+) -> DataFrame:
+    """The sales with a `doc_id` above all stored ones, rising in the given order."""
+    last_id = store.last_doc_id()
+    doc_id = F.monotonically_increasing_id() + last_id + 1
+    numbered = materialise(sales.orderBy(*order).withColumn("doc_id", doc_id))
+    batch.notes[LAST_DOC_ID] = numbered.agg(F.coalesce(F.max("doc_id"), F.lit(last_id))).first()[0]
+    return numbered
+
+
 def with_doc_ids(
     sales: DataFrame, store: PropertyStore, batch: Batch, file_by_file: bool = False
 ) -> tuple[DataFrame, int]:
@@ -49,20 +60,16 @@ def with_doc_ids(
     """
     file = F.col("file_month") if file_by_file else F.lit(None).cast("date")
     files = sales.groupBy(file).agg(F.count("*"), F.min("seq"), F.max("seq")).collect()
-    last_id = store.last_doc_id()
+    sale_count = sum(count for _, count, _, _ in files)
     if sum(last - first for _, _, first, last in files) > _MAX_SEQ_SPAN:
-        doc_id = F.monotonically_increasing_id() + last_id + 1
-        sales = materialise(sales.orderBy(file, "seq").withColumn("doc_id", doc_id))
-        last_id = sales.agg(F.max("doc_id")).first()[0]
-    else:
-        shifted = []
-        for month, _, first, last in sorted(files, key=lambda row: row[0] or date.min):
-            doc_id = F.expr(f"seq - ({first}L) + {last_id + 1}L")
-            shifted.append(F.when(file.eqNullSafe(month), doc_id))
-            last_id += last - first + 1
-        sales = sales.withColumn("doc_id", F.coalesce(*shifted) if shifted else F.col("seq"))
+        return sort_into_doc_ids(sales, store, batch, file, "seq"), sale_count
+
+    last_id, shifted = store.last_doc_id(), []
+    for month, _, first, last in sorted(files, key=lambda row: row[0] or date.min):
+        shifted.append(F.when(file.eqNullSafe(month), F.expr(f"seq - ({first}L) + {last_id + 1}L")))
+        last_id += last - first + 1
     batch.notes[LAST_DOC_ID] = last_id
-    return sales, sum(count for _, count, _, _ in files)
+    return sales.withColumn("doc_id", F.coalesce(*shifted) if shifted else F.col("seq")), sale_count
 
 
 def _address_order(rules: LoadRules) -> Column:

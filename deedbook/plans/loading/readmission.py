@@ -9,7 +9,7 @@ from deedbook.operators.cleaning import clean_sales, with_key
 from deedbook.operators.matching import by_preference
 from deedbook.operators.parsing import SHORT_OUTCODE, parse_lines, rejected
 from deedbook.operators.skew import spread_join
-from deedbook.plans.loading.changes import STORED_SALE_COLUMNS, with_doc_ids
+from deedbook.plans.loading.changes import STORED_SALE_COLUMNS, sort_into_doc_ids
 from deedbook.schema import DOOR_IN_TOWN
 from deedbook.sources.documents import parse_envelopes
 from deedbook.sources.scratch import materialise
@@ -59,7 +59,9 @@ def readmit_sales(store: PropertyStore, name: str) -> None:
     refused = judged.where(~is_admitted).withColumn("reason", F.lit(SHORT_OUTCODE))
 
     batch = store.begin(name)
-    admitted, _ = with_doc_ids(judged.where(is_admitted), store, batch, file_by_file=True)
+    # Lines of different batches can share a number, which leaves their text to settle the order.
+    order = ("file_month", "seq", "raw_line")
+    admitted = sort_into_doc_ids(judged.where(is_admitted), store, batch, *order)
     batch.append("transactions", admitted.select(*STORED_SALE_COLUMNS))
     batch.replace("quarantine", quarantine.where(~lacks_postcode).unionByName(rejected(refused)))
     batch.commit()

@@ -9,7 +9,7 @@ from deedbook.operators.current import current_properties
 from deedbook.operators.matching import count_per_key
 from deedbook.operators.similarity import within_two_edits
 from deedbook.operators.sizing import use_all_cores
-from deedbook.operators.skew import spread_join
+from deedbook.operators.skew import spread_join, spread_pairs
 from deedbook.sources.scratch import materialise
 
 _VARIETY = {
@@ -66,7 +66,7 @@ def street_typo_pairs(properties: DataFrame) -> DataFrame:
     one = addresses.selectExpr(*door, "street AS text", "struct(property_id, street) AS one")
     other = one.withColumnsRenamed({"text": "other_text", "one": "other"})
     halves = materialise(spread_join(one, streets, [*door, "text"], spread_by="one"))
-    pairs = spread_join(other, halves, [*door, "other_text"], spread_by="other")
+    pairs = spread_pairs(other, halves, [*door, "other_text"], left_by="other", right_by="one")
     return pairs.selectExpr(
         "least(one, other).property_id AS left_id",
         "greatest(one, other).property_id AS right_id",

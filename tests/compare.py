@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL run in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pandas as pd
@@ -41,6 +43,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)

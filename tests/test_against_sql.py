@@ -1,10 +1,12 @@
 """Every query that has a plain SQL statement gives the same rows as that statement."""
 
+import re
+
 import pytest
 
 from deedbook.catalogue import all_queries
 from deedbook.crosscheck import has_sql, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
@@ -12,6 +14,7 @@ QUERIES = all_queries()
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
 def test_on_awkward_rows_with_hot_keys_split(spark, awkward_folder, as_if_large, name):
     result = QUERIES[name](spark, awkward_folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert assert_matches_sql(result, sql_for(name), awkward_folder) > 0
 
 

@@ -161,10 +161,11 @@ def test_a_sale_without_a_postcode_is_readmitted_once_its_address_is_certain(
     staging = TableSet(spark, tmp_path / "staging")
     month = lines(
         spark,
-        line(tran_uid="staged", postcode="", **FLAT),
+        line(tran_uid="plot", postcode="B7 7AA", paon="PLOT 9"),
         line(tran_uid="H1", postcode="", **FLAT),
         line(tran_uid="in two outcodes", postcode=""),
-        line(tran_uid="plot", postcode="B7 7AA", paon="PLOT 9"),
+        line(tran_uid="unknown", postcode="", paon="99"),
+        line(tran_uid="staged", postcode="", **FLAT),
     )
     jobs.stage_batch(staging, "month", month)
     jobs.apply_staged(loaded, "month", staging)
@@ -172,7 +173,9 @@ def test_a_sale_without_a_postcode_is_readmitted_once_its_address_is_certain(
         readmission.readmit_sales(loaded, batch)
         assert ids_of(loaded, batch) == expected
         left = rows_of(loaded.read("quarantine"), "seq", "reason")
-        assert left == [(2, "short_outcode"), (3, "short_outcode")]
+        assert left == [(seq, "short_outcode") for seq in (2, 3, 4)]
+    doc_ids = rows_of(loaded.transactions(), "doc_id")
+    assert len({*doc_ids}) == len(doc_ids) == 7
 
 
 def test_a_load_accounts_for_every_line_and_leaves_no_gaps(spark, awkward_folder, tmp_path):

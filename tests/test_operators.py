@@ -1,9 +1,7 @@
 """The general operators against brute force, and their behaviour under a hot key."""
 
-import io
 import random
 import statistics
-from contextlib import redirect_stdout
 from itertools import combinations, product
 
 import numpy as np
@@ -20,7 +18,7 @@ from deedbook.operators.similarity import within_two_edits
 from deedbook.plans.market.queries import repeat_sale_pairs
 from deedbook.plans.steps.queries import scan_properties
 from tests.builders import frame
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 ROWS = 300_000
 SHUFFLES_AS_PLANNED = {
@@ -30,12 +28,6 @@ SHUFFLES_AS_PLANNED = {
 }
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def largest_task_share(rows, column: str) -> float:
     """The share of the rows that the busiest task holds once `column` has been computed."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(column))
@@ -56,6 +48,15 @@ def test_a_hot_key_does_not_end_up_in_one_join_task(spark, settings, skewed):
         assert largest_task_share(spread, "last") < 0.12
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_join(settings, skewed):
+    other = skewed.selectExpr("id AS other_id", "-key AS key")
+    with settings(SHUFFLES_AS_PLANNED):
+        pairs = skew.spread_pairs(skewed, other, ["key"], left_by="id", right_by="other_id")
+        assert largest_task_share(pairs, "other_id") < 0.12
+        totals = F.count("*"), F.sum("id"), F.sum("other_id")
+        assert pairs.agg(*totals).first() == skewed.join(other, "key").agg(*totals).first()
+
+
 def test_a_hot_group_does_not_end_up_in_one_window_task(settings, skewed):
     with settings(SHUFFLES_AS_PLANNED):
         ranked = in_order(skewed, ["key"], ["id"]).rank("rank").rows()
@@ -77,6 +78,12 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
     assert rows_of(spread) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("8000b", True), ("7k", False)])
+def test_the_broadcast_limit_is_read_with_its_unit(spark, settings, limit, fits):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert sizing.fits_broadcast(spark.range(1000)) == fits
+
+
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings):
     rows, wanted = spark.range(ROWS), spark.range(10)
     with settings({sizing.BROADCAST_KEYS_SETTING: 10}):
@@ -116,6 +123,15 @@ def test_medians_are_exact_with_ties_and_even_counts(spark, as_if_large):
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
 
 
+def test_a_median_is_exact_when_a_hot_group_has_both_ties_and_many_values(settings, skewed):
+    rows = skewed.selectExpr("key", "IF(id % 4 = 0, 7, id) AS value")
+    values = [7 if n % 4 == 0 else n for n in range(0, ROWS, 3)]
+    with settings(SHUFFLES_AS_PLANNED):
+        medians = median_by(rows, ["key"], "value", "median", F.sum("copies"))
+        assert "_slice" in plan_of(medians)
+        assert medians.where("key = -1").collect() == [(-1, len(values), statistics.median(values))]
+
+
 def test_last_rows_are_chosen_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(last_rows(skewed, ["key"], "id"))
 

@@ -1,5 +1,6 @@
 """Lines, fields and the values derived from them. Damaged lines here are made up for the test."""
 
+import re
 from datetime import date
 from itertools import product
 
@@ -14,11 +15,17 @@ from deedbook.functions.csv_fields import quoted_line
 from deedbook.functions.dates import sale_date
 from deedbook.functions.prices import total
 from deedbook.operators.cleaning import Region, clean_and_key
-from deedbook.operators.parsing import parse_lines, parse_region, rejected, unreadable_lines
+from deedbook.operators.parsing import (
+    accepted,
+    parse_lines,
+    parse_region,
+    rejected,
+    unreadable_lines,
+)
 from deedbook.sources.documents import parse_envelopes, parse_mixed
 from deedbook.sources.tables import read_table
 from tests.builders import frame, line, lines, quoted, sale
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 def in_line_order(parsed, column):
@@ -93,6 +100,13 @@ def test_fields_survive_any_mix_of_quoting_and_an_export(spark, rows):
     assert [list(map(str, row)) for row in again] == [[text for text, _ in row] for row in rows]
 
 
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, awkward_folder):
+    monthly = read_table(spark, awkward_folder, "monthly_lines")
+    sales = accepted(parse_region(monthly, Region("WEST MIDLANDS", "BIRMINGHAM")))
+    sizes = re.findall("maxMethodCodeSize:([0-9]+)", plan_of(sales, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_bad_price_counts_only_inside_the_region(spark):
     given_lines = lines(
         spark,
