@@ -44,14 +44,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must still be free."""
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
