@@ -36,15 +36,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/deedbook/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which an enclosing `tidy_run` will remove."""
+    path = new_folder(spark, "step")
+    if _runs:
+        _runs[-1].append(path)
+    return path
+
+
 def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the frame once and return a scan of the result, in `spark` if one is given.
 
     Unlike a cache, the scan prunes columns, takes filters and tells the planner its true size.
     """
     spark = spark or frame.sparkSession
-    path = new_folder(spark, "step")
-    if _runs:
-        _runs[-1].append(path)
+    path = scratch_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
