@@ -3,13 +3,13 @@
 import io
 import math
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from deedbook.crosscheck import sql_for
-from deedbook.sources.tables import TABLE_SCHEMAS, table_path
 
 _TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -17,8 +17,8 @@ _TYPE_NAMES = {"varchar": "string", "integer": "int"}
 def connect(folder: str):
     """A DuckDB connection in which the folder's tables are views."""
     database = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(folder, name)}')")
+    for table in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return database
 
 
