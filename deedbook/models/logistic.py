@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from deedbook.sources.scratch import materialise
 
-# Grid lines per unit of a feature. Features are flags, shares, years and logarithms.
-_GRID_STEPS = 8
+_MAX_ITERATIONS = 1_000
 
 
 def feature_array(expressions: Iterable[str]) -> Column:
@@ -22,19 +21,20 @@ def feature_array(expressions: Iterable[str]) -> Column:
 def fit_classifier(examples: DataFrame, label: Column) -> LogisticRegressionModel | None:
     """Fit on `features`; None without any example.
 
-    The optimiser passes over its input many times. Features are therefore rounded to a grid, and
-    the examples in each cell become one weighted row. A light penalty keeps weights finite where
-    classes separate fully.
+    The optimiser passes over its input many times, so examples that are exactly equal become one
+    weighted row. A light penalty keeps weights finite where classes separate fully.
     """
-    cell = F.expr(f"transform(features, x -> rint(x * {_GRID_STEPS}) / {_GRID_STEPS}) AS features")
-    cells = materialise(examples.groupBy(cell, label.cast("double").alias("label")).count())
+    cells = materialise(examples.groupBy("features", label.cast("double").alias("label")).count())
     if cells.isEmpty():
         return None
     estimator = LogisticRegression(
-        featuresCol="vector", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
+        featuresCol="vector", weightCol="count", regParam=1e-3, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
     training = cells.withColumn("vector", array_to_vector(F.col("features")))
-    return estimator.setRawPredictionCol("").setPredictionCol("").fit(training)
+    model = estimator.setRawPredictionCol("").setPredictionCol("").fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the classifier did not converge in {_MAX_ITERATIONS} iterations")
+    return model
 
 
 def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -4,6 +4,9 @@ Log price is the year's level, plus an effect for the kind of property, plus a l
 local effect is refined from district through outcode and postcode to the property's own earlier
 sales; each step trusts its sales in proportion to their number. Unknown places and codes simply
 keep the coarser estimate.
+
+Every sale takes part. One that lies far from the median of its own area, as a token amount or a
+slipped digit does, has a low weight.
 """
 
 import numpy as np
@@ -20,41 +23,49 @@ KIND = ("ptype", "duration", "old_new")
 PLACES = {"district": 5.0, "outcode": 3.0, "postcode": 3.0, "property_id": 0.7}
 INPUT_COLUMNS = ("tran_uid", "sale_date", "sale_year", "price", *KIND, *PLACES)
 
-# A log price this far from its year's level is a token amount or a slip, and teaches nothing.
-_MAX_DEVIATION = 2.5
-_GROWTH_YEARS = 5
+# Later years are extrapolated by the growth of so many of the last ones, up to this log rate.
+GROWTH_YEARS, MAX_YEARLY_GROWTH = 5, 0.2
 
 
 def _with_year_level(sales: DataFrame, trend: list[list[float]]) -> DataFrame:
-    """Add `level`: interpolated between known years, and on recent growth for five years after."""
+    """Add `level`: interpolated between known years, and on recent growth for any year after."""
     years, levels = np.array(trend).T
-    recent = years >= years[-1] - _GROWTH_YEARS
+    recent = years >= years[-1] - GROWTH_YEARS
     growth = np.polyfit(years[recent], levels[recent], 1)[0] if recent.sum() > 1 else 0.0
-    calendar = np.arange(years[0], years[-1] + _GROWTH_YEARS + 1)
-    drift = np.clip(growth, -0.2, 0.2) * np.maximum(calendar - years[-1], 0)
-    by_year = F.lit((np.interp(calendar, years, levels) + drift).tolist())
-    offset = F.expr(f"least(greatest(sale_year - {int(years[0])}, 0), {len(calendar) - 1})")
-    return sales.withColumn("level", by_year[offset])
+    growth = float(np.clip(growth, -MAX_YEARLY_GROWTH, MAX_YEARLY_GROWTH))
+    first, last = int(years[0]), int(years[-1])
+    by_year = F.lit(np.interp(np.arange(first, last + 1), years, levels).tolist())
+    known = by_year[F.expr(f"least(greatest(sale_year, {first}), {last}) - {first}")]
+    return sales.withColumn("level", known + growth * F.expr(f"greatest(sale_year - {last}, 0)"))
+
+
+def _with_weights(deviations: DataFrame) -> DataFrame:
+    """Add the Cauchy `weight` of each sale's distance from the median deviation of its area."""
+    area = ["district", "outcode"]
+    usual = materialise(median_by(deviations, area, "deviation", "usual"))
+    located = spread_join(deviations, usual, area, spread_by="tran_uid")
+    return located.withColumn("weight", F.expr("1 / (1 + pow(deviation - usual, 2))"))
 
 
 def fit_price_model(model: TableSet, sales: DataFrame) -> None:
     """Fit on a non-empty table of located sales, and save the model's tables in one batch."""
     medians = median_by(sales, ["sale_year"], "price", "median")
     trend = sorted(map(list, medians.select("sale_year", F.ln("median")).collect()))
-    deviations = (
-        _with_year_level(sales, trend)
-        .withColumn("deviation", F.ln("price") - F.col("level"))
-        .where(F.abs("deviation") < _MAX_DEVIATION)
-    )
+    deviation = F.ln("price") - F.col("level")
+    deviations = _with_year_level(sales, trend).withColumn("deviation", deviation)
+    deviations = materialise(_with_weights(deviations))
     batch = model.begin("fit")
     batch.notes["trend"] = trend
-    kind_effect = (F.sum("deviation") / (F.count("*") + 1)).alias("kind_effect")
+    kind_effect = F.expr("sum(weight * deviation) / (sum(weight) + 1) AS kind_effect")
     batch.replace("kind", deviations.groupBy(*KIND).agg(kind_effect))
 
     per_property = materialise(
         spread_join(deviations, batch.written("kind"), KIND, spread_by="tran_uid")
         .groupBy(*PLACES)
-        .agg(F.count("*").alias("sales"), F.expr("sum(deviation - kind_effect) AS excess"))
+        .agg(
+            F.sum("weight").alias("sales"),
+            F.expr("sum(weight * (deviation - kind_effect)) AS excess"),
+        )
     )
     for place in PLACES:
         named = per_property.where(F.col(place) != "").groupBy(place)

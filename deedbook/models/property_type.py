@@ -73,7 +73,7 @@ def classify_types(keyed_sales: DataFrame, learn_before: date) -> DataFrame:
             *_NEIGHBOURHOODS,
             "outcode",
             F.year(sale_date()).alias("sale_year"),
-            F.when(F.col("price") >= 1000, F.ln("price")).alias("log_price"),
+            F.ln("price").alias("log_price"),
             known.alias("known_ptype"),
             label.alias("label"),
             feature_array(_OWN_FEATURES),

@@ -16,6 +16,8 @@ FEATURES = {
     "new_build_share": "count_if(old_new = 'Y') / count(*)",
 }
 
+_MAX_MOVES = 500
+
 Point = list[float]
 
 
@@ -45,7 +47,7 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> list[Point]:
     MLlib may stop early or leave a cluster empty. An empty one restarts at the farthest point.
     """
     mean = F.array(*(F.avg(F.col("point")[n]) for n in range(len(FEATURES))))
-    while True:
+    for _ in range(_MAX_MOVES):
         segments = (
             _assign(points, centres)
             .groupBy("segment_no")
@@ -58,6 +60,7 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> list[Point]:
         centres = [segment.mean for segment in segments]
         if len(centres) < count:
             centres.append(max(segment.farthest for segment in segments).point)
+    raise RuntimeError(f"the segments did not settle in {_MAX_MOVES} moves")
 
 
 def segment_outcodes(sales: DataFrame, count: int = 5, min_sales: int = 10) -> DataFrame:

@@ -127,7 +127,11 @@ def _fit_by_conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> Dat
     )
     error = summed(levels, "residual * residual / weight")
     good_enough = error * 1e-26
+    # Without rounding, there would be at most one step for each level.
+    steps_left = 10 * levels.count() + 100
     while error > good_enough:
+        if not (steps_left := steps_left - 1):
+            raise RuntimeError("the effects did not converge")
         moved = _cell_sums(cells, factors, levels, "direction")
         response = (
             _by_level(moved, factors, "weight * fitted AS response")

@@ -22,10 +22,6 @@ _FEW_SEGMENTS, _MANY_SEGMENTS, _MANY_TEXTS = 3, 8, 100
 # How many code points the first and the second of two edits can add to the shorter text.
 _GROWTHS = ((0, 0), (-1, 1), (1, -1), (0, 1), (1, 0), (1, 1))
 
-# The typical similarity of unrelated streets, some of which end in the same word.
-_CHANCE_SIMILARITY = 0.15
-_MIN_HASHES_PER_BAND = 4
-
 
 def _masked(
     texts: DataFrame, block: Sequence[str], growths: Sequence[tuple[int, int]]
@@ -91,30 +87,25 @@ def within_two_edits(rows: DataFrame, block: Sequence[str], text: str) -> DataFr
     return measured.where("edit_distance > 0").distinct()
 
 
-def _banding(block_size: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """How many MinHash bands to use, and how many hashes in each.
-
-    Bands are so long that a text meets about one other by chance in each, and so many that a pair
-    right at the threshold is missed at no more than `miss_rate`.
-    """
-    hashes = max(_MIN_HASHES_PER_BAND, round(-math.log(block_size, _CHANCE_SIMILARITY)))
-    meets_in_band = min(threshold**hashes, 1 - miss_rate)
-    return math.ceil(math.log(miss_rate, 1 - meets_in_band)), hashes
-
-
 def similar_trigrams(
-    rows: DataFrame, block: Sequence[str], text: str, threshold: float, miss_rate: float = 0.01
+    rows: DataFrame,
+    block: Sequence[str],
+    text: str,
+    threshold: float,
+    miss_rate: float = 0.01,
+    hashes: int = 6,
 ) -> DataFrame:
     """Pairs of texts of a block whose trigram sets have a Jaccard similarity of `threshold`.
 
-    Gives the block, `text` < `other_text` and the exact `similarity`. Candidates come from banded
-    MinHash, which misses at most `miss_rate` of the pairs on average, and fewer of the close ones.
+    Gives the block, `text` < `other_text` and the exact `similarity`. Candidates come from MinHash
+    with `hashes` values to a band, and so many bands that a pair right at the threshold is missed
+    at no more than `miss_rate`. Whether a pair is found thus depends on nothing but the pair. With
+    six hashes, unrelated streets meet in a band about once in 100,000 pairs.
     """
     texts = materialise(
         rows.select(*block, F.col(text).alias("text")).where("length(text) >= 3").distinct()
     )
-    largest_block = texts.groupBy(*block).count().agg(F.max("count")).first()[0] or 1
-    bands, hashes = _banding(largest_block, threshold, miss_rate)
+    bands = math.ceil(math.log(miss_rate, 1 - min(threshold**hashes, 1 - miss_rate)))
 
     grams = (
         # Hashing costs far more than the size of the texts tells the planner.
