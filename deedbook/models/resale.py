@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.models.logistic import feature_array, fit_classifier, with_probabilities
+from deedbook.operators.current import identified
 from deedbook.schema import CODES
 
 INPUT_COLUMNS = ("property_id", "sale_date", "doc_id", "ptype", "duration", "old_new")
@@ -27,7 +28,8 @@ def histories_at(sales: DataFrame, year: int, horizon: int) -> DataFrame:
     start, end, day = date(year, 1, 1), date(year + horizon, 1, 1), F.col("sale_date")
     sale = F.struct("sale_date", "doc_id", "ptype", "duration", "old_new")
     return (
-        sales.where(day < end)
+        identified(sales)
+        .where(day < end)
         .groupBy("property_id")
         .agg(
             F.count_if(day < start).alias("earlier_sales"),

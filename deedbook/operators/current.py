@@ -21,6 +21,15 @@ def current_properties(properties: DataFrame) -> DataFrame:
     return last_rows(properties, ["property_id"], "doc_id")
 
 
+def identified(sales: DataFrame) -> DataFrame:
+    """The sales that belong to a property's history.
+
+    A merge of corrections stores sales at unknown addresses without a property ID. They count in
+    volumes and prices, but have nothing to do with one another.
+    """
+    return sales.where("property_id IS NOT NULL")
+
+
 def only_live(current: DataFrame) -> DataFrame:
     """Drop deleted, undated and unpriced sales; add `sale_date`, `sale_month` and `sale_year`."""
     live = dated(current.where("record_stat <> 'D' AND price >= 1"))

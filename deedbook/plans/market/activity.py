@@ -28,9 +28,10 @@ def _monthly_movements(sales: DataFrame) -> DataFrame:
         sales.groupBy("district", "property_id", month_number("sale_date").alias("month"))
         .agg(F.count("*").alias("sales"), F.sum(wide()).alias("value"))
         .withColumn("until", F.least(next_sale, F.col("month") + 12))
+        .withColumn("counts", F.isnotnull("property_id").cast("int"))
         .selectExpr(
             "district",
-            "stack(2, month, sales, value, 1, until, 0L, NULL, -1)"
+            "stack(2, month, sales, value, counts, until, 0L, NULL, -counts)"
             " AS (month, sales, value, change)",
         )
         .groupBy("district", "month")

@@ -6,11 +6,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.operators.current import identified
 from deedbook.operators.ordering import OrderedGroups, in_order
 
 
 def _histories(sales: DataFrame, columns: tuple[str, ...], like: DataFrame | None) -> OrderedGroups:
-    narrow = sales.select("property_id", "sale_date", "doc_id", *columns)
+    narrow = identified(sales).select("property_id", "sale_date", "doc_id", *columns)
     return in_order(narrow, ["property_id"], ["sale_date", "doc_id"], like)
 
 

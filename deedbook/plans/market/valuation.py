@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.keys import has_usable_outcode
 from deedbook.functions.prices import wide
+from deedbook.operators.current import identified
 from deedbook.operators.grouping import last_rows, median_by
 from deedbook.operators.skew import spread_join
 
@@ -68,7 +69,7 @@ def value_by_county_index(sales: DataFrame) -> DataFrame:
     county_year = ["county", "sale_year"]
     latest = F.max(F.struct("sale_year", "median")).over(Window.partitionBy("county"))
     medians = median_by(sales, county_year, "price", "median").withColumn("latest", latest)
-    last_sales = last_rows(sales, ["property_id"], "sale_date", "doc_id")
+    last_sales = last_rows(identified(sales), ["property_id"], "sale_date", "doc_id")
     return spread_join(last_sales, medians, county_year, spread_by="doc_id", like=sales).selectExpr(
         "property_id",
         "county",

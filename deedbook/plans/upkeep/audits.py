@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.keys import id_prefix
 from deedbook.operators.cleaning import with_key
-from deedbook.operators.current import current_transactions
+from deedbook.operators.current import current_transactions, identified
 from deedbook.operators.grouping import last_rows
 from deedbook.schema import ADDRESS_FIELDS, TRANSACTION_FIELDS
 
@@ -30,7 +30,8 @@ def _id_findings(properties: DataFrame, transactions: DataFrame) -> DataFrame:
             F.bool_or(~id_prefix().eqNullSafe(F.col("outcode"))).alias("misplaced"),
         )
     )
-    sold = transactions.groupBy("property_id").agg(F.count("*").alias("transaction_rows"))
+    sold = identified(transactions).groupBy("property_id")
+    sold = sold.agg(F.count("*").alias("transaction_rows"))
     checks = ", ".join(f"'{name}', {test}, {rows}" for name, (test, rows) in _ID_FINDINGS.items())
     return (
         stored.join(sold, "property_id", "full")
@@ -63,7 +64,9 @@ def integrity_findings(properties: DataFrame, transactions: DataFrame) -> DataFr
         found.select("finding", "subject", "row_count")
         for found in (_id_findings(properties, transactions), repeated_sales, split_keys)
     )
-    return by_id.union(by_sale).union(by_key)
+    unidentified = transactions.where("property_id IS NULL").groupBy("tran_uid").count()
+    homeless = unidentified.selectExpr("'sale_without_property'", "tran_uid", "count")
+    return by_id.union(by_sale).union(by_key).union(homeless)
 
 
 def reconcile(extract_sales: DataFrame, transactions: DataFrame) -> DataFrame:
