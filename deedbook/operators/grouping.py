@@ -46,11 +46,16 @@ def median_by(
         groups = in_order(materialise(tallies), keys, [value])
     else:
         groups = OrderedGroups(keys, [value], frame.selectExpr(*keys, value, "1L AS copies"))
+    return median_of_tallies(groups, name, *measures)
+
+
+def median_of_tallies(groups: OrderedGroups, name: str, *measures: Column) -> DataFrame:
+    """`median_by` for groups that are sorted by a value, with each row counting as `copies`."""
     copies = F.col("copies")
     ordered = groups.running_total("_through", copies).total("_size", copies).rows()
     in_middle = "2 * _through >= _size AND 2 * (_through - copies) <= _size"
-    median = F.expr(f"avg({value}) FILTER (WHERE {in_middle}) AS {name}")
-    return ordered.groupBy(*keys).agg(*measures, median)
+    median = F.expr(f"avg({groups.order[0]}) FILTER (WHERE {in_middle}) AS {name}")
+    return ordered.groupBy(*groups.keys).agg(*measures, median)
 
 
 def ordered_list(item: Column | str, order: Column | str) -> Column:

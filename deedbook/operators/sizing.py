@@ -6,6 +6,7 @@ Sizes only choose between plans that give the same rows.
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MIN_ROWS_SETTING = "spark.deedbook.hotKey.minRows"
 MIN_BYTES_SETTING = "spark.deedbook.hotKey.minInputBytes"
@@ -48,6 +49,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a frame of narrow rows for broadcast if their counted number is within the limit."""
+    is_few = rows <= setting(frame.sparkSession, BROADCAST_KEYS_SETTING)
+    return F.broadcast(frame) if is_few else frame
+
+
 def use_all_cores(frame: DataFrame, spread_by: str) -> DataFrame:
     """Deal out a modest input that is a single file, ahead of costly work on each row.
 

@@ -8,6 +8,7 @@ Which keys count as hot changes only how work is divided, never a result.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from deedbook.operators import sizing
 _PIECES_PER_TASK = 16
 # Rows that the sample should hold of the smallest key worth splitting.
 _SAMPLED_PER_HOT_KEY = 100
+# With this many keys to a 64-bit word, a Bloom filter still stops about half of all other rows.
+_MOST_KEYS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,21 @@ class HotKeys:
     all_pieces: int
 
 
+_searched: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys | None]] = WeakKeyDictionary()
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Look for hot keys in a sample of key hashes. There cannot be more of them than tasks."""
+    """Look for hot keys in a sample of key hashes. There cannot be more of them than tasks.
+
+    A frame is searched once for each set of keys, however many joins and windows ask.
+    """
+    found = _searched.setdefault(frame, {})
+    if tuple(keys) not in found:
+        found[tuple(keys)] = _search(frame, keys)
+    return found[tuple(keys)]
+
+
+def _search(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if sizing.is_small(frame):
         return None
     min_rows = sizing.setting(frame.sparkSession, sizing.MIN_ROWS_SETTING)
@@ -110,15 +126,38 @@ def spread_pairs(
     return usual.unionByName(turned)
 
 
-def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
-    """Drop rows that cannot match `wanted` before they are shuffled; a few others may remain.
+def _key_filter(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int):
+    """A table to broadcast and a condition that all rows with a wanted key meet; None if no use.
 
-    This keeps a monthly batch from shuffling the whole store. The hashes of the wanted keys are
-    broadcast only if their counted number is within the limit. Beyond it nothing is dropped, and
-    the join that follows does all the work.
+    The table never has more rows than the limit on broadcast keys. Within it, these are the hashes
+    of the keys. Beyond it, they are the words of a Bloom filter with three bits to a key.
     """
     limit = sizing.setting(rows.sparkSession, sizing.BROADCAST_KEYS_SETTING)
-    if wanted_rows > limit or sizing.is_small(rows):
-        return rows
-    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _wanted"))
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    if wanted_rows > _MOST_KEYS_PER_WORD * limit or sizing.is_small(rows):
+        return None
+    if wanted_rows <= limit:
+        hashes = wanted.selectExpr(f"xxhash64({key}) AS _wanted")
+        return F.broadcast(hashes), F.expr(f"xxhash64({key}) = _wanted")
+    word = f"pmod(xxhash64({key}), {limit})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {at}) & 63)" for at in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(words), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+
+
+def prune_to_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+    """Drop rows that cannot match `wanted` before they are shuffled; some others may remain.
+
+    This keeps a monthly batch from shuffling the whole store. Where the counted `wanted_rows` are
+    too many for any filter, nothing is dropped, and the join that follows does all the work.
+    """
+    found = _key_filter(rows, wanted, key, wanted_rows)
+    return rows.join(*found, "left_semi") if found else rows
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, unwanted_rows: int) -> DataFrame:
+    """An anti join on a key that is unique in `rows`, which shuffles only those that may match."""
+    keys = unwanted.select(key).distinct()
+    if found := _key_filter(rows, unwanted, key, unwanted_rows):
+        spared = rows.join(*found, "left_semi").join(keys, key, "left_anti")
+        return rows.join(*found, "left_anti").unionByName(spared)
+    return rows.join(keys, key, "left_anti").select(*rows.columns)

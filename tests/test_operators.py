@@ -88,7 +88,16 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, settings):
     rows, wanted = spark.range(ROWS), spark.range(10)
     with settings({sizing.BROADCAST_KEYS_SETTING: 10}):
         assert skew.prune_to_keys(rows, wanted, "id", 10).count() == 10
-        assert skew.prune_to_keys(rows, wanted, "id", 11) is rows
+        assert skew.prune_to_keys(rows, wanted, "id", 1_000) is rows
+
+
+def test_beyond_the_limit_a_bloom_filter_of_that_size_loses_no_wanted_row(spark, settings):
+    rows, wanted = spark.range(ROWS), spark.range(400)
+    with settings({sizing.BROADCAST_KEYS_SETTING: 100}):
+        pruned = skew.prune_to_keys(rows, wanted, "id", 400)
+        assert pruned.where("id < 400").count() == 400 and pruned.count() < ROWS / 20
+        others = skew.without_keys(rows, wanted, "id", 400)
+        assert tuple(others.selectExpr("count(*)", "min(id)").first()) == (ROWS - 400, 400)
 
 
 def test_sliced_groups_give_the_results_of_plain_windows(spark, as_if_large):
