@@ -11,7 +11,17 @@ from deedbook.cli.commands import add_commands
 from deedbook.plans.loading.jobs import RejectedLinesError
 from deedbook.session import build_session
 from deedbook.sources.batches import MissingTableError, UnfinishedBatchError
+from deedbook.sources.lines import UnknownMonthError
 from deedbook.sources.scratch import tidy_run
+from deedbook.streaming.feed import LostCheckpointError
+
+_REFUSALS = (
+    LostCheckpointError,
+    MissingTableError,
+    RejectedLinesError,
+    UnfinishedBatchError,
+    UnknownMonthError,
+)
 
 
 def _list_queries() -> None:
@@ -34,5 +44,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with tidy_run(spark):
             args.run(spark, args)
-    except (RejectedLinesError, UnfinishedBatchError, MissingTableError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"deedbook: {refusal}") from refusal

@@ -2,11 +2,14 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators.cleaning import Region
+from deedbook.operators.parsing import may_be_in
+from deedbook.plans.loading.external import Collections
 from deedbook.plans.loading.rules import AddressFrom, LoadRules, Lookup, NumberAfter
 from deedbook.sources.lines import read_lines
 from deedbook.sources.store import PropertyStore
@@ -14,7 +17,7 @@ from deedbook.sources.tables import ExternalTable
 
 Group = Callable[[ArgumentParser], object]
 
-_COLLECTIONS = ("properties", "transactions")
+COLLECTIONS = ("properties", "transactions", "counters", "quarantine")
 
 
 def summary(documented: object) -> str:
@@ -30,20 +33,27 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_options(parser: ArgumentParser, flag: str, text: str) -> None:
-    parser.add_argument(
-        flag, type=_name_and_value, action="append", default=[], metavar="NAME=VALUE", help=text
-    )
+def _add_options(parser: ArgumentParser, flag: str, text: str, required: bool = False) -> None:
+    repeatable = {"type": _name_and_value, "action": "append", "default": []}
+    parser.add_argument(flag, metavar="NAME=VALUE", help=text, required=required, **repeatable)
+
+
+def month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def input_group(parser: ArgumentParser) -> None:
     parser.add_argument("input", nargs="+", help="files, folders or globs")
     parser.add_argument("--input-format", default="text", help="text, or that of a line table")
-    parser.add_argument("--monthly", action="store_true", help="each path names its yyyy-MM")
+    parser.add_argument("--monthly", action="store_true", help="each path names its month and year")
+    parser.add_argument("--month", type=month, help="the yyyy-MM of all the input")
 
 
-def lines_from(spark: SparkSession, args: Namespace, monthly: bool = False) -> DataFrame:
-    return read_lines(spark, args.input, args.input_format, monthly or args.monthly)
+def lines_from(
+    spark: SparkSession, args: Namespace, monthly: bool = False, region: Region = Region()
+) -> DataFrame:
+    monthly = monthly or args.monthly
+    return read_lines(spark, args.input, args.input_format, monthly, args.month, may_be_in(region))
 
 
 def store_group(parser: ArgumentParser) -> None:
@@ -88,11 +98,20 @@ def rules_from(args: Namespace) -> LoadRules:
     )
 
 
-def collection_group(parser: ArgumentParser) -> None:
-    parser.add_argument("--connector", required=True, help="the Spark data source to write with")
-    for name in _COLLECTIONS:
-        _add_options(parser, f"--{name}", f"a connector option for the {name}")
+def collection_group(required: Sequence[str] = (), optional: Sequence[str] = ()) -> Group:
+    def add_arguments(parser: ArgumentParser) -> None:
+        parser.add_argument("--connector", default="json", help="the Spark data source to use")
+        for name in (*required, *optional):
+            text = f"a connector option for the {name}"
+            _add_options(parser, f"--{name}", text, name in required)
+
+    return add_arguments
+
+
+def collection_from(args: Namespace, name: str) -> ExternalTable | None:
+    options = getattr(args, name, None)
+    return ExternalTable(args.connector, dict(options)) if options else None
 
 
-def collections_from(args: Namespace) -> list[ExternalTable]:
-    return [ExternalTable(args.connector, dict(getattr(args, name))) for name in _COLLECTIONS]
+def collections_from(args: Namespace) -> Collections:
+    return Collections(*(collection_from(args, name) for name in COLLECTIONS))

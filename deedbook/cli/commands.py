@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 
 from deedbook import catalogue
 from deedbook.cli.arguments import (
+    COLLECTIONS,
     Group,
     argument,
+    collection_from,
     collection_group,
     collections_from,
     input_group,
     lines_from,
+    month,
     rule_group,
     rules_from,
     store_from,
@@ -20,10 +23,9 @@ from deedbook.cli.arguments import (
     summary,
 )
 from deedbook.plans.extracts import export, ingest
-from deedbook.plans.loading import jobs, migration, readmission
-from deedbook.plans.upkeep import merges, repairs
+from deedbook.plans.loading import external, jobs, migration, readmission, second_store
+from deedbook.plans.upkeep import merges, rekeying, repairs, retraction
 from deedbook.sources.batches import TableSet
-from deedbook.sources.lines import numbered_across_months
 from deedbook.streaming import records, totals
 from deedbook.streaming.feed import Feed
 from deedbook.streaming.store import keep_store_updated
@@ -37,6 +39,7 @@ LOADS = {
 MERGES = {
     "apply-corrections": merges.merge_corrections,
     "upsert-addresses": merges.upsert_addresses,
+    "merge-store": second_store.merge_store,
 }
 INGESTS = {
     "extract": ingest.ingest_extract,
@@ -68,8 +71,9 @@ def _report_batch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    store, lines = store_from(spark, args), lines_from(spark, args)
-    LOADS[args.command](store, args.batch, lines, rules_from(args))
+    rules = rules_from(args)
+    lines = lines_from(spark, args, region=rules.region)
+    LOADS[args.command](store_from(spark, args), args.batch, lines, rules)
     _report_batch(spark, args)
 
 
@@ -79,8 +83,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Write a batch's keyed sales and postcodes to a staging area."""
-    staging = TableSet(spark, args.staging)
-    jobs.stage_batch(staging, args.batch, lines_from(spark, args), rules_from(args))
+    staging, rules = TableSet(spark, args.staging), rules_from(args)
+    jobs.stage_batch(staging, args.batch, lines_from(spark, args, region=rules.region), rules)
 
 
 def _apply_staged(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +95,9 @@ def _apply_staged(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
-    migration.import_documents(store_from(spark, args), lines_from(spark, args))
+    saved = collection_from(args, "counters")
+    counters = external.read_counters(spark, saved) if saved else None
+    migration.import_documents(store_from(spark, args), lines_from(spark, args), counters)
 
 
 def _readmit(spark: SparkSession, args: Namespace) -> None:
@@ -100,15 +106,27 @@ def _readmit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _forward(spark: SparkSession, args: Namespace) -> None:
-    export.forward_batch(store_from(spark, args), args.batch, *collections_from(args))
+    external.forward_batch(store_from(spark, args), args.batch, collections_from(args))
+
+
+def _update_external(spark: SparkSession, args: Namespace) -> None:
+    rules = rules_from(args)
+    lines = lines_from(spark, args, region=rules.region)
+    external.update_collections(collections_from(args), args.batch, lines, rules)
+
+
+def _retract(spark: SparkSession, args: Namespace) -> None:
+    """Take a monthly file back out of the store."""
+    retraction.retract_month(store_from(spark, args), args.month)
+
+
+def _rekey(spark: SparkSession, args: Namespace) -> None:
+    rekeying.rekey(store_from(spark, args))
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Land monthly files in a feed."""
-    lines = lines_from(spark, args, monthly=True)
-    if args.input_format == "text":
-        lines = numbered_across_months(lines)
-    Feed(spark, args.feed).deliver(args.batch, lines)
+    Feed(spark, args.feed).deliver(args.batch, lines_from(spark, args, monthly=True))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -187,9 +205,15 @@ def add_commands(new_parser: Callable[..., ArgumentParser]) -> None:
         add(name, _merge, input_group, batch, store_group, about=job)
     add("stage", _stage, input_group, batch, staging, rule_group)
     add("apply-staged", _apply_staged, batch, staging, store_group, rule_group)
-    add("import", _import, input_group, store_group, about=migration.import_documents)
+    counters = collection_group(optional=["counters"])
+    add("import", _import, input_group, store_group, counters, about=migration.import_documents)
     add("readmit", _readmit, batch, store_group, about=readmission.readmit_sales)
-    add("forward", _forward, batch, store_group, collection_group, about=export.forward_batch)
+    targets = collection_group(["properties", "transactions"], ["counters"])
+    add("forward", _forward, batch, store_group, targets, about=external.forward_batch)
+    outside = input_group, batch, collection_group(COLLECTIONS), rule_group
+    add("update-external", _update_external, *outside, about=external.update_collections)
+    add("retract", _retract, argument("month", type=month, help="the file's yyyy-MM"), store_group)
+    add("rekey", _rekey, store_group, about=rekeying.rekey)
     add("deliver", _deliver, input_group, batch, feed)
     add("follow", _follow, feed, store_group, rule_group)
     add("stream", _stream, argument("kind", choices=STREAMS), feed, output)

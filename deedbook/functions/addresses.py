@@ -1,4 +1,4 @@
-"""Spellings of addresses. Keys never use these forms; they serve comparison and repair."""
+"""Spellings of addresses. They serve comparison and repair, and keys only after a rekeying."""
 
 import string
 import unicodedata
@@ -6,6 +6,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedbook.schema import NAME_FIELDS
+
 POSTCODE_PATTERN = r"\A[A-Z]{1,2}[0-9]{1,2}[A-Z]? [0-9][A-Z]{2}\z"
 
 # Usual abbreviations of the last word of a street name.
@@ -31,6 +33,8 @@ STREET_TYPES = {
     "TERR": "TERRACE",
     "WY": "WAY",
 }
+# Those of them that standardised keys write out.
+_KEY_ABBREVIATIONS = ("AVE", "CL", "DR", "LN", "RD", "ST")
 # Words that all mean a flat.
 FLAT_LABELS = ("APARTMENT", "APPT", "APT", "FLAT", "FLT")
 
@@ -92,3 +96,23 @@ def standard_postcode(words: Column) -> Column:
     spaced = F.regexp_replace(F.replace(words, F.lit(" ")), r"(?=.{3}\z)", " ")
     mended = F.regexp_extract(spaced, POSTCODE_PATTERN, 0)
     return F.when(words.rlike(POSTCODE_PATTERN), words).otherwise(mended)
+
+
+def standard_key_fields() -> dict[str, Column]:
+    """The fields of the key in the spelling that a rekeyed store uses.
+
+    These few rules are kept apart from the bolder ones above, because issued IDs depend on them.
+    Applying them twice changes nothing.
+    """
+    fields = {
+        name: F.trim(F.regexp_replace(F.translate(ascii_upper(name), ".,", ""), r"[ \t\xA0]+", " "))
+        for name in (*NAME_FIELDS, "postcode")
+    }
+    street, postcode = fields["street"], fields["postcode"]
+    for short in _KEY_ABBREVIATIONS:
+        street = F.regexp_replace(street, rf"(?<![^ ]){short}\z", STREET_TYPES[short])
+    return fields | {
+        "street": street,
+        "saon": F.regexp_replace(fields["saon"], r"\AAPARTMENT(?![^ ])", "FLAT"),
+        "postcode": F.regexp_replace(postcode, r"\A([^ ]{2,4})([^ ]{3})\z", "$1 $2"),
+    }

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.addresses import standard_key_fields
 from deedbook.functions.dates import sale_date
 from deedbook.functions.keys import outcode_of, property_key
 from deedbook.schema import NAME_FIELDS, SALE_FIELDS
@@ -56,6 +57,11 @@ def with_key(rows: DataFrame) -> DataFrame:
     return located.withColumn("property_key", property_key())
 
 
+def with_standard_key(rows: DataFrame) -> DataFrame:
+    """Like `with_key`, after rewriting the key's fields in their standardised spelling."""
+    return with_key(rows.withColumns(standard_key_fields()))
+
+
 def clean_and_key(sales: DataFrame) -> DataFrame:
     return with_key(clean_sales(sales))
 

@@ -1,5 +1,8 @@
 """From the lines of an extract to typed sales, with a reason for every line that gives none."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +48,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def may_be_in(region: Region) -> Column | None:
+    """A cheap test that most lines of other regions fail, and none that `parse_region` gives."""
+    line = F.col("raw_line")
+    tests = [line.contains(name.replace('"', '""')) for name in region.names().values()]
+    return reduce(and_, tests) | ~is_well_formed(line) if tests else None
+
+
 def parse_region(lines: DataFrame, region: Region) -> DataFrame:
     """Parsed, cleaned and keyed lines of a region, and the lines too broken to have a region."""
-    line = F.col("raw_line")
-    for name in region.names().values():
-        # Most lines of other regions are dropped without being split into fields.
-        lines = lines.where(line.contains(name.replace('"', '""')) | ~is_well_formed(line))
-    parsed = clean_and_key(parse_lines(lines))
     if not region.names():
-        return parsed
+        return clean_and_key(parse_lines(lines))
+    parsed = clean_and_key(parse_lines(lines.where(may_be_in(region))))
     is_wanted = region.holds_row() | F.col("reason").isin(BLANK, MALFORMED)
     return with_column_once(parsed, "_is_wanted", is_wanted).where("_is_wanted").drop("_is_wanted")
 
@@ -62,16 +68,16 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("reason", "raw_line")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame, *more: str) -> DataFrame:
     """The lines that have a reason, unchanged, as rows of a quarantine table."""
-    return with_file_month(parsed).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return with_file_month(parsed).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, *more)
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
+def unreadable_lines(lines: DataFrame, *more: str) -> DataFrame:
     """The rows of `rejected(parse_lines(lines))`, found without splitting any line."""
     line = F.col("raw_line")
     reason = _reason(~is_well_formed(line), integer_price(price_field(line)).isNull())
-    return rejected(lines.withColumn("reason", reason))
+    return rejected(lines.withColumn("reason", reason), *more)
 
 
 def keyed_sales(lines: DataFrame) -> DataFrame:

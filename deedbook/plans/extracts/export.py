@@ -15,10 +15,7 @@ from deedbook.operators.grouping import in_pages, ordered_list
 from deedbook.operators.skew import spread_join
 from deedbook.schema import ADDRESS_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.batches import TableSet
-from deedbook.sources.documents import PROPERTY_MEMBERS, TRANSACTION_MEMBERS
 from deedbook.sources.scratch import materialise
-from deedbook.sources.store import PropertyStore
-from deedbook.sources.tables import ExternalTable
 
 PUBLISHED_COLUMNS = (
     "tran_uid",
@@ -42,22 +39,21 @@ def property_documents(
     """Each property with its transactions nested inside, in the order they were stored.
 
     A document is one row, so it has to fit into one task. With `page_size`, a property with more
-    transactions than that gives several documents, numbered in `page`.
+    transactions than that gives several documents, numbered in `page` and built by many tasks.
     """
-    group = ["property_id"]
-    if page_size:
-        transactions = in_pages(transactions, group, ["doc_id"], page_size)
-        group = ["property_id", "page"]
-    nested = transactions.groupBy(*group).agg(
-        ordered_list(F.struct(*TRANSACTION_FIELDS), "doc_id").alias("transactions")
-    )
-    documents = (
-        current_properties(properties)
-        .select("property_id", *ADDRESS_FIELDS)
-        .join(nested, "property_id", "left")
-        .withColumn("transactions", F.coalesce("transactions", F.array()))
-    )
-    return documents.fillna({"page": 1}) if page_size else documents
+    addresses = current_properties(properties).select("property_id", *ADDRESS_FIELDS)
+    listed = ordered_list(F.struct(*TRANSACTION_FIELDS), "doc_id").alias("transactions")
+    if not page_size:
+        nested = transactions.groupBy("property_id").agg(listed)
+        documents = addresses.join(nested, "property_id", "left")
+        return documents.withColumn("transactions", F.coalesce("transactions", F.array()))
+    addresses = materialise(addresses)
+    paged = in_pages(transactions, ["property_id"], ["doc_id"], page_size)
+    pages = paged.groupBy("property_id", "page").agg(listed)
+    sold = spread_join(pages, addresses, ["property_id"], spread_by="page", like=transactions)
+    with_sales = transactions.select("property_id").distinct()
+    unsold = addresses.join(with_sales, "property_id", "left_anti")
+    return unsold.selectExpr("*", "1L AS page", "array() AS transactions").unionByName(sold)
 
 
 def export_documents(
@@ -97,21 +93,3 @@ def publish_sales(target: TableSet, properties: DataFrame, transactions: DataFra
     batch.replace("sales", by_year, ["sale_year"])
     batch.replace("set_aside", current.withColumn("reason", flaw).where("reason IS NOT NULL"))
     batch.commit()
-
-
-def forward_batch(
-    store: PropertyStore, batch: str, properties: ExternalTable, transactions: ExternalTable
-) -> None:
-    """Append the rows of a finished load to two outside collections, under their JSON names.
-
-    `_id` is the row's `doc_id`, so a connector that upserts by it makes a repeat harmless.
-    """
-
-    def documents(table: str, members: dict[str, str]) -> DataFrame:
-        renamed = [f"{column} AS {member}" for column, member in members.items()]
-        return store.read(table, batch).selectExpr("doc_id AS _id", *renamed)
-
-    sales = documents("transactions", TRANSACTION_MEMBERS)
-    if store.has("properties", batch):
-        properties.append(documents("properties", PROPERTY_MEMBERS))
-    transactions.append(sales)

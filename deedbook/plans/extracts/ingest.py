@@ -20,7 +20,8 @@ def ingest_monthly_files(tables: TableSet, lines: DataFrame) -> None:
     months = [month for (month,) in lines.select("file_month").distinct().collect()]
     batch = tables.begin("ingest")
     batch.replace_partitions("sales", accepted(parse_lines(lines)), "file_month", months)
-    batch.replace_partitions("quarantine", unreadable_lines(lines), "file_month", months)
+    unreadable = unreadable_lines(lines, *{"line_no"} & set(lines.columns))
+    batch.replace_partitions("quarantine", unreadable, "file_month", months)
     batch.commit()
 
 

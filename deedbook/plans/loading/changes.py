@@ -4,6 +4,7 @@ Sales are reduced to one row per key before anything is matched or numbered. Onl
 which hands each sale its ID, touches every sale again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from deedbook.functions.keys import has_usable_outcode, key_parts
 from deedbook.operators.cleaning import with_key
 from deedbook.operators.matching import by_sale_date, in_postcodes, match_keys, postcode_manifest
-from deedbook.operators.numbering import advance_counters, high_marks, issue_ids
+from deedbook.operators.numbering import advance_counters, id_numbers, issue_ids
+from deedbook.operators.ordering import in_order
 from deedbook.operators.parsing import QUARANTINE_COLUMNS, SHORT_OUTCODE
 from deedbook.operators.skew import prune_to_keys, spread_join
 from deedbook.plans.loading.rules import AddressFrom, LoadRules, Lookup, NumberAfter
@@ -24,9 +26,15 @@ from deedbook.sources.store import LAST_DOC_ID, PropertyStore
 
 # The widest range of `seq` that is copied into `doc_id` with its gaps.
 _MAX_SEQ_SPAN = 1 << 48
-# A loaded transaction also keeps the line and the key that it came from.
-_ORIGIN = ("seq", "file_month", "property_key")
-STORED_SALE_COLUMNS = ("doc_id", "property_id", *TRANSACTION_FIELDS, *_ORIGIN)
+# A loaded transaction also keeps the line and the key that it came from. One from a monthly file
+# keeps where that file placed it, which its property may inherit in a retraction.
+STORED_SALE_COLUMNS = (
+    "doc_id",
+    "property_id",
+    *TRANSACTION_FIELDS,
+    *("seq", "file_month", "property_key"),
+    *(f"IF(file_month IS NULL, NULL, {name}) AS sold_{name}" for name in PLACE_FIELDS),
+)
 
 
 @dataclass(frozen=True)
@@ -39,37 +47,64 @@ class Changes:
     dropped: DataFrame
 
 
+def _count_on(sales: DataFrame, last_id: int, order: Sequence[str]) -> DataFrame:
+    ordered = in_order(sales.withColumn("_all", F.lit(0)), ["_all"], order)
+    counted = ordered.running_total("doc_id", F.lit(1)).rows().drop("_all")
+    return materialise(counted.withColumn("doc_id", F.col("doc_id") + last_id))
+
+
 def sort_into_doc_ids(
-    sales: DataFrame, store: PropertyStore, batch: Batch, *order: Column | str
+    sales: DataFrame, store: PropertyStore, batch: Batch, *order: str
 ) -> DataFrame:
-    """The sales with a `doc_id` above all stored ones, rising in the given order."""
+    """The sales with the next `doc_id` values after all stored ones, in the given order."""
     last_id = store.last_doc_id()
-    doc_id = F.monotonically_increasing_id() + last_id + 1
-    numbered = materialise(sales.orderBy(*order).withColumn("doc_id", doc_id))
-    batch.notes[LAST_DOC_ID] = numbered.agg(F.coalesce(F.max("doc_id"), F.lit(last_id))).first()[0]
+    numbered = _count_on(sales, last_id, order)
+    batch.notes[LAST_DOC_ID] = last_id + numbered.count()
     return numbered
 
 
-def with_doc_ids(
-    sales: DataFrame, store: PropertyStore, batch: Batch, file_by_file: bool = False
-) -> tuple[DataFrame, int]:
-    """The sales with a `doc_id` above all stored ones, in arrival order, and their number.
+def number_after(sales: DataFrame, last_id: int, file_by_file: bool) -> tuple[DataFrame, int, int]:
+    """The sales with a `doc_id` above `last_id` in arrival order, their number, and the highest.
 
     Each file's `seq` is only shifted past the file before, which takes one summary row per file.
-    Sales are sorted only when the gaps in `seq` are too wide for that.
+    Sales are sorted and counted only when the gaps in `seq` are too wide for that. Either way the
+    values depend on the rows alone.
     """
     file = F.col("file_month") if file_by_file else F.lit(None).cast("date")
     files = sales.groupBy(file).agg(F.count("*"), F.min("seq"), F.max("seq")).collect()
     sale_count = sum(count for _, count, _, _ in files)
     if sum(last - first for _, _, first, last in files) > _MAX_SEQ_SPAN:
-        return sort_into_doc_ids(sales, store, batch, file, "seq"), sale_count
+        order = ["file_month", "seq"] if file_by_file else ["seq"]
+        return _count_on(sales, last_id, order), sale_count, last_id + sale_count
 
-    last_id, shifted = store.last_doc_id(), []
+    shifted = []
     for month, _, first, last in sorted(files, key=lambda row: row[0] or date.min):
         shifted.append(F.when(file.eqNullSafe(month), F.expr(f"seq - ({first}L) + {last_id + 1}L")))
         last_id += last - first + 1
-    batch.notes[LAST_DOC_ID] = last_id
-    return sales.withColumn("doc_id", F.coalesce(*shifted) if shifted else F.col("seq")), sale_count
+    return sales.withColumn("doc_id", F.coalesce(*shifted, "seq")), sale_count, last_id
+
+
+def with_doc_ids(
+    sales: DataFrame, store: PropertyStore, batch: Batch, file_by_file: bool = False
+) -> tuple[DataFrame, int]:
+    """The sales with a `doc_id` above all stored ones, in arrival order, and their number."""
+    sales, count, batch.notes[LAST_DOC_ID] = number_after(sales, store.last_doc_id(), file_by_file)
+    return sales, count
+
+
+def stored_high_marks(store: PropertyStore, batch: Batch) -> DataFrame:
+    """Per outcode, the higher of its counter and its stored IDs.
+
+    Stored IDs are read once in a store's life, into `id_marks`. Every ID that is issued after
+    that advances a counter, so later batches need only those two small tables.
+    """
+    if store.has("id_marks"):
+        return advance_counters(store.counters(), store.read("id_marks"))
+    numbers = id_numbers(store.properties()).groupBy("outcode")
+    batch.replace("id_marks", numbers.agg(F.max("id_number").alias("id_number")))
+    if not store.has("properties"):
+        return store.counters()
+    return advance_counters(store.counters(), batch.written("id_marks"))
 
 
 def _address_order(rules: LoadRules) -> Column:
@@ -116,7 +151,8 @@ def property_rows(assignments: DataFrame) -> DataFrame:
 def transaction_rows(sales: DataFrame, assignments: DataFrame) -> DataFrame:
     """One transaction per sale whose key has an ID, whether matched or new."""
     ids = assignments.where("property_id IS NOT NULL").select("property_key", "property_id")
-    return spread_join(sales, ids, ["property_key"], spread_by="seq").select(*STORED_SALE_COLUMNS)
+    identified = spread_join(sales, ids, ["property_key"], spread_by="seq")
+    return identified.selectExpr(*STORED_SALE_COLUMNS)
 
 
 def dropped_sales(sales: DataFrame, assignments: DataFrame, rules: LoadRules) -> DataFrame:
@@ -124,7 +160,9 @@ def dropped_sales(sales: DataFrame, assignments: DataFrame, rules: LoadRules) ->
     dropped = sales.where(~has_usable_outcode(rules.min_outcode_length))
     if rules.lookup != Lookup.NONE and rules.min_outcode_length:
         unmatched = assignments.where("property_id IS NULL").select("property_key")
-        dropped = spread_join(dropped, unmatched, ["property_key"], "left_semi", spread_by="seq")
+        dropped = spread_join(
+            dropped, unmatched, ["property_key"], "left_semi", spread_by="seq", like=sales
+        )
     return dropped.withColumn("reason", F.lit(SHORT_OUTCODE)).select(*QUARANTINE_COLUMNS)
 
 
@@ -148,7 +186,7 @@ def plan_changes(
         manifest = postcode_manifest(sales) if manifest is None else manifest
         candidates = in_postcodes(candidates, manifest, like=properties)
     trusted = rules.number_after == NumberAfter.COUNTER
-    starts = counters if trusted else high_marks(counters, properties)
+    starts = counters if trusted else stored_high_marks(store, batch)
 
     batch.append("assignments", assign_keys(sales, candidates, starts, rules))
     assignments = batch.written("assignments")

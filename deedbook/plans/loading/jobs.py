@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.keys import has_usable_outcode
+from deedbook.operators.cleaning import with_standard_key
 from deedbook.operators.grouping import last_rows
 from deedbook.operators.matching import postcode_manifest
 from deedbook.operators.parsing import parse_region, rejected, with_file_month
@@ -26,8 +27,10 @@ class RejectedLinesError(ValueError):
     """A strict load met lines that it cannot read. It has stored nothing."""
 
 
-def for_loading(parsed: DataFrame, rules: LoadRules) -> DataFrame:
-    """Only what a load needs of parsed lines: their text just where quarantine may want it."""
+def for_loading(parsed: DataFrame, rules: LoadRules, store: PropertyStore | None) -> DataFrame:
+    """Parsed lines under the store's kind of key, with their text if quarantine may want it."""
+    if store and store.has_standard_keys():
+        parsed = with_standard_key(parsed)
     at_risk = F.isnotnull("reason") | ~has_usable_outcode(rules.min_outcode_length)
     slim = parsed.withColumn("raw_line", F.when(at_risk, F.col("raw_line"))).drop(*NAME_FIELDS)
     return with_file_month(slim)
@@ -45,9 +48,11 @@ def sort_out(parsed: DataFrame, rules: LoadRules) -> tuple[DataFrame, DataFrame]
     return parsed.where("reason IS NULL").drop("reason"), rejects
 
 
-def take_in(parsed: DataFrame, rules: LoadRules) -> tuple[DataFrame, DataFrame]:
+def take_in(
+    parsed: DataFrame, rules: LoadRules, store: PropertyStore | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parse once, and return the keyed sales and the rejected lines as written tables."""
-    return sort_out(materialise(for_loading(parsed, rules)), rules)
+    return sort_out(materialise(for_loading(parsed, rules, store)), rules)
 
 
 def add_sales(
@@ -77,7 +82,7 @@ def update_store(
     Repeated lines, changes and deletions are appended like any other record.
     """
     if not store.is_finished(name):
-        sales, rejects = take_in(parse_region(lines, rules.region), rules)
+        sales, rejects = take_in(parse_region(lines, rules.region), rules, store)
         add_sales(store, name, sales, rules, rejects)
 
 
@@ -125,8 +130,10 @@ def apply_staged(
     envelopes = staging.read("sales", name).withColumns(
         {"raw_line": F.to_json(F.struct("key", "value")), "reason": F.lit(None).cast("string")}
     )
-    sales, _ = take_in(from_envelopes(envelopes), rules)
-    add_sales(store, name, sales, rules, manifest=staging.read("postcodes", name))
+    sales, _ = take_in(from_envelopes(envelopes), rules, store)
+    # The staged postcodes are spelled as delivered, which a rekeyed store's are not.
+    manifest = None if store.has_standard_keys() else staging.read("postcodes", name)
+    add_sales(store, name, sales, rules, manifest=manifest)
 
 
 def resume_staged_lines(
@@ -134,7 +141,7 @@ def resume_staged_lines(
 ) -> None:
     """Finish an update from envelopes that a stopped run left behind, some of them damaged."""
     if not store.is_finished(name):
-        sales, rejects = take_in(parse_envelopes(lines), rules)
+        sales, rejects = take_in(parse_envelopes(lines), rules, store)
         add_sales(store, name, sales, rules, rejects)
 
 
@@ -144,7 +151,7 @@ def backfill(
     """Add the last line of each transaction of an extract that the store has never seen."""
     if store.is_finished(name):
         return
-    sales, rejects = take_in(parse_region(lines, rules.region), rules)
+    sales, rejects = take_in(parse_region(lines, rules.region), rules, store)
     known = store.transactions().select("tran_uid").distinct()
     missing = last_rows(sales, ["tran_uid"], "seq").join(known, "tran_uid", "left_anti")
     add_sales(store, name, materialise(missing), rules, rejects)

@@ -12,12 +12,15 @@ from deedbook.sources.store import PropertyStore
 from deedbook.sources.tables import empty_table
 
 
-def import_documents(store: PropertyStore, lines: DataFrame) -> None:
+def import_documents(
+    store: PropertyStore, lines: DataFrame, counters: DataFrame | None = None
+) -> None:
     """Start an empty store from a JSON-lines dump of property and transaction documents.
 
-    Every ID is kept, and line order becomes stored order. The counters are set to the highest
-    numbers in either kind of document, so that the first update issues no ID a second time.
+    Every ID is kept, and line order becomes stored order. The saved `counters`, if any, are raised
+    to the highest numbers in either kind of document, so that no ID is issued a second time.
     """
+    counters = empty_table(store.spark, schema.COUNTERS) if counters is None else counters
     unpriced = F.expr("kind = 'transaction' AND price IS NULL")
     documents = materialise(
         parse_mixed(lines)
@@ -28,6 +31,6 @@ def import_documents(store: PropertyStore, lines: DataFrame) -> None:
     store.start_from(
         usable.where("kind = 'property'").select("doc_id", *PROPERTY_MEMBERS),
         usable.where("kind = 'transaction'").select("doc_id", *TRANSACTION_MEMBERS),
-        high_marks(empty_table(store.spark, schema.COUNTERS), usable),
+        high_marks(counters, usable),
         quarantine=rejected(documents),
     )

@@ -11,7 +11,7 @@ from deedbook.operators.cleaning import Region
 from deedbook.operators.numbering import with_last_number
 from deedbook.operators.parsing import parse_region
 from deedbook.plans.inputs import HOME_COUNTY, HOME_DISTRICT
-from deedbook.plans.loading import jobs, migration, readmission, reports
+from deedbook.plans.loading import jobs, migration, readmission, reports, second_store
 from deedbook.plans.loading.changes import plan_changes
 from deedbook.plans.loading.rules import LoadRules, Lookup, NumberAfter
 from deedbook.schema import ADDRESS_FIELDS, COUNTERS, TRANSACTION_FIELDS
@@ -162,6 +162,13 @@ def import_document_dump(spark: SparkSession, folder: str, output: str | None =
     return reports.counter_usage(store)
 
 
+def merge_second_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge in the store of `mixed_lines`, and list what became of each of its transactions."""
+    store = store_over(spark, folder, output)
+    second_store.merge_store(store, "second-store", read_table(spark, folder, "mixed_lines"))
+    return store.read("merged_transactions", "second-store")
+
+
 def readmit_quarantined_sales(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.csv_fields import is_well_formed
 from deedbook.functions.keys import has_usable_outcode
-from deedbook.operators.cleaning import clean_sales, with_key
+from deedbook.operators.cleaning import clean_sales, with_key, with_standard_key
 from deedbook.operators.matching import by_preference
 from deedbook.operators.parsing import SHORT_OUTCODE, parse_lines, rejected
 from deedbook.operators.skew import spread_join
@@ -47,7 +47,10 @@ def readmit_sales(store: PropertyStore, name: str) -> None:
         return
     quarantine = store.read("quarantine")
     lacks_postcode = F.col("reason") == SHORT_OUTCODE
-    sales = materialise(_read_again(quarantine.where(lacks_postcode).drop("reason")))
+    sales = _read_again(quarantine.where(lacks_postcode).drop("reason"))
+    if store.has_standard_keys():
+        sales = with_standard_key(sales).select(*sales.columns)
+    sales = materialise(sales)
 
     homes = _unmistakable_properties(store.properties())
     known = store.transactions().selectExpr("tran_uid", "true AS is_stored").distinct()
@@ -62,6 +65,6 @@ def readmit_sales(store: PropertyStore, name: str) -> None:
     # Lines of different batches can share a number, which leaves their text to settle the order.
     order = ("file_month", "seq", "raw_line")
     admitted = sort_into_doc_ids(judged.where(is_admitted), store, batch, *order)
-    batch.append("transactions", admitted.select(*STORED_SALE_COLUMNS))
+    batch.append("transactions", admitted.selectExpr(*STORED_SALE_COLUMNS))
     batch.replace("quarantine", quarantine.where(~lacks_postcode).unionByName(rejected(refused)))
     batch.commit()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.addresses import folded_key
 from deedbook.operators.cleaning import dated
 from deedbook.operators.current import current_properties
+from deedbook.operators.grouping import in_pages
 from deedbook.operators.matching import count_per_key
 from deedbook.operators.similarity import within_two_edits
 from deedbook.operators.sizing import use_all_cores
@@ -77,18 +78,22 @@ def street_typo_pairs(properties: DataFrame) -> DataFrame:
     )
 
 
-def double_registrations(sales: DataFrame) -> DataFrame:
+def double_registrations(sales: DataFrame, page_size: int | None = None) -> DataFrame:
     """One property, day and price under several transaction IDs.
 
-    Repeated rows are merged in the task that reads them; only distinct IDs reach the list.
+    Repeated rows are merged in the task that reads them; only distinct IDs reach the list, which
+    has to fit into one task. With `page_size`, a longer list gives a row for each `page`.
     """
-    return (
-        dated(use_all_cores(sales, "seq").where("price >= 1 AND tran_uid <> ''"))
-        .groupBy("property_key", "sale_date", "price")
-        .agg(
-            F.sort_array(F.collect_set("tran_uid")).alias("tran_uids"),
-            F.count("*").alias("row_count"),
-            F.min_by("tran_uid", "seq").alias("first_tran_uid"),
-        )
-        .where("size(tran_uids) > 1")
-    )
+    sale = ["property_key", "sale_date", "price"]
+    rows = dated(use_all_cores(sales, "seq").where("price >= 1 AND tran_uid <> ''"))
+    listed = F.sort_array(F.collect_set("tran_uid")).alias("tran_uids")
+    summary = F.count("*").alias("row_count"), F.min_by("tran_uid", "seq").alias("first_tran_uid")
+    if not page_size:
+        return rows.groupBy(*sale).agg(listed, *summary).where("size(tran_uids) > 1")
+    rows = materialise(rows.select(*sale, "tran_uid", "seq"))
+    is_doubled = (F.min("tran_uid") < F.max("tran_uid")).alias("is_doubled")
+    doubled = rows.groupBy(*sale).agg(*summary, is_doubled).where("is_doubled").drop("is_doubled")
+    ids = rows.select(*sale, "tran_uid").distinct()
+    ids = materialise(spread_join(ids, doubled, sale, spread_by="tran_uid", like=rows))
+    paged = in_pages(ids, sale, ["tran_uid"], page_size)
+    return paged.groupBy(*doubled.columns, "page").agg(listed)

@@ -40,9 +40,11 @@ def similar_address_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.street_typo_pairs(read_table(spark, folder, "stored_properties"))
 
 
-def double_registered_sales(spark: SparkSession, folder: str) -> DataFrame:
+def double_registered_sales(
+    spark: SparkSession, folder: str, page_size: int | None = None
+) -> DataFrame:
     """Sales that were registered under more than one transaction ID."""
-    return duplicates.double_registrations(recorded_sales(spark, folder))
+    return duplicates.double_registrations(recorded_sales(spark, folder), page_size)
 
 
 def recover_missing_postcodes(spark: SparkSession, folder: str) -> DataFrame:

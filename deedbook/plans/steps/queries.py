@@ -15,7 +15,6 @@ from deedbook.operators.grouping import in_pages, ordered_list
 from deedbook.operators.numbering import advance_counters, with_last_number
 from deedbook.operators.parsing import accepted, parse_region
 from deedbook.operators.skew import spread_join
-from deedbook.plans.extracts.export import forward_batch
 from deedbook.plans.identity.keys import number_properties
 from deedbook.plans.inputs import (
     HOME_COUNTY,
@@ -25,6 +24,7 @@ from deedbook.plans.inputs import (
     recorded_sales,
 )
 from deedbook.plans.loading import jobs
+from deedbook.plans.loading.external import Collections, forward_batch
 from deedbook.schema import ADDRESS_FIELDS, PLACE_FIELDS, SALE_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.batches import TableSet
 from deedbook.sources.documents import parse_envelopes
@@ -115,7 +115,7 @@ def load_tables(spark: SparkSession, folder: str, output: str | None = None) ->
     """Forward a load to two JSON collections, and count the documents that each ID has there."""
     root = new_folder(spark, "collections")
     targets = {n: ExternalTable("json", {"path": f"{root}/{n}"}) for n in ("properties", "sales")}
-    forward_batch(_loaded(spark, folder, output), "history", *targets.values())
+    forward_batch(_loaded(spark, folder, output), "history", Collections(*targets.values()))
     properties, sales = (
         target.scan(spark, "PropertyID STRING")
         .groupBy(F.col("PropertyID").alias("property_id"))

@@ -10,14 +10,29 @@ from deedbook.functions.keys import has_usable_outcode, key_parts
 from deedbook.operators.cleaning import Region, with_key
 from deedbook.operators.current import current_transactions
 from deedbook.operators.matching import match_keys, preferred_properties
-from deedbook.operators.numbering import advance_counters, high_marks, issue_ids
+from deedbook.operators.numbering import advance_counters, issue_ids
 from deedbook.operators.parsing import SHORT_OUTCODE, parse_region, rejected
-from deedbook.operators.skew import prune_to_keys, spread_join
-from deedbook.plans.loading.changes import STORED_SALE_COLUMNS, with_doc_ids
+from deedbook.operators.skew import prune_to_keys, spread_join, without_keys
+from deedbook.plans.loading.changes import STORED_SALE_COLUMNS, stored_high_marks, with_doc_ids
 from deedbook.plans.loading.jobs import take_in
 from deedbook.plans.loading.rules import LoadRules
 from deedbook.schema import ADDRESS_FIELDS, PLACE_FIELDS
-from deedbook.sources.store import PropertyStore
+from deedbook.sources.scratch import materialise
+from deedbook.sources.store import LAST_DOC_ID, PropertyStore
+
+# Up to this doc_id, the transaction table holds one row per transaction and no deletion.
+_MERGED_THROUGH = "merged_through"
+
+
+def _merged(transactions: DataFrame, arrived: DataFrame, merged_through: int | None) -> DataFrame:
+    """The current rows. Those that an earlier merge settled are shuffled only if touched again."""
+    is_settled = F.lit(False) if merged_through is None else F.col("doc_id") <= merged_through
+    recent = transactions.where(~is_settled).unionByName(arrived, allowMissingColumns=True)
+    if merged_through is None:
+        return current_transactions(recent).where("record_stat <> 'D'")
+    winners = materialise(current_transactions(recent))
+    untouched = without_keys(transactions.where(is_settled), winners, "tran_uid", winners.count())
+    return untouched.unionByName(winners.where("record_stat <> 'D'"), allowMissingColumns=True)
 
 
 def merge_corrections(store: PropertyStore, name: str, lines: DataFrame) -> None:
@@ -28,15 +43,16 @@ def merge_corrections(store: PropertyStore, name: str, lines: DataFrame) -> None
     """
     if store.is_finished(name):
         return
-    sales, rejects = take_in(parse_region(lines, Region()), LoadRules())
+    sales, rejects = take_in(parse_region(lines, Region()), LoadRules(), store)
     batch = store.begin(name)
     sales, sale_count = with_doc_ids(sales, store, batch, file_by_file=True)
     candidates = prune_to_keys(with_key(store.properties()), sales, "property_key", sale_count)
     ids = preferred_properties(candidates).select("property_key", "property_id")
     identified = spread_join(sales, ids, ["property_key"], "left", spread_by="seq")
-    arrived = identified.select(*STORED_SALE_COLUMNS)
-    versions = store.transactions().unionByName(arrived, allowMissingColumns=True)
-    batch.replace("transactions", current_transactions(versions).where("record_stat <> 'D'"))
+    arrived = identified.selectExpr(*STORED_SALE_COLUMNS)
+    merged = _merged(store.transactions(), arrived, batch.notes.get(_MERGED_THROUGH))
+    batch.notes[_MERGED_THROUGH] = batch.notes[LAST_DOC_ID]
+    batch.replace("transactions", merged)
     batch.append("quarantine", rejects)
     batch.commit()
 
@@ -64,14 +80,14 @@ def upsert_addresses(store: PropertyStore, name: str, lines: DataFrame) -> None:
     """
     if store.is_finished(name):
         return
-    sales, rejects = take_in(parse_region(lines, Region()), LoadRules())
+    sales, rejects = take_in(parse_region(lines, Region()), LoadRules(), store)
     short = sales.where(~has_usable_outcode()).withColumn("reason", F.lit(SHORT_OUTCODE))
     batch = store.begin(name)
     sales, sale_count = with_doc_ids(sales.where(has_usable_outcode()), store, batch)
     properties, counters = store.properties(), store.counters()
 
     candidates = prune_to_keys(with_key(properties), sales, "property_key", sale_count)
-    starts = high_marks(counters, properties)
+    starts = stored_high_marks(store, batch)
     batch.append("address_changes", _address_changes(sales, candidates, starts))
     changes = batch.written("address_changes")
 

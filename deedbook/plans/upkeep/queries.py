@@ -4,12 +4,16 @@ The stored tables in the folder are never changed. New versions are written at `
 default a new place in the shared checkpoint folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators.cleaning import with_key
 from deedbook.operators.matching import preferred_properties
 from deedbook.plans.inputs import historical_sales, monthly_sales
-from deedbook.plans.upkeep import audits, change_log, merges, repairs
+from deedbook.plans.loading.jobs import update_store
+from deedbook.plans.loading.rules import LoadRules
+from deedbook.plans.upkeep import audits, change_log, merges, rekeying, repairs, retraction
 from deedbook.schema import PLACE_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.store import store_over
 from deedbook.sources.tables import read_table
@@ -71,6 +75,24 @@ def rebuild_counters(spark: SparkSession, folder: str, output: str | None = None
     return repairs.recount(store_over(spark, folder, output))
 
 
+def rekey_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Move the store to standardised keys, and show which ID each former one has become."""
+    store = store_over(spark, folder, output)
+    rekeying.rekey(store)
+    return rekeying.rekeyed_ids(store)
+
+
+def retract_monthly_file(
+    spark: SparkSession, folder: str, output: str | None = None, month: date = date(2023, 4, 1)
+) -> DataFrame:
+    """Load all monthly files, take one back out, and show what that did to each of its keys."""
+    store = store_over(spark, folder, output)
+    lines = read_table(spark, folder, "monthly_lines")
+    update_store(store, "monthly", lines, LoadRules(file_by_file=True))
+    retraction.retract_month(store, month)
+    return retraction.retracted_keys(store, month)
+
+
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that is wrong with the links in the store; a sound store gives no rows."""
     return audits.integrity_findings(

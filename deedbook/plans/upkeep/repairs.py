@@ -9,6 +9,7 @@ from deedbook.operators.matching import preferred_properties
 from deedbook.operators.numbering import advance_counters, high_marks, id_numbers, issue_ids
 from deedbook.operators.skew import spread_join
 from deedbook.schema import TRANSACTION_FIELDS
+from deedbook.sources.batches import Batch
 from deedbook.sources.scratch import materialise
 from deedbook.sources.store import PropertyStore
 
@@ -16,20 +17,39 @@ from deedbook.sources.store import PropertyStore
 def remove_copies(store: PropertyStore) -> None:
     """Keep the last of each set of identical transactions, with the set's size as `copy_count`.
 
-    Rows that differ in any field, such as real corrections, all stay.
+    Rows that differ in any field, such as real corrections, all stay. Later runs add to the counts.
     """
     transactions = store.transactions()
     identical = ("property_id", *TRANSACTION_FIELDS)
     origin = [c for c in transactions.columns if c not in (*identical, "doc_id", "copy_count")]
+    is_counted = "copy_count" in transactions.columns
+    copies = F.coalesce("copy_count", F.lit(1)) if is_counted else F.lit(1)
     distinct = transactions.groupBy(*identical).agg(
         F.max("doc_id").alias("doc_id"),
-        F.count("*").alias("copy_count"),
+        F.sum(copies).alias("copy_count"),
         *(F.max_by(column, "doc_id").alias(column) for column in origin),
     )
     kept = distinct.select("doc_id", *identical, "copy_count", *origin)
     store.save("remove-copies", transactions=kept)
 
 
+def retire_ids(store: PropertyStore, batch: Batch, ids: DataFrame) -> None:
+    """Move the transactions of each `property_id` to its `surviving_id`, and note those that went.
+
+    A transaction's `old_property_id` stays the one that it had before any such move.
+    """
+    retired = ids.where("property_id <> surviving_id").select("property_id", "surviving_id")
+    batch.append("retired_ids", retired)
+    transactions, retired = store.transactions(), batch.written("retired_ids")
+    first_id = F.coalesce(*{"old_property_id"} & set(transactions.columns), "property_id")
+    repointed = (
+        spread_join(transactions, retired, ["property_id"], "left", spread_by="doc_id")
+        .withColumn("old_property_id", first_id)
+        .withColumn("property_id", F.coalesce("surviving_id", "property_id"))
+    )
+    batch.replace("transactions", repointed.drop("surviving_id"))
+
+
 def merge_duplicates(store: PropertyStore) -> None:
     """Leave one ID per key, and point the transactions of the others at it.
 
@@ -44,17 +64,7 @@ def merge_duplicates(store: PropertyStore) -> None:
     survivors = with_key(batch.written("properties")).selectExpr(
         "property_key", "property_id AS surviving_id"
     )
-    merged = spread_join(current, survivors, ["property_key"], spread_by="doc_id")
-    retired = merged.where("property_id <> surviving_id").select("property_id", "surviving_id")
-    batch.append("retired_ids", retired)
-
-    transactions, retired = store.transactions(), batch.written("retired_ids")
-    repointed = (
-        spread_join(transactions, retired, ["property_id"], "left", spread_by="doc_id")
-        .withColumn("old_property_id", F.col("property_id"))
-        .withColumn("property_id", F.coalesce("surviving_id", "property_id"))
-    )
-    batch.replace("transactions", repointed.drop("surviving_id"))
+    retire_ids(store, batch, spread_join(current, survivors, ["property_key"], spread_by="doc_id"))
     batch.commit()
 
 

@@ -10,9 +10,11 @@ Readers follow the newest commit. A job that stops half-way has therefore change
 no file is ever overwritten or deleted. One job writes to a root at a time.
 """
 
+import copy
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +42,7 @@ _FORMAT_OPTIONS = {
     },
     "json": {"mode": "FAILFAST"},
 }
+_IDENTITY = "identity"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9._-]+")
 _BATCH_FOLDER = re.compile(r"(?P<number>[0-9]+)-(?P<name>.+)-[0-9a-f]{8}")
 _COMMIT_FILE = re.compile(r"(?P<number>[0-9]+)\.json")
@@ -64,6 +67,7 @@ class Part:
     partition_by: Sequence[str] = ()
     superseded: Sequence[str] = ()
     external: bool = False
+    appended: bool = False
 
 
 @dataclass
@@ -90,6 +94,7 @@ class TableSet:
         self.folder = Folder(spark, root)
         self.format = format
         self._options = options or {}
+        self._pinned: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, label: str, format: str = "parquet"):
@@ -102,7 +107,24 @@ class TableSet:
 
     def last_commit(self) -> Commit:
         found = map(_COMMIT_FILE.fullmatch, self.folder.names("commits"))
-        number = max((int(match["number"]) for match in found if match), default=0)
+        newest = max((int(match["number"]) for match in found if match), default=0)
+        return self._commit(self._pinned or newest)
+
+    def as_of(self, batch: str) -> "TableSet":
+        """The tables as they were when the batch had finished, for reading."""
+        numbers = range(self.last_commit().number + 1)
+        number = bisect_left(numbers, True, key=lambda n: batch in self._commit(n).batches)
+        if number == len(numbers):
+            raise MissingTableError(f"{self.folder.path} holds no finished batch {batch!r}")
+        earlier = copy.copy(self)
+        earlier._pinned = number
+        return earlier
+
+    def identity(self) -> str:
+        """A random name that these tables were given with their first batch."""
+        return self.last_commit().notes.get(_IDENTITY, "")
+
+    def _commit(self, number: int) -> Commit:
         if not number:
             return Commit()
         saved = json.loads(self.folder.read_text(f"commits/{number:06d}.json"))
@@ -151,6 +173,10 @@ class TableSet:
     def has(self, table: str, batch: str | None = None) -> bool:
         return bool(self._parts(table, batch))
 
+    def was_appended(self, table: str, batch: str) -> bool:
+        """Whether the batch added rows to the table instead of rewriting it."""
+        return any(part.appended for part in self._parts(table, batch))
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table now, for tools that read the files themselves."""
         return [self._locate(part) for part in self._parts(table)]
@@ -189,6 +215,7 @@ class Batch:
     def __init__(self, tables: TableSet, name: str, previous: Commit):
         self.name = name
         self.notes = previous.notes
+        self.notes.setdefault(_IDENTITY, uuid.uuid4().hex)
         self._tables = tables
         self._commit = replace(previous, number=previous.number + 1)
         self._folder = f"batches/{self._commit.number:06d}-{name}-{uuid.uuid4().hex[:8]}"
@@ -202,11 +229,7 @@ class Batch:
         format: str | None = None,
     ) -> None:
         """Add rows to a table, leaving the earlier ones untouched."""
-        path = f"{self._folder}/{table}"
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        part = Part(self.name, path, format or self._tables.format, columns, partition_by)
-        self._commit.tables.setdefault(table, []).append(part)
-        self._waiting.append((rows, part))
+        self._add(table, rows, partition_by, format, appended=True)
 
     def replace(
         self,
@@ -217,7 +240,21 @@ class Batch:
     ) -> None:
         """Make these rows the whole table."""
         self._commit.tables[table] = []
-        self.append(table, rows, partition_by, format)
+        self._add(table, rows, partition_by, format, appended=False)
+
+    def _add(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        format: str | None,
+        appended: bool,
+    ) -> None:
+        path, format = f"{self._folder}/{table}", format or self._tables.format
+        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+        part = Part(self.name, path, format, columns, partition_by, appended=appended)
+        self._commit.tables.setdefault(table, []).append(part)
+        self._waiting.append((rows, part))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Sequence[object]

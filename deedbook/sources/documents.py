@@ -63,13 +63,15 @@ def _members_type(members: dict[str, str]) -> str:
 def _with_document(lines: DataFrame, document_type: str) -> DataFrame:
     """Add `document`, which is null unless the whole line is one JSON object.
 
-    Spark's parser ignores whatever follows an object. Inside a wrapper, such text is an error.
+    Spark's parser ignores whatever follows a value. Inside a wrapper such text is an error, unless
+    it continues the wrapper, and no text continues both an object and an array of one element.
     """
     wrapped = F.concat(F.lit('{"line":'), "raw_line", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"line {document_type}, complete BOOLEAN", _STRICT_JSON)
-    return with_column_once(use_all_cores(lines, "seq"), "document", parsed).withColumn(
-        "document", F.when(F.col("document.complete"), F.col("document.line"))
-    )
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "raw_line", F.lit("]"))) == 1
+    lines = use_all_cores(lines, "seq")
+    documents = with_column_once(lines, "document", F.when(is_one_value, parsed))
+    return documents.withColumn("document", F.expr("IF(document.complete, document.line, NULL)"))
 
 
 def _as_columns(parent: str, members: dict[str, str]) -> list[str]:

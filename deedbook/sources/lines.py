@@ -1,25 +1,47 @@
 """Text files as line tables, numbered in source order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schema
 from deedbook.functions.dates import month_number
+from deedbook.operators import sizing
 from deedbook.operators.ordering import in_order
 from deedbook.sources.scratch import materialise
 
-# The last year and month in a path, as in `sales-2023-04.csv` or `2023_04/part-0.txt`.
-_MONTH_IN_PATH = r".*(?<![0-9A-Za-z])((?:19|20)[0-9]{2})[-_](0[1-9]|1[0-2])(?![0-9A-Za-z])"
+MONTH_NAMES = """january february march april may june july august september october november
+    december""".split()
+_YEAR = "(?:19|20)[0-9]{2}"
+# The last month in a path, as in `sales-2023-04.csv`, `2023_04/part-0.txt` or `april_2023.txt`.
+_MONTH_IN_PATH = (
+    rf".*(?<![0-9a-z])({_YEAR}[-_](?:0[1-9]|1[0-2])|(?:{'|'.join(MONTH_NAMES)})[-_ ]?{_YEAR})"
+    r"(?![0-9a-z])"
+)
 _LINE_NUMBERS_PER_MONTH = 10**13
 
 
-def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line with its `file` and `seq`: 1, 2, ... through the files in name order.
+class UnknownMonthError(ValueError):
+    """A monthly file does not say in its path which month it is for."""
+
+
+def _named_month(path: str) -> Column:
+    readable = F.lower(F.replace(path, F.lit("%20"), F.lit(" ")))
+    found = F.regexp_extract(readable, _MONTH_IN_PATH, 1)
+    by_name = F.array_position(F.lit(MONTH_NAMES), F.regexp_extract(found, "[a-z]+", 0))
+    month = F.when(by_name > 0, by_name).otherwise(F.right(found, F.lit(2)).try_cast("int"))
+    return F.make_date(F.regexp_extract(found, _YEAR, 0).try_cast("int"), month, F.lit(1))
+
+
+def _lines_in_splits(
+    spark: SparkSession, path: str | list[str], wanted: Column | None
+) -> DataFrame:
+    """The wanted lines, and one row without text for all the other `_lines` of each split.
 
-    A split is read by one task, so `_id` is consecutive within it. Counting the lines of each
-    split then gives the true line numbers without sorting the lines themselves.
+    A split is read by one task, so `_id` is consecutive within it.
     """
-    lines = materialise(
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select(
@@ -29,47 +51,85 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("_id"),
         )
     )
+    if wanted is None:
+        return lines.withColumn("_lines", F.lit(1))
+    return (
+        lines.withColumn("raw_line", F.when(wanted, F.col("raw_line")))
+        .groupBy("file", "_start", "raw_line", F.when(F.isnotnull("raw_line"), F.col("_id")))
+        .agg(F.max("_id").alias("_id"), F.count("*").alias("_lines"))
+        .select(*lines.columns, "_lines")
+    )
+
+
+def _numbered_lines(
+    spark: SparkSession, path: str | list[str], wanted: Column | None, month: Column | None
+) -> DataFrame:
+    """`line_no` counts through the files of each `file_month`, in the order of their names.
+
+    Counting the lines of each split gives the true numbers without sorting the lines themselves.
+    """
+    lines = materialise(_lines_in_splits(spark, path, wanted))
     splits = materialise(
-        lines.groupBy("file", "_start").agg(
-            F.count("*").alias("_lines"), F.max("_id").alias("_last_id"), F.lit(0).alias("_input")
-        )
+        lines.groupBy("file", "_start")
+        .agg(F.sum("_lines").alias("_lines"), F.max("_id").alias("_last_id"))
+        .withColumn("file_month", F.lit(month).cast("date"))
     )
+    if month is not None and (unnamed := splits.where("file_month IS NULL").first()):
+        raise UnknownMonthError(f"the path {unnamed.file} names no month and year")
+    split = F.unhex(F.md5(F.concat_ws(" ", "file", "_start"))).alias("_split")
     offsets = (
-        in_order(splits, ["_input"], ["file", "_start"])
-        .running_total("_last_seq", F.col("_lines"))
+        in_order(splits, ["file_month"], ["file", "_start"])
+        .running_total("_last_line", F.col("_lines"))
         .rows()
-        .selectExpr("file", "_start", "_last_seq - _last_id AS _offset")
+        .select(split, "file_month", F.expr("_last_line - _last_id AS _offset"))
+    )
+    numbered = lines.where("raw_line IS NOT NULL").select("*", split)
+    return numbered.join(sizing.broadcast_if_few(offsets, splits.count()), "_split").selectExpr(
+        "file_month", "_id + _offset AS line_no", "raw_line"
     )
-    numbered = lines.join(offsets, ["file", "_start"])
-    return numbered.selectExpr("_id + _offset AS seq", "file", "raw_line")
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """`seq` and `raw_line` of plain or compressed text files, however Spark splits them."""
-    return _numbered_lines(spark, path).drop("file")
+def read_text_lines(
+    spark: SparkSession, path: str | list[str], wanted: Column | None = None
+) -> DataFrame:
+    """`seq` and `raw_line` of plain or compressed text files, however Spark splits them.
 
+    Lines that fail `wanted`, a condition on `raw_line`, are counted but never written anywhere.
+    """
+    return _numbered_lines(spark, path, wanted, None).selectExpr("line_no AS seq", "raw_line")
 
-def read_monthly_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Like `read_text_lines`, with the `file_month` that each file's path names."""
-    year, month = (F.regexp_extract("file", _MONTH_IN_PATH, group) for group in (1, 2))
-    unnamed = F.raise_error(F.concat(F.lit("no yyyy-MM in the path "), "file"))
-    file_month = F.when(year == "", unnamed).otherwise(
-        F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
-    )
-    return _numbered_lines(spark, path).select("seq", file_month.alias("file_month"), "raw_line")
+
+def read_monthly_files(
+    spark: SparkSession,
+    path: str | list[str],
+    month: date | None = None,
+    wanted: Column | None = None,
+) -> DataFrame:
+    """Like `read_text_lines`, with each line's `file_month` and its `line_no` within that month.
+
+    Unless a `month` is given, each path has to name one. `seq` is made of month and line number, so
+    it is the same whichever other files are read at the same time.
+    """
+    file_month = _named_month("file") if month is None else F.lit(month.replace(day=1))
+    seq = month_number("file_month").cast("bigint") * _LINE_NUMBERS_PER_MONTH + F.col("line_no")
+    return _numbered_lines(spark, path, wanted, file_month).select(seq.alias("seq"), "*")
 
 
 def read_lines(
-    spark: SparkSession, path: str | list[str], format: str = "text", monthly: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    format: str = "text",
+    monthly: bool = False,
+    month: date | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Lines from text files, or from a line table in another format that brings its own `seq`."""
+    if format == "text" and (monthly or month):
+        return read_monthly_files(spark, path, month, wanted)
     if format == "text":
-        return read_monthly_files(spark, path) if monthly else read_text_lines(spark, path)
-    columns = schema.MONTHLY_LINES if monthly else schema.LINES
-    return spark.read.format(format).schema(columns).load(path)
-
-
-def numbered_across_months(lines: DataFrame) -> DataFrame:
-    """Prefix each line number with its month, so that files read apart still sort as they came."""
-    month = month_number("file_month").cast("bigint")
-    return lines.withColumn("seq", month * _LINE_NUMBERS_PER_MONTH + F.col("seq"))
+        return read_text_lines(spark, path, wanted)
+    columns = schema.MONTHLY_LINES if monthly and not month else schema.LINES
+    lines = spark.read.format(format).schema(columns).load(path)
+    if month:
+        lines = lines.withColumn("file_month", F.lit(month.replace(day=1)))
+    return lines if wanted is None else lines.where(wanted)

@@ -8,6 +8,7 @@ from deedbook.sources.batches import TableSet
 from deedbook.sources.tables import STORE_TABLES, TABLE_SCHEMAS, empty_table, table_path
 
 LAST_DOC_ID = "last_doc_id"
+STANDARD_KEYS = "standard_keys"
 _FIRST_BATCH = "starting-store"
 
 
@@ -32,6 +33,10 @@ class PropertyStore(TableSet):
     def _or_empty(self, table: str, columns: str) -> DataFrame:
         return self.read(table) if self.has(table) else empty_table(self.spark, columns)
 
+    def has_standard_keys(self) -> bool:
+        """Whether addresses are stored, and sales therefore matched, in standardised spelling."""
+        return self.last_commit().notes.get(STANDARD_KEYS, False)
+
     def last_doc_id(self) -> int:
         """No stored row has a higher `doc_id`. Scans only if no batch has noted it yet."""
         commit = self.last_commit()

@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook import schema
 from deedbook.sources.batches import TableSet
@@ -56,10 +58,30 @@ class ExternalTable:
     format: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def scan(self, spark: SparkSession, columns: str, where: Column | None = None) -> DataFrame:
-        """Read under a declared schema; Spark hands the filter to the source if it takes it."""
-        rows = spark.read.format(self.format).options(**self.options).schema(columns).load()
+    def scan(
+        self,
+        spark: SparkSession,
+        columns: str,
+        where: Column | None = None,
+        may_be_new: bool = False,
+    ) -> DataFrame:
+        """Read under a declared schema; Spark hands the filter to the source if it takes it.
+
+        A folder that does not exist is an error, unless the table `may_be_new`.
+        """
+        try:
+            rows = spark.read.format(self.format).options(**self.options).schema(columns).load()
+        except AnalysisException as error:
+            if not may_be_new or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = empty_table(spark, columns)
         return rows if where is None else rows.where(where)
 
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
+
+    def append_missing(self, documents: DataFrame, id_prefix: str) -> None:
+        """Append the documents whose `_id`, which starts with `id_prefix`, is not there yet."""
+        is_alike = F.col("_id").startswith(id_prefix)
+        present = self.scan(documents.sparkSession, "_id STRING", is_alike, may_be_new=True)
+        self.append(documents.join(present, "_id", "left_anti"))

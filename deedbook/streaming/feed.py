@@ -4,19 +4,22 @@ Files come once a month, so streams are not left running. Each run handles whate
 stops; its checkpoint tells the next run where to go on.
 """
 
+import json
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from deedbook import schema
 from deedbook.sources.batches import TableSet
 from deedbook.sources.files import Folder
 from deedbook.sources.scratch import materialise
 
-_IDLE_BATCH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+class LostCheckpointError(RuntimeError):
+    """A stream has written to the tables before, but not from the checkpoint that is there now."""
 
 
 class Feed:
@@ -52,22 +55,19 @@ class Feed:
             job(self.lines())
 
 
-def run_until_caught_up(writer: DataStreamWriter, tables: TableSet, job: str) -> None:
-    """Run a stream over all new files. Its checkpoint lives with the tables that it writes.
+def _stream_id(tables: TableSet, job: str) -> str | None:
+    """The ID that Spark gave the job's stream with its checkpoint."""
+    file = f"checkpoints/{job}/metadata"
+    return json.loads(tables.folder.read_text(file))["id"] if tables.folder.exists(file) else None
 
-    No output here waits for the watermark, so the extra micro-batch that Spark would add to
-    advance it is left out. The next run drops the expired state instead.
-    """
-    writer = writer.option("checkpointLocation", f"{tables.folder.path}/checkpoints/{job}")
-    settings = tables.spark.conf
-    usual = settings.get(_IDLE_BATCH_SETTING)
-    settings.set(_IDLE_BATCH_SETTING, "false")
-    try:
-        # A stream copies the session's settings when it starts.
-        stream = writer.trigger(availableNow=True).start()
-    finally:
-        settings.set(_IDLE_BATCH_SETTING, usual)
-    stream.awaitTermination()
+
+def _check_checkpoint(tables: TableSet, job: str) -> None:
+    """A stream on a new checkpoint would read the whole feed again and store every line twice."""
+    names = map(re.compile(rf"{job}-([0-9a-f-]{{36}})-\d+").fullmatch, tables.last_commit().batches)
+    if {name[1] for name in names if name} - {_stream_id(tables, job)}:
+        raise LostCheckpointError(
+            f"restore {tables.folder.path}/checkpoints/{job}, or write the stream to a new place"
+        )
 
 
 def for_each_batch(
@@ -78,19 +78,23 @@ def for_each_batch(
     output_mode: str = "append",
     reads_once: bool = False,
 ) -> None:
-    """Call `write` exactly once per micro-batch, with a batch name to commit and the rows.
+    """Run a stream over all new files, calling `write` exactly once per micro-batch.
 
-    The rows are first written to a table, unless `write` only `reads_once`. After a stop, Spark
-    repeats the last micro-batch under the same number. If that had already been committed, it is
-    still computed, because that is what restores the stream's state.
+    `write` gets a batch name to commit, which holds the stream's ID so that no other batch can have
+    it, and the rows. These are first written to a table, unless it only `reads_once`. After a stop,
+    Spark repeats the last micro-batch under the same number. If that had already been committed,
+    it is still computed, because that is what restores the stream's state. The checkpoint lives
+    with the tables.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        name = f"{job}-{number}"
+        name = f"{job}-{_stream_id(tables, job)}-{number}"
         if tables.is_finished(name):
             rows.write.format("noop").mode("append").save()
         else:
             write(name, rows if reads_once else materialise(rows, tables.spark))
 
+    _check_checkpoint(tables, job)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    run_until_caught_up(writer, tables, job)
+    writer = writer.option("checkpointLocation", f"{tables.folder.path}/checkpoints/{job}")
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -72,7 +72,7 @@ def stream_latest_sale_per_property(
     """Each property's most recent sale in the feed."""
     tables = TableSet.at(spark, output, "latest")
     _replay(folder, tables, records.track_latest_sales, files_per_run)
-    return tables.read("latest_sales")
+    return records.latest_sales(tables)
 
 
 def stream_correction_pairs(
@@ -81,7 +81,7 @@ def stream_correction_pairs(
     """Changes and deletions paired with the recent additions that they amend."""
     tables = TableSet.at(spark, output, "corrections")
     _replay(folder, tables, records.pair_corrections, files_per_run)
-    return spark.read.schema(records.PAIRS).parquet(records.pairs_path(tables))
+    return tables.read("pairs")
 
 
 def stream_district_month_totals(

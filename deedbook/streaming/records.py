@@ -1,19 +1,19 @@
-"""Streams that keep Spark state per record, property or transaction."""
+"""Streams that keep state per record, property or transaction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.dates import month_number
 from deedbook.operators.cleaning import dated
+from deedbook.operators.grouping import last_rows
 from deedbook.operators.parsing import keyed_sales
+from deedbook.operators.skew import spread_pairs
 from deedbook.schema import SALE_FIELDS
 from deedbook.sources.batches import TableSet
-from deedbook.streaming.feed import for_each_batch, run_until_caught_up
+from deedbook.streaming.feed import for_each_batch
 
-PAIRS = (
-    "added_seq BIGINT, correction_seq BIGINT, tran_uid STRING, record_stat STRING,"
-    " months_between INT, added_price BIGINT, corrected_price BIGINT"
-)
+# How many rows the last rewrite of `latest_sales` left, and how many have been appended since.
+_SETTLED_ROWS, _APPENDED_ROWS = "settled_rows", "appended_rows"
 
 
 def pass_on_new_records(lines: DataFrame, tables: TableSet) -> None:
@@ -39,8 +39,22 @@ def pass_on_new_records(lines: DataFrame, tables: TableSet) -> None:
     for_each_batch(new_records, tables, "distinct", append, "update", reads_once=True)
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    return last_rows(versions, ["property_key"], "line_count")
+
+
+def latest_sales(tables: TableSet) -> DataFrame:
+    """The table that `track_latest_sales` keeps, with one row per key."""
+    versions = tables.read("latest_sales")
+    return _newest_versions(versions) if tables.last_commit().notes[_APPENDED_ROWS] else versions
+
+
 def track_latest_sales(lines: DataFrame, tables: TableSet) -> None:
-    """Keep one row per key in `latest_sales`. An older sale that comes late only adds to counts."""
+    """Upsert each key's latest sale. An older sale that comes late only adds to counts.
+
+    Changed keys are appended, and `latest_sales` reads the newest version of each. The table is
+    rewritten only once it has doubled, so the work follows the size of the files.
+    """
     sale = F.struct("tran_uid", "sale_date", "price", "postcode", "record_stat")
     latest = (
         dated(keyed_sales(lines))
@@ -54,56 +68,65 @@ def track_latest_sales(lines: DataFrame, tables: TableSet) -> None:
     )
 
     def upsert(name: str, changed: DataFrame) -> None:
-        known = tables.read("latest_sales") if tables.has("latest_sales") else changed.limit(0)
-        unchanged = known.join(changed.select("property_key"), "property_key", "left_anti")
-        tables.save(name, latest_sales=unchanged.union(changed))
+        batch = tables.begin(name)
+        appended = batch.notes.get(_APPENDED_ROWS, 0) + changed.count()
+        if appended <= batch.notes.get(_SETTLED_ROWS, -1):
+            batch.append("latest_sales", changed)
+        else:
+            if tables.has("latest_sales"):
+                changed = _newest_versions(changed.unionByName(tables.read("latest_sales")))
+            batch.replace("latest_sales", changed)
+            batch.notes[_SETTLED_ROWS], appended = batch.written("latest_sales").count(), 0
+        batch.notes[_APPENDED_ROWS] = appended
+        batch.commit()
 
     for_each_batch(latest, tables, "latest", upsert, "update")
 
 
-def correction_pairs(lines: DataFrame, months: int = 3, lanes: int = 16) -> DataFrame:
-    """Join changes and deletions with the additions that came up to `months` files before.
-
-    Event time counts one day per calendar month, which lets the watermark drop an addition as
-    soon as no correction can reach it. The additions of a transaction ID are dealt over `lanes`,
-    and the far rarer corrections visit all lanes, so a much-repeated line is no single hot key.
-    """
-    month = month_number("file_month").alias("month")
-    records = (
-        keyed_sales(lines)
-        .where("tran_uid <> '' AND record_stat IN ('A', 'C', 'D')")
-        .select("seq", "tran_uid", "price", "record_stat", month)
-        .withColumn("time", F.expr("timestamp_seconds(month * 86400L)"))
-        .withWatermark("time", "1 day")
-    )
-    one_lane, every_lane = f"pmod(hash(seq), {lanes})", f"explode(sequence(0, {lanes - 1}))"
-    added = records.where("record_stat = 'A'").withColumn("lane", F.expr(one_lane))
-    corrected = records.where("record_stat <> 'A'").withColumn("lane", F.expr(every_lane))
-    amends = F.expr(
-        "added.tran_uid = corrected.tran_uid AND added.lane = corrected.lane"
-        " AND corrected.time >= added.time"
-        f" AND corrected.time <= added.time + INTERVAL {months} DAYS"
-    )
+def correction_pairs(additions: DataFrame, corrections: DataFrame, months: int) -> DataFrame:
+    """Pair the additions among some records with the corrections among others."""
+    record = F.struct("seq", "month", "price", "record_stat")
+    added = additions.where("record_stat = 'A'").select("tran_uid", record.alias("added"))
+    amended = corrections.where("record_stat <> 'A'").select("tran_uid", record.alias("corrected"))
     return (
-        added.alias("added")
-        .join(corrected.alias("corrected"), amends)
+        spread_pairs(added, amended, ["tran_uid"], left_by="added", right_by="corrected")
         .selectExpr(
             "added.seq AS added_seq",
             "corrected.seq AS correction_seq",
-            "added.tran_uid",
+            "tran_uid",
             "corrected.record_stat",
             "corrected.month - added.month AS months_between",
             "added.price AS added_price",
             "corrected.price AS corrected_price",
         )
+        .where(F.col("months_between").between(0, months))
     )
 
 
-def pair_corrections(lines: DataFrame, tables: TableSet) -> None:
-    """Append each pair of an addition and a correction once to the Parquet folder `pairs`."""
-    writer = correction_pairs(lines).writeStream.format("parquet")
-    run_until_caught_up(writer.option("path", pairs_path(tables)), tables, "pairs")
+def pair_corrections(lines: DataFrame, tables: TableSet, months: int = 3) -> None:
+    """Append to `pairs` each change or deletion with the additions of up to `months` files before.
 
+    Records are kept in a table divided by month, of which a micro-batch reads only the months
+    within reach. There is no watermark, so files may arrive in any order and none is too late.
+    """
 
-def pairs_path(tables: TableSet) -> str:
-    return f"{tables.folder.path}/pairs"
+    def pair(name: str, arrived: DataFrame) -> None:
+        present = [month for (month,) in arrived.select("month").distinct().collect()]
+        in_reach = {month + step for month in present for step in range(-months, months + 1)}
+        pairs = correction_pairs(arrived, arrived, months)
+        if tables.has("records"):
+            known = tables.read("records").where(F.col("month").isin(list(in_reach)))
+            for sides in ((known, arrived), (arrived, known)):
+                pairs = pairs.union(correction_pairs(*sides, months))
+        batch = tables.begin(name)
+        batch.append("pairs", pairs)
+        batch.append("records", arrived, ["month"])
+        batch.commit()
+
+    records = (
+        keyed_sales(lines)
+        .where("tran_uid <> '' AND record_stat IN ('A', 'C', 'D')")
+        .withColumn("month", month_number("file_month"))
+        .select("seq", "tran_uid", "price", "record_stat", "month")
+    )
+    for_each_batch(records, tables, "pairs", pair)

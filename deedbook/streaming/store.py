@@ -31,7 +31,8 @@ def keep_store_updated(
         sales, rejects = sort_out(parsed, rules)
         add_sales(store, name, sales, rules, rejects)
 
-    for_each_batch(for_loading(parse_region(lines, rules.region), rules), store, "update", update)
+    parsed = for_loading(parse_region(lines, rules.region), rules, store)
+    for_each_batch(parsed, store, "update", update)
 
 
 def with_previous_prices(sales: DataFrame, past_sales: DataFrame) -> DataFrame:

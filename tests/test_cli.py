@@ -4,6 +4,7 @@ from deedbook.catalogue import all_queries
 from deedbook.cli import main
 from deedbook.sources.batches import TableSet
 from deedbook.sources.store import PropertyStore
+from deedbook.streaming.records import latest_sales
 from tests.builders import line
 from tests.compare import rows_of
 
@@ -83,10 +84,42 @@ def test_a_later_file_wins_a_tie_although_its_lines_start_again_at_one(spark, tm
         (tmp_path / f"{month}.csv").write_text("\n".join(texts))
         run(f"deliver ~/{month}.csv --batch {month} --feed ~/feed")
         run("stream latest-sales --feed ~/feed --output ~/latest")
-    latest = TableSet(spark, tmp_path / "latest").read("latest_sales")
+    latest = latest_sales(TableSet(spark, tmp_path / "latest"))
     assert rows_of(latest, "price", "line_count") == [(2, 2)]
 
 
 def test_exporting_a_store_that_is_not_there_is_refused(run):
     with pytest.raises(SystemExit, match="holds no finished table"):
         run("export sales --store ~/mistyped --output ~/out")
+
+
+def test_monthly_files_give_the_same_rows_together_singly_or_again(spark, tmp_path, run):
+    (tmp_path / "in").mkdir()
+    for name in ("january_2023.txt", "february_2023.txt"):
+        (tmp_path / "in" / name).write_text(f"cut off\n{line(tran_uid=name)}")
+    run("ingest months ~/in --output ~/together")
+    for month in ("february", "january", "february"):
+        run(f"ingest months ~/in/{month}_2023.txt --output ~/singly")
+    together, singly = (TableSet(spark, tmp_path / name) for name in ("together", "singly"))
+    for table in ("sales", "quarantine"):
+        assert rows_of(together.read(table)) == rows_of(singly.read(table))
+    assert [row.file_month.month for row in singly.read("sales").orderBy("seq").collect()] == [1, 2]
+    assert rows_of(singly.read("quarantine"), "line_no") == [(1,), (1,)]
+
+
+def test_a_counter_that_is_ahead_is_honoured_outside_and_after_an_import(spark, tmp_path, run):
+    (tmp_path / "dump" / "properties").mkdir(parents=True)
+    (tmp_path / "counters").mkdir()
+    (tmp_path / "counters" / "saved.json").write_text('{"_id": "B1", "value": 40}')
+    (tmp_path / "first.csv").write_text(line(tran_uid="a"))
+    (tmp_path / "second.csv").write_text(line(tran_uid="b", postcode="B2 1AA"))
+    run(
+        "update-external ~/first.csv --month 2023-01 --batch jan --counters path=~/counters"
+        " --properties path=~/dump/properties --transactions path=~/dump/transactions"
+        " --quarantine path=~/quarantine"
+    )
+    (tmp_path / "counters" / "more.json").write_text('{"_id": "B2", "value": 7}')
+    run("import ~/dump --store ~/store --counters path=~/counters")
+    run("update ~/second.csv --batch feb --store ~/store")
+    transactions = PropertyStore(spark, tmp_path / "store").transactions()
+    assert rows_of(transactions, "tran_uid", "property_id") == [("a", "B1-0041"), ("b", "B2-0008")]

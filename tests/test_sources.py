@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from deedbook.sources import scratch
 from deedbook.sources.batches import TableSet, UnfinishedBatchError
-from deedbook.sources.lines import read_lines
-from tests.builders import frame
+from deedbook.sources.documents import parse_envelopes, parse_mixed
+from deedbook.sources.lines import UnknownMonthError, read_lines
+from tests.builders import frame, lines
 from tests.compare import rows_of
 
 
@@ -24,17 +25,35 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, settings, tmp_
     assert numbered == list(enumerate(texts, start=1))
 
 
+def test_unwanted_lines_keep_their_numbers_but_are_never_written(spark, settings, tmp_path):
+    texts = [f"{'wanted' if n % 100 == 7 else 'other'} {n}" for n in range(1, 2_001)]
+    (tmp_path / "complete.csv").write_text("\n".join(texts))
+    with settings({"spark.sql.files.maxPartitionBytes": 3_000}):
+        wanted = read_lines(spark, str(tmp_path), wanted=F.col("raw_line").contains("wanted"))
+    assert sorted(wanted.collect()) == [(n, f"wanted {n}") for n in range(7, 2_000, 100)]
+    assert sum(spark.read.parquet(file).count() for file in wanted.inputFiles()) < 50
+
+
 def test_monthly_files_take_their_month_from_the_path(spark, tmp_path):
     (tmp_path / "2022-12").mkdir()
-    (tmp_path / "2022-12" / "part-0.txt").write_text("december")
-    (tmp_path / "2022-12" / "sales_2023_04.csv").write_text("april")
-    assert rows_of(read_lines(spark, str(tmp_path), monthly=True)) == [
-        (1, date(2022, 12, 1), "december"),
-        (2, date(2023, 4, 1), "april"),
-    ]
-    (tmp_path / "sales.csv").write_text("some month")
-    with pytest.raises(Exception, match="no yyyy-MM in the path"):
-        read_lines(spark, str(tmp_path), monthly=True).collect()
+    months = {"part-0.txt": (2022, 12), "sales_2023_04.csv": (2023, 4), "May 2023.txt": (2023, 5)}
+    for name in months:
+        (tmp_path / "2022-12" / name).write_text(name)
+    found = read_lines(spark, str(tmp_path), monthly=True).orderBy("seq").collect()
+    assert [row[1:] for row in found] == [(date(*at, 1), 1, name) for name, at in months.items()]
+    (tmp_path / "dismay_2023.csv").write_text("some month")
+    with pytest.raises(UnknownMonthError, match="dismay_2023.csv"):
+        read_lines(spark, str(tmp_path), monthly=True)
+    told = read_lines(spark, str(tmp_path / "dismay_2023.csv"), month=date(2023, 7, 9))
+    assert rows_of(told, "file_month") == [(date(2023, 7, 1),)]
+
+
+@pytest.mark.parametrize("tail", [',"y":1', ',"complete":true}', "]", "],[1", ",{}"])
+def test_a_json_line_with_a_tail_is_malformed(spark, tail):
+    envelope = '{"key":"7,,ELM ROAD,,B1","value":{"Price":1}}'
+    for parse, text in ((parse_mixed, '{"Tran_uid":"x"}'), (parse_envelopes, envelope)):
+        parsed = parse(lines(spark, text, text + tail))
+        assert rows_of(parsed, "seq", "reason") == [(1, None), (2, "malformed")]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])

@@ -6,12 +6,13 @@ import pytest
 
 from deedbook.catalogue import queries_of
 from deedbook.crosscheck import sql_for
+from deedbook.plans.loading.jobs import update_store
 from deedbook.sources.batches import TableSet
 from deedbook.sources.store import PropertyStore
-from deedbook.streaming import totals
-from deedbook.streaming.feed import Feed
+from deedbook.streaming import records, totals
+from deedbook.streaming.feed import Feed, LostCheckpointError
 from deedbook.streaming.store import keep_store_updated
-from tests.builders import line, monthly_lines
+from tests.builders import line, lines, monthly_lines
 from tests.compare import assert_matches_sql, rows_of
 
 STREAMS = queries_of("streaming")
@@ -74,3 +75,35 @@ def test_a_month_closes_with_the_fourth_file_after_it_and_never_changes(spark, t
         totals.publish_closed_months(feed.lines(), tables)
         assert rows_of(tables.read("closed_totals")) == expected
     assert rows_of(tables.read("late_sales"), "file_month", "price") == [(date(2023, 6, 1), 10)]
+
+
+def test_a_batch_named_like_a_micro_batch_hides_no_file(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path / "feed"), PropertyStore(spark, tmp_path / "store")
+    update_store(store, "update-0", lines(spark, line(tran_uid="by hand")))
+    feed.deliver("january", monthly_lines(spark, {1: [line(tran_uid="streamed")]}))
+    keep_store_updated(feed.lines(), store)
+    assert rows_of(store.transactions(), "tran_uid") == [("by hand",), ("streamed",)]
+
+    (tmp_path / "store" / "checkpoints").rename(tmp_path / "misplaced")
+    with pytest.raises(LostCheckpointError):
+        keep_store_updated(feed.lines(), store)
+
+
+def test_a_file_that_comes_months_late_is_paired_in_both_directions(spark, tmp_path):
+    feed, tables = Feed(spark, tmp_path / "feed"), TableSet(spark, tmp_path / "pairs")
+    for month, statuses in ((4, "C"), (5, "D"), (1, "AC"), (2, "D")):
+        texts = [line(record_stat=status, price=month) for status in statuses]
+        feed.deliver(str(month), monthly_lines(spark, {month: texts}))
+        records.pair_corrections(feed.lines(), tables)
+    pairs = rows_of(tables.read("pairs"), "months_between", "corrected_price")
+    assert pairs == [(0, 1), (1, 2), (3, 4)]
+
+
+def test_a_small_file_appends_to_the_latest_sales_instead_of_rewriting_them(spark, tmp_path):
+    feed, tables = Feed(spark, tmp_path / "feed"), TableSet(spark, tmp_path / "latest")
+    files = {1: [line(paon=paon, price=1) for paon in "789"], 2: [line(date_tran="2023-02-01")]}
+    for month, texts in files.items():
+        feed.deliver(str(month), monthly_lines(spark, {month: texts}))
+        records.track_latest_sales(feed.lines(), tables)
+    assert [spark.read.parquet(path).count() for path in tables.paths("latest_sales")] == [3, 1]
+    assert rows_of(records.latest_sales(tables), "price") == [(100_000,), (1,), (1,)]

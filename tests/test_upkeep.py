@@ -2,14 +2,15 @@
 
 import pytest
 
+from deedbook.catalogue import all_queries
 from deedbook.plans.loading import jobs
 from deedbook.plans.upkeep import merges, repairs
 from deedbook.plans.upkeep.audits import integrity_findings
 from deedbook.schema import ADDRESS_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.store import PropertyStore, store_over
 from deedbook.sources.tables import read_table
-from tests.builders import line, lines
-from tests.compare import rows_of
+from tests.builders import line, lines, table_rows, write_tables
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -78,3 +79,52 @@ def test_the_last_record_of_a_transaction_wins(spark, tmp_path):
         ("revived", 3, "B1-0001"),
         ("unknown", 4, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("repair", "column"),
+    [(repairs.remove_copies, "copy_count"), (repairs.merge_duplicates, "old_property_id")],
+)
+def test_repeating_a_repair_keeps_what_it_recorded(store, repair, column):
+    repair(store)
+    recorded = rows_of(store.transactions(), "doc_id", column)
+    repair(store)
+    assert rows_of(store.transactions(), "doc_id", column) == recorded
+
+
+def test_a_later_merge_settles_only_what_came_since(spark, tmp_path, monkeypatch):
+    store, windowed, current = PropertyStore(spark, tmp_path), [], merges.current_transactions
+    jobs.load_history(store, "history", lines(spark, *(line(tran_uid=n, price=1) for n in "abcd")))
+    merges.merge_corrections(store, "first", lines(spark, line(tran_uid="a", price=2)))
+    jobs.update_store(store, "month", lines(spark, line(tran_uid="b", record_stat="D")))
+    monkeypatch.setattr(merges, "current_transactions", lambda r: windowed.append(r) or current(r))
+    merges.merge_corrections(store, "second", lines(spark, line(tran_uid="c", price=3)))
+    assert rows_of(store.transactions(), "tran_uid", "price") == [("a", 2), ("c", 3), ("d", 1)]
+    assert [rows_of(rows, "tran_uid") for rows in windowed] == [[("b",), ("c",)]]
+
+
+def test_sales_that_a_merge_cannot_place_are_no_property(spark, awkward_folder, tmp_path):
+    store = store_over(spark, awkward_folder, tmp_path / "store")
+    merges.merge_corrections(store, "month", read_table(spark, awkward_folder, "monthly_lines"))
+    sales = [row.asDict() for row in store.transactions().collect()]
+    placed = [row for row in sales if row["property_id"] is not None]
+    assert len(sales) - len(placed) > 20
+    without_them = write_tables(
+        tmp_path / "placed",
+        stored_transactions=placed,
+        stored_properties=table_rows(awkward_folder, "stored_properties"),
+    )
+
+    def report(name: str, folder: str = store.folder.path):
+        return all_queries()[name](spark, folder)
+
+    for name in ("repeat_sale_pairs", "repeat_sales_index"):
+        assert_same_rows(report(name).collect(), report(name, without_them).collect())
+    holdings = report("holding_period_survival").groupBy().sum("resold").first()[0]
+    assert holdings == report("repeat_sale_pairs").count()
+    assert report("indexed_property_values").where("property_id IS NULL").isEmpty()
+    chances = all_queries()["resale_propensity"](spark, store.folder.path, year=2024)
+    assert chances.where("property_id IS NULL").isEmpty()
+    audit = report("store_integrity_audit")
+    assert audit.where("subject IS NULL").isEmpty()
+    assert audit.where("finding = 'sale_without_property'").count() == len(sales) - len(placed)
