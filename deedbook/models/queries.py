@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.models import address_match, forecast, pricing, property_type, resale, segments
+from deedbook.models.entities import resolve_entities
 from deedbook.operators.current import live_sales
 from deedbook.plans.inputs import recorded_sales, stored_sales
 from deedbook.sources.batches import TableSet
@@ -43,6 +44,19 @@ def address_match_model(
     return address_match.score_reviews(reviews, recorded_sales(spark, folder), learn_before)
 
 
+def resolve_property_entities(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    learn_before: date = date(2023, 5, 1),
+) -> DataFrame:
+    """Write which dwelling each sale is of, despite typos, missing parts and changed postcodes."""
+    reviews = read_table(spark, folder, "reviewed_pairs").where(F.col("reviewed_on") < learn_before)
+    tables = TableSet.at(spark, output, "entities")
+    tables.save("resolve", entities=resolve_entities(recorded_sales(spark, folder), reviews))
+    return tables.read("entities")
+
+
 def outcode_market_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Outcodes in five kinds of local market, by price level and housing mix."""
     return segments.segment_outcodes(stored_sales(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators.current import live_sales
 from deedbook.plans.inputs import monthly_sales, recorded_sales, stored_sales
-from deedbook.plans.market import activity, indices, prices, resales, valuation
+from deedbook.plans.market import activity, indices, prices, resales, revisions, valuation
 from deedbook.sources.scratch import materialise
 from deedbook.sources.tables import read_table
 
@@ -65,6 +65,11 @@ def registration_lag(spark: SparkSession, folder: str) -> DataFrame:
     return activity.registration_delays(monthly_sales(spark, folder))
 
 
+def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each monthly file revises the counts, totals and medians known for earlier months."""
+    return revisions.price_revisions(stored_sales(spark, folder), monthly_sales(spark, folder))
+
+
 def repeat_sale_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the same property's previous one, the holding time and the return."""
     transactions = read_table(spark, folder, "stored_transactions")

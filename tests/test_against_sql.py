@@ -11,10 +11,21 @@ from tests.compare import assert_matches_sql, plan_of
 QUERIES = all_queries()
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The frames that are written during a test, intermediate tables included."""
+    frames, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+    recording = property(lambda rows: frames.append(rows) or writer_of(rows))
+    monkeypatch.setattr(kind, "write", recording)
+    return frames
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_folder, as_if_large, name):
+def test_on_awkward_rows_with_hot_keys_split(spark, awkward_folder, as_if_large, written, name):
     result = QUERIES[name](spark, awkward_folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    for step in (*written, result):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(step, "simple"))
     assert assert_matches_sql(result, sql_for(name), awkward_folder) > 0
 
 
@@ -37,6 +48,10 @@ def test_on_awkward_rows_with_hot_keys_split(spark, awkward_folder, as_if_large,
         "comparable_sales_valuation",
         "stream_district_month_totals",
         "stream_previous_price",
+        "merge_second_store",
+        "rekey_store",
+        "retract_monthly_file",
+        "price_revision_history",
     ],
 )
 def test_on_sample_data(spark, sample_folder, name):
@@ -63,6 +78,13 @@ def test_on_sample_data(spark, sample_folder, name):
         ("outcode_market_segments", 0),
         ("district_volume_forecast", 0),
         ("resale_propensity", 0),
+        ("resolve_property_entities", 0),
+        ("merge_second_store", 0),
+        ("rekey_store", 0),
+        ("retract_monthly_file", 0),
+        ("price_revision_history", 0),
+        ("stream_correction_pairs", 0),
+        ("stream_latest_sale_per_property", 0),
     ],
 )
 def test_on_empty_tables(spark, empty_folder, name, row_count):

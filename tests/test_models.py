@@ -36,6 +36,19 @@ def test_valuations_beat_last_years_median(spark, sample_folder):
     assert errors[0] <= 0.6 * errors[1]
 
 
+def test_a_dear_district_is_valued_by_its_own_sales_despite_token_prices(spark, tmp_path):
+    homes = [
+        sale(property_id=str(n), district=district, postcode=f"{district} 1AA", price=price)
+        for n, (district, price) in enumerate([("B1", 200_000)] * 100 + [("W1", 3_000_000)] * 20)
+    ]
+    sales = [home | {"date_tran": f"{year}-01-01"} for home in homes for year in (2019, 2021, 2022)]
+    sales += [home | {"price": 1, "date_tran": "2021-06-01"} for home in homes[::4]]
+    sales = [row | {"tran_uid": str(n)} for n, row in enumerate(sales)]
+    folder = write_tables(tmp_path, stored_properties=homes, stored_transactions=sales)
+    valued = queries.price_valuation_model(spark, folder).toPandas()
+    assert len(valued) == 120 and (valued.predicted_price / valued.price).between(0.9, 1.1).all()
+
+
 def test_valuations_ignore_the_prices_being_predicted(spark, awkward_folder, tmp_path):
     def dearer(row):
         return row["date_tran"] >= "2022" and {"price": row["price"] * 3}
@@ -157,3 +170,32 @@ def test_equal_markets_share_a_segment_when_there_are_few_kinds(spark):
     sales = frame(spark, rows, "outcode STRING, price BIGINT, ptype STRING, old_new STRING")
     found = segments.segment_outcodes(sales).select("outcode", "segment_no")
     assert dict(found.collect()) == {"B2": 1, "B1": 2, "B3": 2}
+
+
+def test_entities_join_later_true_pairs_without_having_seen_them(spark, sample_folder, tmp_path):
+    entities = queries.resolve_property_entities(spark, sample_folder).toPandas().set_index("seq")
+    assert len(entities) == len(table_rows(sample_folder, "sale_records"))
+    groups = entities.reset_index().groupby("entity_seq").seq
+    assert (groups.min() == groups.min().index).all()
+    assert (entities.entity_seq.map(groups.size()) == entities.entity_sales).all()
+
+    reviews, home = table_rows(sample_folder, "reviewed_pairs"), entities.entity_seq
+    later = [review for review in reviews if review["reviewed_on"] >= date(2023, 5, 1)]
+    for verdict, least, most in ((True, 0.75, 1), (False, 0, 0.05)):
+        pairs = [(r["left_seq"], r["right_seq"]) for r in later if r["same_property"] is verdict]
+        assert least <= np.mean([home[a] == home[b] for a, b in pairs]) <= most
+
+    def inverted(review):
+        return review["reviewed_on"] >= date(2023, 5, 1) and {"same_property": False}
+
+    other = altered(sample_folder, tmp_path, "reviewed_pairs", inverted)
+    unseen = queries.resolve_property_entities(spark, other).select("seq", "entity_seq")
+    assert dict(unseen.collect()) == home.to_dict()
+
+
+def test_without_both_verdicts_each_key_is_one_entity(spark, tmp_path):
+    records = [sale(), sale(street="ELM RD"), sale(postcode="B1 9ZZ"), dict.fromkeys(sale())]
+    reviews = [(n, 1, 2, date(2023, 1, 1), True) for n in range(9)]
+    folder = write_tables(tmp_path, sale_records=records, reviewed_pairs=reviews)
+    found = queries.resolve_property_entities(spark, folder).orderBy("seq").collect()
+    assert [row[2:] for row in found] == [(1, 2), (2, 1), (1, 2), (4, 1)]
