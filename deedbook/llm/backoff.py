@@ -122,7 +122,8 @@ def _count_shard(ngrams: pa.Table) -> pa.Table:
 
 def _with_counts(ngrams: pa.Table, counts: np.ndarray) -> pa.Table:
     offsets = arrays.offsets_of(pc.list_value_length(ngrams["hashes"]).to_numpy())
-    return ngrams.select(["block", "shard"]).append_column("counts", arrays.as_lists(offsets, counts))
+    answers = arrays.as_lists(offsets, counts)
+    return ngrams.select(["block", "shard"]).append_column("counts", answers)
 
 
 def _join_own_counts(ngrams: pa.Table) -> pa.Table:
@@ -244,4 +245,6 @@ def score_against(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF)
         .applyInArrow(_join_model_counts, _JOINED)
         for n in range(1, model.order + 1)
     ]
-    return _sum_per_document(blocks, joined, n_words=model.n_words, backoff=backoff, leave_out=False)
+    return _sum_per_document(
+        blocks, joined, n_words=model.n_words, backoff=backoff, leave_out=False
+    )

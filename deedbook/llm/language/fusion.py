@@ -161,6 +161,8 @@ def keep_languages(
         return F.array(row_key(), source).alias("key")
 
     evidence = document_evidence(docs).select("*", key("host"))
-    rejected = identify_languages(evidence, ["key"], model).where(~is_accepted(wanted, min_confidence))
+    identified = identify_languages(evidence, ["key"], model)
+    rejected = identified.where(~is_accepted(wanted, min_confidence))
     rejected = materialise(rejected.select("key").distinct())
-    return docs.select(packed_row(), key("source")).join(rejected, "key", "left_anti").select("row.*")
+    rows = docs.select(packed_row(), key("source"))
+    return rows.join(rejected, "key", "left_anti").select("row.*")

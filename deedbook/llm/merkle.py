@@ -16,7 +16,6 @@ from typing import NotRequired, TypedDict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedbook.llm.tables import texts_of, whole_text
 from deedbook.llm.tasks import map_columns

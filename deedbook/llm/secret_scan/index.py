@@ -79,7 +79,7 @@ class TrigramIndex:
             table.where(F.col("trigram").isin(_DIRECTORY, *wanted))
             .groupBy("segment")
             .agg(
-                F.map_from_entries(F.collect_list(F.struct("trigram", "postings"))).alias("postings"),
+                F.expr("map_from_entries(collect_list((trigram, postings))) AS postings"),
                 F.flatten(F.collect_list("text_keys")).alias("text_keys"),
             )
             .selectExpr("postings", "text_keys", f"inline(array({listed}))")

@@ -34,7 +34,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def decode(
+    encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The columns to `keep`, and the bytes that `ids` stand for as `decoded`.
 
     They are bytes because a part of an encoding may end inside a character. A null list decodes

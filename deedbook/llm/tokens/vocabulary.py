@@ -123,7 +123,7 @@ class Vocabulary:
         return arrays.as_strings(offsets[starts], data, pa.binary())
 
     def splice(self, ids: np.ndarray, start: int, end: int, replacement: str) -> np.ndarray:
-        """The IDs after code points `start` up to `end` are replaced, both cut to the text's length.
+        """The IDs after code points `start` up to `end` are replaced, as far as the text has them.
 
         Only the words that the edit touches are encoded again.
         """

@@ -60,7 +60,7 @@ def target(state: str, symbol: str) -> Arc:
     if symbol == "insult":
         weight = {YOU: 2.5, VICTIM: 1.5, THEY: 1.5}.get(state)
         return (state, "insult+aimed", weight) if weight else ("start", symbol, 1.0)
-    if (state == VICTIM and symbol == _ANNOUNCED) or (state == _ANNOUNCED and symbol in (YOU, VICTIM)):
+    if (state, symbol) in ((VICTIM, _ANNOUNCED), (_ANNOUNCED, VICTIM), (_ANNOUNCED, YOU)):
         return "start", "threat+aimed", 4.0
     if state == _DEMANDED and symbol == VICTIM:
         return "start", "threat+aimed", 3.0
@@ -70,7 +70,7 @@ def target(state: str, symbol: str) -> Arc:
 
 
 def negation(state: str, symbol: str) -> Arc:
-    """A negation reaches as far as the next ordinary word or mark, and all but cancels a finding."""
+    """A negation reaches up to the next ordinary word or mark, and all but cancels a finding."""
     if is_finding(symbol) and state == "negated":
         return state, f"{symbol}+negated", 0.1
     if symbol == NOT:

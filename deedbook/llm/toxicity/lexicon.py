@@ -43,8 +43,8 @@ _WORDS_BY_CLASS = {
         matar golpear apuñalar""",
 }
 # Insults in the same languages, and then words that insult only in some uses.
-_INSULTS = """idiot idiots moron morons imbecile imbeciles scum scumbag loser losers asshole assholes
-    bastard bastards bitch dumbass jackass cretin
+_INSULTS = """idiot idiots moron morons imbecile imbeciles scum scumbag loser losers
+    asshole assholes bastard bastards bitch dumbass jackass cretin
     idioten vollidiot arschloch dummkopf trottel abschaum mistkerl
     idiote imbécile crétin connard connasse salaud abruti
     idiota imbécil gilipollas cabrón pendejo escoria"""

@@ -104,6 +104,7 @@ def score_toxicity(
         clauses = match_clauses(texts, model.lexicon)
         evidence = np.array([sum(clause.weight for clause in found) for found in clauses], float)
         n_chars = pc.utf8_length(texts).to_numpy()
-        return logistic(features(evidence, n_chars) @ model.coefficients), evidence, n_chars, clauses
+        scores = logistic(features(evidence, n_chars) @ model.coefficients)
+        return scores, evidence, n_chars, clauses
 
     return map_columns(texts_of(docs, *keep), ["text"], score, _COLUMNS)

@@ -45,7 +45,8 @@ def _first_uses(batch: pa.RecordBatch) -> Sequence:
     following = np.roll(arrays.hash_strings(coded.dictionary)[codes], -1).astype(np.int32)
     following[arrays.run_offsets(owner)[1:] - 1] = 0
     firsts = np.unique(owner.astype(np.int64) << 32 | codes, return_index=True)[1]
-    return coded.dictionary.take(codes[firsts]), following[firsts], batch["toxic"].take(owner[firsts])
+    verdicts = batch["toxic"].take(owner[firsts])
+    return coded.dictionary.take(codes[firsts]), following[firsts], verdicts
 
 
 def _stem_counts(words: DataFrame) -> DataFrame:
