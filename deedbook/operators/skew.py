@@ -43,17 +43,16 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     A frame is searched once for each set of keys, however many joins and windows ask.
     """
-    found = _searched.setdefault(frame, {})
-    if tuple(keys) not in found:
-        found[tuple(keys)] = _search(frame, keys)
-    return found[tuple(keys)]
-
-
-def _search(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if sizing.is_small(frame):
         return None
-    min_rows = sizing.setting(frame.sparkSession, sizing.MIN_ROWS_SETTING)
-    tasks = sizing.task_count(frame.sparkSession)
+    spark, found = frame.sparkSession, _searched.setdefault(frame, {})
+    search = tuple(keys), sizing.setting(spark, sizing.MIN_ROWS_SETTING), sizing.task_count(spark)
+    if search not in found:
+        found[search] = _search(frame, *search)
+    return found[search]
+
+
+def _search(frame: DataFrame, keys: Sequence[str], min_rows: int, tasks: int) -> HotKeys | None:
     rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     # Hashing text makes the test agree on both sides of a join whose key types differ.
     key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS STRING)' for key in keys)})"

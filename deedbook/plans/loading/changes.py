@@ -100,11 +100,10 @@ def stored_high_marks(store: PropertyStore, batch: Batch) -> DataFrame:
     """
     if store.has("id_marks"):
         return advance_counters(store.counters(), store.read("id_marks"))
-    numbers = id_numbers(store.properties()).groupBy("outcode")
-    batch.replace("id_marks", numbers.agg(F.max("id_number").alias("id_number")))
-    if not store.has("properties"):
-        return store.counters()
-    return advance_counters(store.counters(), batch.written("id_marks"))
+    numbers = id_numbers(store.properties())
+    marks = numbers.groupBy("outcode").agg(F.max("id_number").alias("id_number"))
+    batch.replace("id_marks", marks)
+    return advance_counters(store.counters(), marks)
 
 
 def _address_order(rules: LoadRules) -> Column:
