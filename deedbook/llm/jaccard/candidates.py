@@ -1,4 +1,4 @@
-"""Narrowing a corpus down to the sets that may have a link, and gathering those into cells.
+"""Narrowing a corpus down to the sets that may have a link.
 
 Every step is a proof and not an estimate: what it leaves out cannot reach the threshold.
 """
@@ -14,7 +14,7 @@ from deedbook.llm.jaccard.shingles import Similarity, as_column, set_key, shingl
 from deedbook.llm.tables import row_key, texts_of
 from deedbook.llm.tasks import map_columns
 from deedbook.operators.grouping import first_rows
-from deedbook.operators.skew import prune_to_keys, spread_join
+from deedbook.operators.skew import prune_to_keys
 from deedbook.sources.scratch import materialise
 
 # A head is longer than the plain prefix by this fraction of the least overlap.
@@ -88,53 +88,3 @@ def with_shingles(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> D
         "shingles ARRAY<BIGINT>",
     )
     return materialise(shingled.withColumn("set_id", F.monotonically_increasing_id()))
-
-
-def _prefixes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's rarest shingles, but for those that it alone has. Common passages come last."""
-    entries = candidates.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = materialise(entries.groupBy("shingle").count().where("count > 1"))
-    size = F.col("size")
-    wanted = F.greatest(similarity.prefix_length(size) - (size - F.size("shared")), F.lit(0))
-    return (
-        spread_join(entries, shared, ["shingle"], spread_by="set_id")
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-        .select(
-            "set_id",
-            similarity.band(size).alias("band"),
-            F.explode(F.slice("shared.shingle", 1, wanted.cast("int"))).alias("shingle"),
-        )
-    )
-
-
-def assign_cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put each set into one `cell`, and list the `prefix` shingles that it shares with others.
-
-    A cell holds the sets of one size band that have the same pivot: the lowest set that they share
-    a prefix shingle with. Thousands of near copies thus fall into a handful of cells, and pairs of
-    cells stand in for all their pairs.
-    """
-    prefixes = materialise(_prefixes(candidates, similarity))
-    lowest = prefixes.groupBy("shingle").agg(F.min("set_id").alias("lowest"), F.count("*").alias("n"))
-    return (
-        spread_join(prefixes, materialise(lowest.where("n > 1")), ["shingle"], spread_by="set_id")
-        .groupBy("set_id", "band")
-        .agg(F.min("lowest").alias("pivot"), F.collect_list("shingle").alias("prefix"))
-        .select("set_id", F.struct("pivot", "band").alias("cell"), "prefix")
-    )
-
-
-def neighbouring_cells(cells: DataFrame) -> DataFrame:
-    """The pairs of a `cell` and an `other_cell`, itself included, between which links can lie.
-
-    A shingle is found in few cells however many sets have it, because a cell's pivot is never
-    above the lowest of those sets.
-    """
-    shingles = materialise(cells.select("cell", F.explode("prefix").alias("shingle")).distinct())
-    return (
-        shingles.join(shingles.withColumnRenamed("cell", "other_cell"), "shingle")
-        .where("cell <= other_cell AND abs(cell.band - other_cell.band) <= 1")
-        .select("cell", "other_cell")
-        .distinct()
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.jaccard import candidates, tiles
+from deedbook.llm.jaccard.cells import gather_cells
 from deedbook.llm.jaccard.shingles import Similarity
 from deedbook.llm.tables import packed_row, row_key
 from deedbook.llm.tasks import runs_in_steps
@@ -27,7 +28,7 @@ from deedbook.sources.scratch import materialise
 
 def _linked_sets(sets: DataFrame, similarity: Similarity, strip_sets: int) -> DataFrame:
     """Per set with a link: its number of `links`, and the first document of its component."""
-    cells = materialise(candidates.assign_cells(sets, similarity))
+    cells = gather_cells(sets, similarity)
     forests = materialise(tiles.compare_in_tiles(sets, cells, similarity, strip_sets))
     components = connected_components(forests, "set_id", "root").toDF("set_id", "component")
     linked = materialise(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm import arrays
-from deedbook.llm.jaccard.candidates import neighbouring_cells
+from deedbook.llm.jaccard.cells import Cells
 from deedbook.llm.jaccard.shingles import Similarity
 from deedbook.operators.skew import spread_join
 from deedbook.sources.scratch import materialise
@@ -67,10 +67,10 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"set_id": tile["set_id"], "root": roots, "links": links}).filter(links > 0)
 
 
-def _tiles(cells: DataFrame, strip_counts: DataFrame) -> DataFrame:
+def _tiles(cells: Cells, strip_counts: DataFrame) -> DataFrame:
     """For each strip of each cell, the tiles that it takes part in."""
     other_counts = strip_counts.toDF("other_cell", "other_strips")
-    pairs = neighbouring_cells(cells).join(strip_counts, "cell").join(other_counts, "other_cell")
+    pairs = cells.pairs.join(strip_counts, "cell").join(other_counts, "other_cell")
     tile = "struct(cell, strip, other_cell, other_strip) AS tile"
     sides = "stack(2, cell, strip, false, other_cell, other_strip, true) AS (cell, strip, is_right)"
     return (
@@ -84,16 +84,15 @@ def _tiles(cells: DataFrame, strip_counts: DataFrame) -> DataFrame:
 
 
 def compare_in_tiles(
-    candidates: DataFrame, cells: DataFrame, similarity: Similarity, strip_sets: int
+    candidates: DataFrame, cells: Cells, similarity: Similarity, strip_sets: int
 ) -> DataFrame:
     """Per tile and linked set: the lowest set it is connected to there, and its number of links.
 
     A set lies in one strip, so a pair meets in one tile only. Pairs never leave their tile.
     """
-    sized = cells.select("set_id", "cell").join(candidates.select("set_id", "size"), "set_id")
     strips = f"ceil(greatest(count(*) / {strip_sets}, sum(size) / {_STRIP_SHINGLES})) AS strips"
-    strip_counts = materialise(sized.groupBy("cell").agg(F.expr(strips)))
-    placed = spread_join(cells.select("set_id", "cell"), strip_counts, ["cell"], spread_by="set_id")
+    strip_counts = materialise(cells.members.groupBy("cell").agg(F.expr(strips)))
+    placed = spread_join(cells.members, strip_counts, ["cell"], spread_by="set_id")
     return (
         placed.selectExpr("set_id", "cell", "pmod(xxhash64(set_id), strips) AS strip")
         .join(candidates.select("set_id", "copies", "shingles"), "set_id")

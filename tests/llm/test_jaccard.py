@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from deedbook.llm import arrays
 from deedbook.llm.jaccard import candidates, tiles
+from deedbook.llm.jaccard.cells import gather_cells
 from deedbook.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from deedbook.llm.jaccard.shingles import Similarity
 from tests.compare import assert_same_rows, rows_of
@@ -86,6 +87,16 @@ def test_a_passage_in_every_text_makes_none_of_them_a_candidate(spark):
     assert rows_of(screened, "first.doc_id") == [(1,), (51,)]
 
 
+def test_hundreds_of_near_copies_fall_into_a_few_cells(spark):
+    chance, words = random.Random(1), prose(1, 150).split()
+    texts = [" ".join("x" if chance.random() < 0.02 else w for w in words) for _ in range(600)]
+    docs = documents(spark, *texts)
+    summaries = candidates.summarise(docs, Similarity())
+    screened = candidates.screen(candidates.distinct_sets(summaries), summaries)
+    cells = gather_cells(candidates.with_shingles(screened, docs, Similarity()), Similarity())
+    assert cells.members.count() > 450 and cells.pairs.count() <= 10
+
+
 @given(*[st.sets(st.integers(-300, 300), min_size=1)] * 2)
 def test_bitmaps_never_bound_an_overlap_too_low(one, other):
     sizes = np.array([len(one), len(other)])
