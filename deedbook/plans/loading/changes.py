@@ -17,7 +17,7 @@ from deedbook.operators.matching import by_sale_date, in_postcodes, match_keys,
 from deedbook.operators.numbering import advance_counters, id_numbers, issue_ids
 from deedbook.operators.ordering import in_order
 from deedbook.operators.parsing import QUARANTINE_COLUMNS, SHORT_OUTCODE
-from deedbook.operators.skew import prune_to_keys, spread_join
+from deedbook.operators.skew import find_hot_keys, prune_to_keys, spread_join
 from deedbook.plans.loading.rules import AddressFrom, LoadRules, Lookup, NumberAfter
 from deedbook.schema import ADDRESS_FIELDS, PLACE_FIELDS, TRANSACTION_FIELDS
 from deedbook.sources.batches import Batch
@@ -103,7 +103,7 @@ def stored_high_marks(store: PropertyStore, batch: Batch) -> DataFrame:
     numbers = id_numbers(store.properties())
     marks = numbers.groupBy("outcode").agg(F.max("id_number").alias("id_number"))
     batch.replace("id_marks", marks)
-    return advance_counters(store.counters(), marks)
+    return advance_counters(store.counters(), numbers)
 
 
 def _address_order(rules: LoadRules) -> Column:
@@ -147,11 +147,17 @@ def property_rows(assignments: DataFrame) -> DataFrame:
     return new.select("doc_id", "property_id", *ADDRESS_FIELDS, "file_month")
 
 
+def _join_by_key(sales: DataFrame, some: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join `some` of the sales. No key is hot unless its outcode is, which numbering has asked."""
+    if not find_hot_keys(sales, ["outcode"]):
+        return some.join(keys, "property_key", how)
+    return spread_join(some, keys, ["property_key"], how, spread_by="seq", like=sales)
+
+
 def transaction_rows(sales: DataFrame, assignments: DataFrame) -> DataFrame:
     """One transaction per sale whose key has an ID, whether matched or new."""
     ids = assignments.where("property_id IS NOT NULL").select("property_key", "property_id")
-    identified = spread_join(sales, ids, ["property_key"], spread_by="seq")
-    return identified.selectExpr(*STORED_SALE_COLUMNS)
+    return _join_by_key(sales, sales, ids, "inner").selectExpr(*STORED_SALE_COLUMNS)
 
 
 def dropped_sales(sales: DataFrame, assignments: DataFrame, rules: LoadRules) -> DataFrame:
@@ -159,9 +165,7 @@ def dropped_sales(sales: DataFrame, assignments: DataFrame, rules: LoadRules) ->
     dropped = sales.where(~has_usable_outcode(rules.min_outcode_length))
     if rules.lookup != Lookup.NONE and rules.min_outcode_length:
         unmatched = assignments.where("property_id IS NULL").select("property_key")
-        dropped = spread_join(
-            dropped, unmatched, ["property_key"], "left_semi", spread_by="seq", like=sales
-        )
+        dropped = _join_by_key(sales, dropped, unmatched, "left_semi")
     return dropped.withColumn("reason", F.lit(SHORT_OUTCODE)).select(*QUARANTINE_COLUMNS)
 
 

@@ -43,7 +43,8 @@ class PropertyStore(TableSet):
         if LAST_DOC_ID in commit.notes or not commit.tables:
             return commit.notes.get(LAST_DOC_ID, 0)
         ids = self.properties().select("doc_id").union(self.transactions().select("doc_id"))
-        return ids.agg(F.max("doc_id")).first()[0] or 0
+        highest = ids.dropna().orderBy(F.desc("doc_id")).first()
+        return highest.doc_id if highest else 0
 
     def start_from(
         self, properties: DataFrame, transactions: DataFrame, counters: DataFrame, **more: DataFrame
