@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from deedbook.operators.similarity import similar_trigrams
 from deedbook.plans.estimates import queries
 from deedbook.plans.estimates.sampling import sample_properties
 from deedbook.plans.inputs import recorded_sales
@@ -101,3 +102,13 @@ def test_the_sample_depends_on_the_keys_alone(spark, awkward_folder, as_if_large
     rearranged = sales.union(sales.where("price > 100000")).withColumn("seq", -F.col("seq"))
     one, other = (sample_properties(rows).select("property_key") for rows in (sales, rearranged))
     assert {*rows_of(one)} == {*rows_of(other)}
+
+
+def test_the_pairs_of_a_district_do_not_depend_on_other_districts(spark):
+    streets = spark.range(60).selectExpr("'A' AS district", "'LONG MEADOW ' || id AS street")
+    crowd = spark.range(20_000).selectExpr("'B'", "left(md5(string(id)), 12)")
+    alone, together = (
+        similar_trigrams(rows, ["district"], "street", 0.75, miss_rate=0.5).where("district = 'A'")
+        for rows in (streets, streets.union(crowd))
+    )
+    assert sorted(alone.collect()) == sorted(together.collect()) != []

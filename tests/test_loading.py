@@ -149,6 +149,14 @@ def test_line_order_may_use_the_whole_integer_range(spark, store):
     assert ids_of(store, "history") == {"first": "B1-0001", "last": "B1-0002"}
 
 
+def test_widely_spaced_lines_are_stored_under_consecutive_doc_ids(spark, store, settings):
+    spaced = frame(spark, [(n << 56, line()) for n in range(20)], schema.LINES)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        jobs.load_history(store, "history", spaced)
+    stored = store.transactions().orderBy("seq").collect()
+    assert [row.doc_id for row in stored] == list(range(1, 21))
+
+
 def test_a_second_backfill_adds_nothing(spark, loaded):
     for batch, expected in (("first", {"H6": "CV1-0001"}), ("second", {})):
         jobs.backfill(loaded, batch, lines(spark, *HISTORY))

@@ -4,8 +4,9 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from deedbook.models import queries, segments
+from deedbook.models import logistic, queries, segments
 from deedbook.sources.tables import TABLE_SCHEMAS
 from tests.builders import frame, sale, table_rows, write_tables
 from tests.compare import shared_table
@@ -135,6 +136,13 @@ def test_resale_chances_ignore_the_years_being_predicted(spark, awkward_folder,
     assert_same_scores(spark, queries.resale_propensity, folders, *columns, between=(0, 1))
 
 
+def test_a_classifier_learns_from_small_differences(spark):
+    examples = spark.range(40).select("id", logistic.feature_array(["id / 1000"]))
+    model = logistic.fit_classifier(examples, F.col("id") >= 20)
+    scored = logistic.with_probabilities(examples, model).collect()
+    assert all((row.probabilities[1] > 0.5) == (row.id >= 20) for row in scored)
+
+
 @pytest.mark.parametrize("code", ["D", "S", "O"])
 def test_one_training_label_is_predicted_for_everything(spark, tmp_path, code):
     records = [sale(date_tran="2001-01-01", ptype=code), dict.fromkeys(sale())]
