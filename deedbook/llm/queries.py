@@ -78,15 +78,12 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with digests of the IDs and of the decoded bytes."""
     vocabulary = Vocabulary.from_file(tokenizer_file(RANKS_FILE))
-    encoded = bpe.encode(read_corpus(spark, folder), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    return bpe.round_trip(read_corpus(spark, folder), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    kept = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(encoded, vocabulary, kept)
-    return decoded.select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,17 +34,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def decode(
-    encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """The columns to `keep`, and the bytes that `ids` stand for as `decoded`.
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`doc_id` and the bytes that `ids` stand for, as `decoded`.
 
     They are bytes because a part of an encoding may end inside a character. A null list decodes
     to no bytes, and an ID that the vocabulary lacks is an error.
     """
     shared = _shared(encoded, vocabulary)
-    rows = encoded.select(*keep, F.col("ids").alias("decoded"))
-    return map_columns(rows, ["decoded"], lambda ids: [shared.value.decode(ids)], "decoded BINARY")
+    rows = encoded.select("doc_id", "ids")
+    return map_columns(rows, ["ids"], lambda ids: [shared.value.decode(ids)], "decoded BINARY")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of both `encode` and `decode`, from one Python worker for each task."""
+    shared = _shared(docs, vocabulary)
+
+    def both_ways(texts: pa.Array) -> Sequence:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return map_columns(texts_of(docs), ["text"], both_ways, "ids ARRAY<INT>, decoded BINARY")
 
 
 def apply_edits(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:

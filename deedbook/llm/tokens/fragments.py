@@ -28,6 +28,8 @@ _SPLITS_BETWEEN = np.outer(_IS_LETTER, (_BYTES < 0x80) & ~_IS_LETTER) | np.outer
 
 _CACHE_BYTES = 48 << 20
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Marks each space that leads a word. The pattern splits there whatever comes before."""
@@ -48,16 +50,15 @@ def cut_into_fragments(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 class FragmentCache:
-    """Encodes texts by way of a function that encodes fragments. It starts afresh when full."""
+    """The IDs of the fragments seen so far. It starts afresh when full."""
 
-    def __init__(self, encode_fragments: Callable[[pa.Array], pa.ListArray]):
-        self._encode_fragments = encode_fragments
+    def __init__(self):
         self._clear()
 
     def _clear(self) -> None:
         self._fragments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _ids_of(self, distinct: pa.Array, encoder: Encoder) -> pa.ListArray:
         if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._clear()
         wanted_as = pc.index_in(self._fragments, distinct)
@@ -66,12 +67,13 @@ class FragmentCache:
         if len(unknown := np.flatnonzero(places < 0)):
             places[unknown] = len(self._fragments) + np.arange(len(unknown))
             new = distinct.take(unknown)
-            self._ids = pa.concat_arrays([self._ids, self._encode_fragments(new)])
+            self._ids = pa.concat_arrays([self._ids, encoder(new)])
             self._fragments = pa.concat_arrays([self._fragments, new])
         return self._ids.take(places)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+        """Encode whole texts, asking the `encoder` only for fragments that are new."""
         starts, fragments = cut_into_fragments(texts)
         coded = fragments.dictionary_encode()
-        offsets, ids = arrays.flatten(self._ids_of(coded.dictionary).take(coded.indices))
+        offsets, ids = arrays.flatten(self._ids_of(coded.dictionary, encoder).take(coded.indices))
         return arrays.as_lists(offsets[starts], ids)

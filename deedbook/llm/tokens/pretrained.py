@@ -23,7 +23,7 @@ class PretrainedTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._cache = FragmentCache(self._encode_fragments) if self._is_byte_level() else None
+        self._cache = FragmentCache() if self._is_byte_level() else None
 
     @classmethod
     def from_file(cls, path: str | Path) -> "PretrainedTokenizer":
@@ -73,4 +73,6 @@ class PretrainedTokenizer:
         return arrays.as_lists(starts, ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(texts) if self._cache else self._encode_whole(texts)
+        if self._cache is None:
+            return self._encode_whole(texts)
+        return self._cache.encode(texts, self._encode_fragments)

@@ -9,7 +9,7 @@ holds the encoding of every prefix, takes linear time, and stays valid when byte
 import base64
 import os
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _stay_apart(ranks: Mapping[bytes, int], first: bytes, second: bytes) -> bool:
+    """Whether merging the bytes of both tokens gives those tokens; `first` may be empty."""
+    data = first + second
+    parts = [data[at : at + 1] for at in range(len(data))]
+    merges = [ranks.get(data[at : at + 2], _NO_RANK) for at in range(len(data) - 1)]
+    while (lowest := min(merges, default=_NO_RANK)) != _NO_RANK:
+        at = merges.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        for pair in range(max(at - 1, 0), min(at + 1, len(merges))):
+            merges[pair] = ranks.get(parts[pair] + parts[pair + 1], _NO_RANK)
+    return parts == ([first, second] if first else [second])
+
+
 class Vocabulary:
     """Tokens and their ranks. A token's rank is its ID, and lower ranks merge first."""
 
@@ -37,8 +51,8 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks = dict(ranks)
         self._longest = max(map(len, ranks))
-        self._can_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._cache = FragmentCache(self._encode_fragments)
+        self._can_follow = lru_cache(_CACHED_PAIRS)(partial(_stay_apart, self.ranks))
+        self._cache = FragmentCache()
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -49,19 +63,6 @@ class Vocabulary:
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
 
-    def _stay_apart(self, first: bytes, second: bytes) -> bool:
-        """Whether merging the bytes of both tokens gives those tokens; `first` may be empty."""
-        rank, data = self.ranks.get, first + second
-        parts = [data[at : at + 1] for at in range(len(data))]
-        merges = [rank(data[at : at + 2], _NO_RANK) for at in range(len(data) - 1)]
-        while (lowest := min(merges, default=_NO_RANK)) != _NO_RANK:
-            at = merges.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del merges[at]
-            for pair in range(max(at - 1, 0), min(at + 1, len(merges))):
-                merges[pair] = rank(parts[pair] + parts[pair + 1], _NO_RANK)
-        return parts == ([first, second] if first else [second])
-
     def extend(self, last_tokens: list[bytes], piece: bytes) -> None:
         """Complete the table of a prefix of the piece. Entry n is the last token of n bytes."""
         ranks, can_follow = self.ranks, self._can_follow
@@ -104,7 +105,7 @@ class Vocabulary:
         return arrays.as_lists(offsets[split.offsets], values)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, self._encode_fragments)
 
     @cached_property
     def _tokens(self) -> pa.Array:

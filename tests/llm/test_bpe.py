@@ -76,11 +76,12 @@ def test_a_full_cache_changes_no_result(vocabulary, library, monkeypatch):
 
 
 def test_odd_rows_survive_a_round_trip(spark, vocabulary, library):
-    encoded = bpe.encode(odd_documents(spark), vocabulary)
-    both = bpe.decode(encoded, vocabulary, keep=["doc_id", "ids"])
+    docs = odd_documents(spark)
     texts = [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS]
     expected = [(n, library.encode_ordinary(text), text.encode()) for n, text in texts]
-    assert_same_rows(both.collect(), expected)
+    assert_same_rows(bpe.round_trip(docs, vocabulary).collect(), expected)
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    assert_same_rows(decoded.collect(), [(n, text.encode()) for n, text in texts])
 
 
 def test_edits_append_replace_and_delete(spark, vocabulary, library):
