@@ -14,12 +14,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from deedbook.llm import arrays
-from deedbook.llm.tokens.fragments import SPLIT_PATTERN, FragmentCache, word_starts
+from deedbook.llm.tokens.fragments import FragmentCache, word_starts
+from deedbook.llm.tokens.splitting import split_into_pieces
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
 _NO_RANK = 1 << 31
 _CACHED_PAIRS = 1 << 18
 
@@ -98,7 +97,7 @@ class Vocabulary:
         return [encoded[piece] for piece in pieces]
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
-        split = pa.array(map(_SPLIT.findall, fragments.to_numpy(False)), pa.list_(pa.binary()))
+        split = pa.array(map(split_into_pieces, fragments.to_numpy(False)), pa.list_(pa.binary()))
         pieces = split.values.dictionary_encode()
         ids = pa.array(self._encode_pieces(pieces.dictionary.to_pylist()), pa.list_(pa.int32()))
         offsets, values = arrays.flatten(ids.take(pieces.indices))

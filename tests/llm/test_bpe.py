@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from deedbook.llm import queries
 from deedbook.llm.tokens import bpe, fragments
+from deedbook.llm.tokens.splitting import split_into_pieces
 from deedbook.llm.tokens.vocabulary import Vocabulary, tokenizer_file
 from tests.builders import table_rows
 from tests.compare import assert_same_rows, rows_of
@@ -52,6 +53,21 @@ def test_any_ranks_encode_as_in_the_library(tokens, text):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [expected]
 
 
+@pytest.mark.parametrize(("category", "member"), [(r"\p{L}", "a"), (r"\p{N}", "7"), (r"\s", "\n")])
+def test_every_code_point_has_the_class_that_the_library_gives_it(category, member):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    ranks = {bytes([value]): value for value in range(256)}
+    finder = tiktoken.Encoding("test", pat_str=category, mergeable_ranks=ranks, special_tokens={})
+    expected = set(finder.decode(finder.encode_ordinary("".join(characters))))
+    joining = {other for other in characters if len(split_into_pieces(member + other)) == 1}
+    assert not joining ^ expected
+
+
+def test_recently_assigned_letters_split_as_in_the_library(vocabulary, library):
+    texts = ["\U000323b0's", "a\ua7ce'll do", " \U00011de0't"]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
+
+
 def test_appending_a_byte_only_adds_an_entry_to_the_table(vocabulary, library):
     word, table = "antidisestablishmentarianism", [b""]
     for length in range(1, len(word) + 1):
