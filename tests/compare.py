@@ -34,8 +34,14 @@ def plain(value):
     return tuple(map(plain, value)) if isinstance(value, list | tuple) else value
 
 
+def _sort_key(row: tuple) -> tuple:
+    """Exact values first. Floats may differ in their last digits, so they only break ties."""
+    floats = [f"{value:.6e}" for value in row if type(value) is float]
+    return repr([value for value in row if type(value) is not float]), floats
+
+
 def _in_order(rows) -> list[tuple]:
-    return sorted(map(plain, rows), key=lambda row: repr([v for v in row if type(v) is not float]))
+    return sorted(map(plain, rows), key=_sort_key)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
