@@ -10,11 +10,15 @@ once, with a count, so a frequent one costs a shard one entry per block. The ent
 one block to one shard travel as arrays in one row, and their counts come back in the same order
 and so without keys. That takes about 9 bytes of shuffle per n-gram.
 
+With millions of blocks, one entry per block would overload a frequent n-gram's shard, and rows
+would shrink to single entries. So many blocks form teams, whose relays add up their n-grams on the
+way to the shards and deal out the counts on the way back. This changes no score.
+
 Words are lower-cased and separated by ASCII white space. N-grams are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -33,9 +37,12 @@ from deedbook.sources.scratch import materialise, tidy_run
 BACKOFF = 0.4
 _NGRAMS_PER_SHARD = 1 << 20
 _SHARDS_PER_TASK = 8
+# The most blocks that send to the shards without relays.
+_DIRECT_BLOCKS = 1 << 13
 
 _BLOCKS = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary ARRAY<BIGINT>, codes ARRAY<INT>"
 _NGRAMS = "block BIGINT, shard INT, hashes ARRAY<BIGINT>, counts ARRAY<INT>"
+_RELAYED = "block BIGINT, shard INT, hashes ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 _COUNT_TABLE = "shard INT, hashes ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 _JOINED = "block BIGINT, shard INT, counts ARRAY<BIGINT>"
 _SCORES = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE, matched ARRAY<BIGINT>"
@@ -58,6 +65,21 @@ class NgramModel:
         return spark.read.schema(_COUNT_TABLE).parquet(f"{self.path}/{n}-grams")
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """A written table of `count` tokenised blocks."""
+
+    table: DataFrame
+    count: int
+    n_words: int
+
+    @property
+    def shards(self) -> int:
+        """Enough shards for each to fit a task's memory, and to keep all tasks busy."""
+        tasks = task_count(self.table.sparkSession)
+        return max(math.ceil(self.n_words / _NGRAMS_PER_SHARD), _SHARDS_PER_TASK * tasks)
+
+
 def _tokenise(batch: pa.RecordBatch) -> Sequence:
     words = arrays.Words.of(pc.utf8_lower(batch["text"]))
     vocabulary = arrays.hash_strings(words.vocabulary)
@@ -65,16 +87,12 @@ def _tokenise(batch: pa.RecordBatch) -> Sequence:
     return [arrays.as_lists(np.array([0, len(column)]), column) for column in columns]
 
 
-def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The table of tokenised blocks, and the number of words in it."""
+def _blocks(docs: DataFrame) -> _Blocks:
     tokenised = map_batches(texts_of(docs), _tokenise, _BLOCKS)
-    blocks = materialise(tokenised.withColumn("block", F.monotonically_increasing_id()))
-    lengths = blocks.select(F.explode("lengths").alias("length"))
-    return blocks, lengths.agg(F.sum("length")).first()[0] or 0
-
-
-def _shards_for(spark: SparkSession, n_words: int) -> int:
-    return max(math.ceil(n_words / _NGRAMS_PER_SHARD), _SHARDS_PER_TASK * task_count(spark))
+    table = materialise(tokenised.withColumn("block", F.monotonically_increasing_id()))
+    words = F.expr("aggregate(lengths, 0L, (total, length) -> total + length)")
+    count, n_words = table.agg(F.count("*"), F.sum(words)).first()
+    return _Blocks(table, count, n_words or 0)
 
 
 def _ngrams_of(block: pa.RecordBatch | pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,21 +104,26 @@ def _ngrams_of(block: pa.RecordBatch | pa.Table, n: int) -> tuple[np.ndarray, np
     return ends, arrays.window_hashes(vocabulary[codes], n)[ends - (n - 1)]
 
 
+def _by_shard(sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, shards: int) -> Sequence:
+    """Sorted hashes and their counts as one row for each shard. Shards are ranges of hashes."""
+    shard = (((hashes >> 32) + (1 << 31)) * shards) >> 32
+    rows = arrays.run_offsets(shard)
+    return [
+        pa.repeat(sender, len(rows) - 1),
+        pa.array(shard[rows[:-1]], pa.int32()),
+        arrays.as_lists(rows, hashes),
+        arrays.as_lists(rows, counts),
+    ]
+
+
 def _explode(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Each block's distinct n-grams with their counts there. Shards are ranges of hashes."""
+    """Each block's distinct n-grams with their counts there."""
 
     def of_block(block: pa.RecordBatch) -> Sequence:
         hashes = np.sort(_ngrams_of(block, n)[1])
         runs = arrays.run_offsets(hashes)
-        hashes = hashes[runs[:-1]]
-        shard = (((hashes >> 32) + (1 << 31)) * shards) >> 32
-        rows = arrays.run_offsets(shard)
-        return (
-            pa.repeat(block["block"][0], len(rows) - 1),
-            pa.array(shard[rows[:-1]], pa.int32()),
-            arrays.as_lists(rows, hashes),
-            arrays.as_lists(rows, np.diff(runs).astype(np.int32)),
-        )
+        counts = np.diff(runs).astype(np.int32)
+        return _by_shard(block["block"][0], hashes[runs[:-1]], counts, shards)
 
     def of_batch(batch: pa.RecordBatch) -> Sequence:
         parts = [of_block(batch.slice(row, 1)) for row in range(batch.num_rows)]
@@ -138,6 +161,38 @@ def _join_model_counts(ngrams: pa.Table, table: pa.Table) -> pa.Table:
     return _with_counts(ngrams, counts.to_numpy())
 
 
+def _deal_back(ngrams: pa.Table, joined: pa.Table) -> pa.Table:
+    counts = arrays.flatten(joined.sort_by("shard")["counts"])[1]
+    return _with_counts(ngrams, counts[_total(ngrams)[2]])
+
+
+def _send(blocks: _Blocks, n: int, shards: int) -> tuple[DataFrame, Callable]:
+    """The n-grams as they reach the shards, and what takes joined counts back to their blocks.
+
+    A relay serves one team for one range of hashes, and the shards take it for a block. Both a
+    relay and a shard then hear from about the square root of the number of blocks.
+    """
+    if blocks.count <= _DIRECT_BLOCKS:
+        return _explode(blocks.table, n, shards), lambda joined: joined
+    teams = math.ceil(math.sqrt(blocks.count))
+    ranges = math.ceil(blocks.shards / teams)
+    relay = F.pmod(F.xxhash64("block"), F.lit(teams)) * ranges + F.col("shard")
+    exploded = _explode(blocks.table, n, ranges)
+
+    def at_relays():
+        return exploded.withColumn("relay", relay).groupBy("relay")
+
+    def add_up(ngrams: pa.Table) -> pa.Table:
+        hashes, counts, _ = _total(ngrams)
+        rows = _by_shard(ngrams["relay"][0], hashes, counts, shards)
+        return pa.table(rows, ["block", "shard", "hashes", "counts"])
+
+    def back(joined: DataFrame) -> DataFrame:
+        return at_relays().cogroup(joined.groupBy("block")).applyInArrow(_deal_back, _JOINED)
+
+    return at_relays().applyInArrow(add_up, _RELAYED), back
+
+
 def _counts_by_position(
     block: pa.Table, joined: pa.Table, n: int, owner: np.ndarray, leave_out: bool
 ) -> np.ndarray:
@@ -205,23 +260,26 @@ def score_against_rest(docs: DataFrame, order: int = 3, backoff: float = BACKOFF
     longest known n-gram of 0, 1, ... words) and `perplexity`. A text without words scores 0 and has
     a null perplexity.
     """
-    blocks, n_words = _blocks(docs)
-    shards = _shards_for(docs.sparkSession, n_words)
-    joined = [
-        _explode(blocks, n, shards).groupBy("shard").applyInArrow(_join_own_counts, _JOINED)
-        for n in range(1, order + 1)
-    ]
-    return _sum_per_document(blocks, joined, n_words=n_words, backoff=backoff, leave_out=True)
+    blocks = _blocks(docs)
+
+    def join(n: int) -> DataFrame:
+        ngrams, back = _send(blocks, n, blocks.shards)
+        return back(ngrams.groupBy("shard").applyInArrow(_join_own_counts, _JOINED))
+
+    joined = [join(n) for n in range(1, order + 1)]
+    return _sum_per_document(
+        blocks.table, joined, n_words=blocks.n_words, backoff=backoff, leave_out=True
+    )
 
 
 def count_ngrams(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
     """Write the count tables of a corpus to a new folder, to score other documents by."""
     spark = docs.sparkSession
     with tidy_run(spark):
-        blocks, n_words = _blocks(docs)
-        shards = _shards_for(spark, n_words)
+        blocks = _blocks(docs)
+        shards, n_words = blocks.shards, blocks.n_words
         for n in range(1, order + 1):
-            sharded = _explode(blocks, n, shards).groupBy("shard")
+            sharded = _send(blocks, n, shards)[0].groupBy("shard")
             sharded.applyInArrow(_count_shard, _COUNT_TABLE).write.parquet(f"{path}/{n}-grams")
     summary = spark.createDataFrame([(order, shards, n_words)], ["order", "shards", "n_words"])
     summary.write.parquet(f"{path}/summary")
@@ -232,19 +290,19 @@ def count_ngrams(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
 def score_against(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
     """Score documents under another corpus's counts; see `score_against_rest` for the result."""
     spark = docs.sparkSession
-    blocks, n_words = _blocks(docs)
+    blocks = _blocks(docs)
     # Where the documents outnumber the model, each of its shards serves several groups of blocks.
-    lanes = max(1, math.ceil(n_words / (model.shards * _NGRAMS_PER_SHARD)))
+    lanes = max(1, math.ceil(blocks.n_words / (model.shards * _NGRAMS_PER_SHARD)))
     own_lane = F.pmod(F.hash("block"), F.lit(lanes))
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    joined = [
-        _explode(blocks, n, model.shards)
-        .withColumn("lane", own_lane)
-        .groupBy("shard", "lane")
-        .cogroup(model.counts(spark, n).withColumn("lane", every_lane).groupBy("shard", "lane"))
-        .applyInArrow(_join_model_counts, _JOINED)
-        for n in range(1, model.order + 1)
-    ]
+
+    def join(n: int) -> DataFrame:
+        ngrams, back = _send(blocks, n, model.shards)
+        asked = ngrams.withColumn("lane", own_lane).groupBy("shard", "lane")
+        known = model.counts(spark, n).withColumn("lane", every_lane).groupBy("shard", "lane")
+        return back(asked.cogroup(known).applyInArrow(_join_model_counts, _JOINED))
+
+    joined = [join(n) for n in range(1, model.order + 1)]
     return _sum_per_document(
-        blocks, joined, n_words=model.n_words, backoff=backoff, leave_out=False
+        blocks.table, joined, n_words=model.n_words, backoff=backoff, leave_out=False
     )

@@ -35,6 +35,13 @@ def scored(text: str | None, counts: Counter, order: int) -> tuple:
     return len(words), matched, total
 
 
+@pytest.fixture(params=["direct", "relayed"])
+def route(request, monkeypatch):
+    """Run a test once as it is, and once as if the corpus had too many blocks to send directly."""
+    if request.param == "relayed":
+        monkeypatch.setattr(backoff, "_DIRECT_BLOCKS", 1)
+
+
 def test_a_score_worked_out_by_hand(spark):
     first = backoff.score_against_rest(documents(spark, "A b c d", "a b x b c")).where("doc_id = 1")
     expected = (1 / 5) * (1 / 1) * (0.4 * 1 / 2) * (0.4**3 / 5)
@@ -53,18 +60,26 @@ def test_scores_against_the_rest_equal_brute_force(spark, order):
     assert_same_rows(rows_of(scores, *COLUMNS), expected)
 
 
-def test_odd_rows_are_documents_of_their_own(spark):
+def test_odd_rows_are_documents_of_their_own(spark, route):
     counts = counts_of([text for _, text, *_ in ODD_ROWS], 3)
     expected = [(n, *scored(text, counts - counts_of([text], 3), 3)) for n, text, *_ in ODD_ROWS]
     assert_same_rows(rows_of(backoff.score_against_rest(odd_documents(spark)), *COLUMNS), expected)
 
 
+def test_relays_spare_a_shard_most_entries_of_a_word_that_every_block_has(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "_DIRECT_BLOCKS", 1)
+    docs = spark.range(16, numPartitions=16).selectExpr("id AS doc_id", "'the the' AS text")
+    ngrams, _ = backoff._send(backoff._blocks(docs), 1, shards=8)
+    entries = [count for row in ngrams.collect() for count in row.counts]
+    assert len(entries) <= 4 and sum(entries) == 32
+
+
 def test_a_corpus_without_words_has_no_perplexities(spark):
     scores = backoff.score_against_rest(documents(spark, None, " "))
     assert rows_of(scores, "log10_score", "perplexity") == [(0.0, None)] * 2
 
 
-def test_a_saved_model_scores_other_documents(spark, tmp_path, monkeypatch):
+def test_a_saved_model_scores_other_documents(spark, tmp_path, monkeypatch, route):
     known, new = ([prose(seed + shift, 50, vocabulary=9) for seed in range(9)] for shift in (0, 7))
     backoff.count_ngrams(documents(spark, *known).repartition(3), str(tmp_path))
     model = backoff.NgramModel.load(spark, str(tmp_path))
