@@ -8,14 +8,14 @@
 5. The tiles' spanning forests are merged into connected components.
 
 Nothing is sampled or capped, and the only approximation is that shingles are 64-bit hashes. Exact
-copies cost linear work. Counting the links within a group of n different near copies takes
-n * n / 2 comparisons, which are spread over tiles.
+copies cost linear work, and so do near copies that are close enough to their common text to be
+sure of linking (see `cliques`). Each looser one is compared with all of its group, over many tiles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.jaccard import candidates, tiles
+from deedbook.llm.jaccard import candidates, cliques, tiles
 from deedbook.llm.jaccard.cells import gather_cells
 from deedbook.llm.jaccard.shingles import Similarity
 from deedbook.llm.tables import packed_row, row_key
@@ -26,10 +26,19 @@ from deedbook.operators.skew import spread_join
 from deedbook.sources.scratch import materialise
 
 
+def _forests(sets: DataFrame, similarity: Similarity, strip_sets: int) -> DataFrame:
+    """Rows that tie a `set_id` to a `root`, and whose `links` add up to all links of the set."""
+    cells = gather_cells(sets, similarity)
+    sure = cliques.find_cliques(sets, cells, similarity, strip_sets)
+    if sure is None:
+        return tiles.compare_in_tiles(sets, cells, similarity, strip_sets)
+    compared = tiles.compare_in_tiles(sets, cliques.set_apart(cells, sure), similarity, strip_sets)
+    return compared.unionByName(cliques.clique_links(sure))
+
+
 def _linked_sets(sets: DataFrame, similarity: Similarity, strip_sets: int) -> DataFrame:
     """Per set with a link: its number of `links`, and the first document of its component."""
-    cells = gather_cells(sets, similarity)
-    forests = materialise(tiles.compare_in_tiles(sets, cells, similarity, strip_sets))
+    forests = materialise(_forests(sets, similarity, strip_sets))
     components = connected_components(forests, "set_id", "root").toDF("set_id", "component")
     linked = materialise(
         forests.groupBy("set_id")

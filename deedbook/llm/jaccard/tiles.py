@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm import arrays
@@ -17,6 +17,16 @@ _STRIP_SHINGLES = 1 << 19
 _BITS_PER_SHINGLE = 4
 
 
+def strip_count(strip_sets: int) -> Column:
+    """An aggregate: the number of `strips` that a group of sets is dealt into."""
+    by_sets, by_shingles = F.count("*") / strip_sets, F.sum("size") / _STRIP_SHINGLES
+    return F.ceil(F.greatest(by_sets, by_shingles)).alias("strips")
+
+
+def strip_of_set() -> Column:
+    return F.pmod(F.xxhash64("set_id"), "strips")
+
+
 def bitmaps(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """One row of 64-bit words per set, in which each shingle has toggled one hashed bit.
 
@@ -90,11 +100,10 @@ def compare_in_tiles(
 
     A set lies in one strip, so a pair meets in one tile only. Pairs never leave their tile.
     """
-    strips = f"ceil(greatest(count(*) / {strip_sets}, sum(size) / {_STRIP_SHINGLES})) AS strips"
-    strip_counts = materialise(cells.members.groupBy("cell").agg(F.expr(strips)))
+    strip_counts = materialise(cells.members.groupBy("cell").agg(strip_count(strip_sets)))
     placed = spread_join(cells.members, strip_counts, ["cell"], spread_by="set_id")
     return (
-        placed.selectExpr("set_id", "cell", "pmod(xxhash64(set_id), strips) AS strip")
+        placed.select("set_id", "cell", strip_of_set().alias("strip"))
         .join(candidates.select("set_id", "copies", "shingles"), "set_id")
         .join(_tiles(cells, strip_counts), ["cell", "strip"])
         .select("tile", "is_right", "set_id", "copies", "shingles")

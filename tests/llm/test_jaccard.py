@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deedbook.llm import arrays
-from deedbook.llm.jaccard import candidates, tiles
+from deedbook.llm.jaccard import candidates, cliques, tiles
 from deedbook.llm.jaccard.cells import gather_cells
 from deedbook.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from deedbook.llm.jaccard.shingles import Similarity
@@ -87,16 +87,39 @@ def test_a_passage_in_every_text_makes_none_of_them_a_candidate(spark):
     assert rows_of(screened, "first.doc_id") == [(1,), (51,)]
 
 
+def candidates_among(docs):
+    summaries = candidates.summarise(docs, Similarity())
+    screened = candidates.screen(candidates.distinct_sets(summaries), summaries)
+    return candidates.with_shingles(screened, docs, Similarity())
+
+
 def test_hundreds_of_near_copies_fall_into_a_few_cells(spark):
     chance, words = random.Random(1), prose(1, 150).split()
     texts = [" ".join("x" if chance.random() < 0.02 else w for w in words) for _ in range(600)]
-    docs = documents(spark, *texts)
-    summaries = candidates.summarise(docs, Similarity())
-    screened = candidates.screen(candidates.distinct_sets(summaries), summaries)
-    cells = gather_cells(candidates.with_shingles(screened, docs, Similarity()), Similarity())
+    cells = gather_cells(candidates_among(documents(spark, *texts)), Similarity())
     assert cells.members.count() > 450 and cells.pairs.count() <= 10
 
 
+def test_thousands_of_close_copies_are_linked_without_any_tile(spark):
+    text = prose(1, 60)
+    sets = candidates_among(documents(spark, *(f"{text} visitor {n}" for n in range(3_000))))
+    cells = gather_cells(sets, Similarity())
+    sure = cliques.find_cliques(sets, cells, Similarity(), tiles.STRIP_SETS)
+    assert rows_of(cliques.clique_links(sure), "links") == [(2_999,)] * 3_000
+    rest = cliques.set_apart(cells, sure)
+    assert tiles.compare_in_tiles(sets, rest, Similarity(), tiles.STRIP_SETS).isEmpty()
+
+
+def test_copies_on_both_sides_of_the_edge_of_a_clique_equal_brute_force(spark):
+    words = [f"w{n}" for n in range(112)]
+    texts = [" ".join([*words, f"visitor{n}"]) for n in range(150)] * 2
+    for change in range(1, 28):
+        texts += [" ".join(words[change:]), " ".join(words[:-change])]
+        texts.append(" ".join(words + [f"x{change}-{n}" for n in range(change)]))
+    found = jaccard_join(documents(spark, *texts), strip_sets=32)
+    assert_same_rows(found.collect(), brute_force(list(enumerate(texts, start=1))))
+
+
 @given(*[st.sets(st.integers(-300, 300), min_size=1)] * 2)
 def test_bitmaps_never_bound_an_overlap_too_low(one, other):
     sizes = np.array([len(one), len(other)])
