@@ -55,15 +55,18 @@ def _overlaps(offsets: np.ndarray, shingles: np.ndarray, row: int, others: np.nd
 
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the left strip with the right one, or with itself if there is none."""
-    tile = tile.sort_by("is_right")
+    """Compare the left strip with the right one, or on the diagonal with itself.
+
+    Strips are dealt by a hash, so either may be empty.
+    """
+    tile, is_diagonal = tile.sort_by("is_right"), tile["is_diagonal"][0].as_py()
     offsets, shingles = arrays.flatten(tile["shingles"])
     sizes, signatures = np.diff(offsets), bitmaps(offsets, shingles)
     copies, roots = tile["copies"].to_numpy(), tile["set_id"].to_numpy().copy()
     links = np.zeros(len(tile), np.int64)
     n_left = len(tile) - int(tile["is_right"].to_numpy().sum())
     for row in range(min(n_left, len(tile) - 1)):
-        others = np.arange(n_left if n_left < len(tile) else row + 1, len(tile))
+        others = np.arange(row + 1 if is_diagonal else n_left, len(tile))
         bounds = overlap_bounds(signatures, sizes, row, others)
         others = others[similarity.links(bounds, sizes[row], sizes[others])]
         if not len(others):
@@ -102,11 +105,12 @@ def compare_in_tiles(
     """
     strip_counts = materialise(cells.members.groupBy("cell").agg(strip_count(strip_sets)))
     placed = spread_join(cells.members, strip_counts, ["cell"], spread_by="set_id")
+    is_diagonal = "tile.cell = tile.other_cell AND tile.strip = tile.other_strip AS is_diagonal"
     return (
         placed.select("set_id", "cell", strip_of_set().alias("strip"))
         .join(candidates.select("set_id", "copies", "shingles"), "set_id")
         .join(_tiles(cells, strip_counts), ["cell", "strip"])
-        .select("tile", "is_right", "set_id", "copies", "shingles")
+        .selectExpr("tile", is_diagonal, "is_right", "set_id", "copies", "shingles")
         .groupBy("tile")
         .applyInArrow(
             lambda tile: _compare(tile.drop_columns("tile"), similarity),

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -132,3 +133,10 @@ def test_bitmaps_rule_out_unrelated_sets_of_one_size():
     signatures = tiles.bitmaps(arrays.offsets_of(sizes), shingles)
     bounds = tiles.overlap_bounds(signatures, sizes, 0, np.arange(1, 50))
     assert not Similarity().links(bounds, 200, 200).any()
+
+
+@pytest.mark.parametrize(("is_diagonal", "links"), [(True, [1, 1]), (False, [])])
+def test_a_strip_that_meets_an_empty_one_is_not_compared_with_itself_again(is_diagonal, links):
+    row = {"is_diagonal": is_diagonal, "is_right": False, "copies": 1}
+    tile = pa.Table.from_pylist([{**row, "set_id": n, "shingles": [*range(n)]} for n in (9, 10)])
+    assert tiles._compare(tile, Similarity())["links"].to_pylist() == links
