@@ -43,9 +43,11 @@ def _with_rules_to_run(
     return rows.select("carried", "text", numbers.alias("rules"))
 
 
-def _verify(text: str, numbers: Sequence[int], rules: Sequence[Rule]) -> list[Span]:
-    found = sorted((start, n, end) for n in numbers for start, end in rules[n].spans(text))
-    return [(rules[number].kind, start, end) for start, number, end in found]
+def _verify(
+    text: str, numbers: Sequence[int], rules: Sequence[Rule], secret_only: bool = False
+) -> list[Span]:
+    found = [(start, n, end) for n in numbers for start, end in rules[n].spans(text, secret_only)]
+    return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
 def find_secrets(
@@ -88,7 +90,8 @@ def redact_secrets(
 
     def redact(texts: pa.Array, numbers: pa.Array) -> Sequence:
         rows = zip(texts.to_pylist(), numbers.to_pylist())
-        return [[_redacted(text, _verify(text, run, rules), placeholder) for text, run in rows]]
+        found = ((text, _verify(text, run, rules, secret_only=True)) for text, run in rows)
+        return [[_redacted(text, spans, placeholder) for text, spans in found]]
 
     # The row travels without its text, and only remembers whether it had one.
     shell = packed_row().withField("text", F.isnotnull("text"))

@@ -103,8 +103,8 @@ def test_a_stored_index_serves_a_later_rule(spark, tmp_path):
 
 def test_base_spans_worked_out_by_hand(spark, tmp_path):
     expected = {
-        '\U0001f600 TOKEN = "' + "a" * 24: "assign:11:35,hex:11:35",
-        "secret:AKIA" + "X" * 16: "assign:7:27,access:7:27",
+        '\U0001f600 TOKEN = "' + "a" * 24: "assign:2:35,hex:11:35",
+        "secret:AKIA" + "X" * 16: "assign:0:27,access:7:27",
         "passwd=12345 AKIA" + "X" * 15 + " " + "a" * 23: "",
         "token=token: the-short-match-used-this-up": "",
         "\N{LATIN SMALL LETTER LONG S}ecret=not-ascii": "",
@@ -116,6 +116,14 @@ def test_base_spans_worked_out_by_hand(spark, tmp_path):
         assert list(row[1:]) == [*counts, hashlib.sha256(spans.encode()).hexdigest(), spans]
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark):
+    docs = documents(spark, 'é "ApiKey" : "made-up", password=short, passwd=sixsix')
+    assert rows_of(find_secrets(docs)) == [(1, (("assign", 3, 21), ("assign", 40, 53)))]
+    assert rows_of(redact_secrets(docs), "text") == [
+        ('é "ApiKey" : "[REDACTED]", password=short, passwd=[REDACTED]',)
+    ]
+
+
 def test_overlapping_secrets_get_one_placeholder(spark):
     texts = [f"é token=x{'a' * 24}x and {EXAMPLES['access']}.", EXAMPLES["private_key"] + " after"]
     redacted = redact_secrets(documents(spark, *texts))
