@@ -49,6 +49,10 @@ def _id(run: str, *parts: str) -> Column:
     return F.concat_ws("/", F.lit(run), *parts).alias("_id")
 
 
+def _is_of(run: str) -> Column:
+    return F.col("_id").startswith(f"{run}/")
+
+
 def read_properties(spark: SparkSession, source: ExternalTable, where: Column | None = None):
     """Property documents as keyed rows. `doc_id`, their order, is null in those that lack it."""
     members = ", ".join(f"{member} STRING" for member in PROPERTY_MEMBERS.values())
@@ -88,14 +92,26 @@ def _raise_counters(target: ExternalTable, properties: DataFrame) -> None:
     target.append(materialise(raised.selectExpr("outcode AS _id", "value")))
 
 
+def _postcode_filter(source: ExternalTable, manifest: DataFrame) -> Column | None:
+    """A filter that spares a database the documents of other postcodes; None if it would not help.
+
+    A file reader would compare every document with every listed postcode. The join that follows
+    selects the same documents with one lookup each.
+    """
+    if source.is_files():
+        return None
+    listed = [postcode for (postcode,) in manifest.take(_MAX_PUSHED_POSTCODES + 1)]
+    if len(listed) > _MAX_PUSHED_POSTCODES:
+        return None
+    return F.col("Postcode").isin(listed) | F.isnull("Postcode")
+
+
 def _candidates(source: ExternalTable, sales: DataFrame, count: int, rules: LoadRules) -> DataFrame:
     """The stored documents that the sales may match, read from the source once."""
     spark, pushed = sales.sparkSession, None
     if rules.lookup == Lookup.POSTCODE:
         manifest = materialise(postcode_manifest(sales))
-        listed = [postcode for (postcode,) in manifest.take(_MAX_PUSHED_POSTCODES + 1)]
-        if len(listed) <= _MAX_PUSHED_POSTCODES:
-            pushed = F.col("Postcode").isin(listed) | F.isnull("Postcode")
+        pushed = _postcode_filter(source, manifest)
     stored = read_properties(spark, source, pushed)
     stored = materialise(prune_to_keys(stored, sales, "property_key", count))
     if rules.lookup == Lookup.POSTCODE:
@@ -104,26 +120,27 @@ def _candidates(source: ExternalTable, sales: DataFrame, count: int, rules: Load
 
 
 def _assignments(
-    collections: Collections, run: str, sales: DataFrame, count: int, rules: LoadRules
+    collections: Collections, run: str, sales: DataFrame, count: int, rules: LoadRules, rerun: bool
 ) -> DataFrame:
     """IDs as if the run had written nothing yet, except that those it did write stand.
 
     Counters are written last. So either they are still as the first attempt found them, or every
     new property is there already.
     """
-    spark, is_own = sales.sparkSession, F.col("_id").startswith(f"{run}/")
+    spark, is_own = sales.sparkSession, _is_of(run)
     is_earlier = ~is_own | F.isnull("_id")
     starts = read_counters(spark, collections.counters)
     if rules.number_after == NumberAfter.HIGH_MARK:
         starts = high_marks(starts, read_properties(spark, collections.properties, is_earlier))
     candidates = _candidates(collections.properties, sales, count, rules).where(is_earlier)
+    keys = changes.assign_keys(sales, candidates, materialise(starts), rules)
+    if not rerun:
+        return keys
     written = read_properties(spark, collections.properties, is_own).selectExpr(
         "property_key", "property_id AS written_id"
     )
-    return (
-        changes.assign_keys(sales, candidates, materialise(starts), rules)
-        .join(written, "property_key", "left")
-        .withColumn("property_id", F.coalesce("written_id", "property_id"))
+    return keys.join(written, "property_key", "left").withColumn(
+        "property_id", F.coalesce("written_id", "property_id")
     )
 
 
@@ -135,13 +152,17 @@ def update_collections(
         raise ValueError(f"the name of a run must not hold a slash: {run!r}")
     spark = lines.sparkSession
     sales, rejects = take_in(parse_region(lines, rules.region), rules)
-    last_id = read_properties(spark, collections.properties).agg(F.max("doc_id")).first()[0]
+    stored = read_properties(spark, collections.properties)
+    last_id, rerun = stored.agg(F.max("doc_id"), F.count_if(_is_of(run)) > 0).first()
     sales, count, _ = changes.number_after(sales, last_id or 0, rules.file_by_file)
-    keys = materialise(_assignments(collections, run, sales, count, rules))
+    keys = materialise(_assignments(collections, run, sales, count, rules, rerun))
 
     new = changes.property_rows(keys)
     documents = new.select(_id(run, "property_id"), "doc_id", *as_members(PROPERTY_MEMBERS))
-    collections.properties.append_missing(documents, f"{run}/")
+    if rerun:
+        collections.properties.append_missing(documents, f"{run}/")
+    else:
+        collections.properties.append(documents)
 
     homes = keys.where("property_id IS NOT NULL").select(
         "property_key", "property_id", "is_new", "postcode"

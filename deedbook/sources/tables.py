@@ -26,6 +26,7 @@ STORE_TABLES = {
     "stored_transactions": "transactions",
     "id_counters": "counters",
 }
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -58,6 +59,10 @@ class ExternalTable:
     format: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
+    def is_files(self) -> bool:
+        """Whether the table is plain files, which have no index to look values up in."""
+        return self.format.lower() in _FILE_FORMATS
+
     def scan(
         self,
         spark: SparkSession,

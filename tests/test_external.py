@@ -81,6 +81,33 @@ def test_a_later_run_builds_on_an_earlier_one_which_can_still_be_repeated(spark,
     assert counters == [("B1", 43), ("ZZ9", 2)]
 
 
+@pytest.fixture
+def property_reads(filled, monkeypatch):
+    """The filter of each read of the properties, as text."""
+    scan, filters = ExternalTable.scan, []
+
+    def recorded_scan(table, spark, columns, where=None, may_be_new=False):
+        if table == filled.properties:
+            filters.append("" if where is None else str(where))
+        return scan(table, spark, columns, where, may_be_new)
+
+    monkeypatch.setattr(ExternalTable, "scan", recorded_scan)
+    return filters
+
+
+def test_property_files_are_read_twice_and_without_a_postcode_list(spark, filled, property_reads):
+    external.update_collections(filled, "january", lines(spark, *MONTH), RULES)
+    assert property_reads == ["", ""]
+    assert contents(spark, filled) == UPDATED
+
+
+def test_a_database_is_asked_for_the_month_s_postcodes(spark, filled, property_reads, monkeypatch):
+    monkeypatch.setattr(ExternalTable, "is_files", lambda table: False)
+    external.update_collections(filled, "january", lines(spark, *MONTH), RULES)
+    assert "B1 1AA" in property_reads[-1]
+    assert contents(spark, filled) == UPDATED
+
+
 def test_a_mistyped_collection_is_not_taken_for_an_empty_one(spark, collections):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         external.update_collections(collections, "january", lines(spark, *MONTH))
