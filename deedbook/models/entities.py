@@ -1,18 +1,24 @@
 """Resolve sales into dwellings, by the match rules that reviewed pairs bear out.
 
 A rule says that addresses are one dwelling if they agree on certain standardised fields. Rules are
-accepted one by one, each on the reviews that only it would join. Every address is then linked to
-the first one of its block under each rule, so no pairs are formed however large a block is.
+accepted one by one, each on the reviews that only it would join. Every sale is then linked to the
+first one of its block under each rule, so no pairs are formed however large a block is. Only
+reviewed sales are shuffled with their addresses; all others are linked by hashes and `seq` alone.
 """
 
 from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.keys import outcode_of
+from deedbook.operators.cleaning import with_column_once
 from deedbook.operators.graph import connected_components
-from deedbook.operators.skew import spread_join
+from deedbook.operators.ordering import in_order
+from deedbook.operators.skew import prune_to_keys, spread_join
 from deedbook.plans.quality.mending import standard_spelling
 from deedbook.schema import ADDRESS_FIELDS
 from deedbook.sources.scratch import materialise
@@ -28,30 +34,45 @@ MATCH_RULES = (
     "paon saon? street district",
     "paon postcode",
 )
+_RULE_FIELDS = [rule.replace("?", "").split() for rule in MATCH_RULES]
+# A block is named by a hash of 128 bits, in two halves.
+_BLOCK = ("upper_half", "lower_half")
+# The share of the sales that is searched for hot blocks. It only decides how work is divided.
+_SEARCHED_SHARE = 0.05
 
 
-def _with_blocks(addresses: DataFrame) -> DataFrame:
-    """Add `blocks`: for each rule a hash of its fields, or null if a needed one is empty."""
-    blocks = []
-    for rule in MATCH_RULES:
-        needed = " AND ".join(f"{name} <> ''" for name in rule.split() if not name.endswith("?"))
-        fields = F.to_json(F.struct(*rule.replace("?", "").split()))
-        blocks.append(F.when(F.expr(needed), F.unhex(F.md5(fields))))
-    standard = standard_spelling(addresses).withColumn("outcode", outcode_of("postcode"))
-    return standard.withColumn("blocks", F.array(*blocks))
+def _with_address(sales: DataFrame) -> DataFrame:
+    """Add `address`: the standardised fields that the rules compare."""
+    standard = standard_spelling(sales).withColumn("outcode", outcode_of("postcode"))
+    return with_column_once(standard, "address", F.struct(*sorted(set().union(*_RULE_FIELDS))))
 
 
-def _agreements(reviews: DataFrame, members: DataFrame, addresses: DataFrame) -> list:
+def _applies(rule: int) -> Column:
+    """Whether `address` has all the fields that the rule needs."""
+    needed = (name for name in MATCH_RULES[rule].split() if not name.endswith("?"))
+    return reduce(and_, (F.col("address")[name] != "" for name in needed))
+
+
+def _none_applies(rules: Iterable[int]) -> Column:
+    return ~reduce(or_, map(_applies, rules), F.lit(False))
+
+
+def _agreements(reviews: DataFrame, sales: DataFrame) -> list:
     """How many reviews there are of each verdict and of each set of rules that would join them."""
+    named = reviews.selectExpr("explode(array(left_seq, right_seq)) AS seq")
+    named = named.withColumn("seq", F.col("seq").try_cast(sales.schema["seq"].dataType))
+    reviewed = prune_to_keys(sales, named, "seq", named.count())
+    addresses = materialise(_with_address(reviewed).select("seq", "address"))
     pairs = reviews
-    for side in ("left", "right"):
-        sale = members.selectExpr(f"seq AS {side}_seq", "node")
-        located = spread_join(pairs, sale, [f"{side}_seq"], spread_by="review_id", like=reviews)
-        blocks = addresses.selectExpr("node", f"blocks AS {side}_blocks")
-        pairs = spread_join(materialise(located), blocks, ["node"], spread_by="review_id")
-        pairs = pairs.drop("node")
-    agrees = F.expr("zip_with(left_blocks, right_blocks, (a, b) -> coalesce(a = b, false))")
-    return pairs.groupBy(agrees, "same_property").count().collect()
+    for side, name in (("left_seq", "address"), ("right_seq", "other")):
+        pairs = spread_join(
+            pairs, addresses.toDF(side, name), [side], spread_by="review_id", like=reviews
+        )
+    agrees = [
+        _applies(rule) & F.expr(" AND ".join(f"address.{name} = other.{name}" for name in fields))
+        for rule, fields in enumerate(_RULE_FIELDS)
+    ]
+    return pairs.groupBy(F.array(*agrees), "same_property").count().collect()
 
 
 def choose_rules(agreements: list, min_precision: float) -> list[int]:
@@ -67,12 +88,57 @@ def choose_rules(agreements: list, min_precision: float) -> list[int]:
     return chosen
 
 
-def _entities(addresses: DataFrame, rules: list[int]) -> DataFrame:
-    accepted = F.filter("blocks", lambda block, rule: rule.isin(rules) & block.isNotNull())
-    entries = addresses.select("node", F.explode(accepted).alias("block"))
-    firsts = entries.groupBy("block").agg(F.min("node").alias("first"))
-    links = spread_join(entries, firsts, ["block"], spread_by="node")
-    return connected_components(links, "node", "first")
+def _block(kind: int, fields: Iterable[str]) -> Column:
+    values = F.lit(kind), *fields
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in _BLOCK))
+
+
+def _entries(sales: DataFrame, rules: list[int]) -> DataFrame:
+    """A row for each block of each sale. Where no rule applies, the exact address is the block.
+
+    A rule is left out where one on only some of its fields applies, whose block holds all of its.
+    """
+    blocks = [F.when(_none_applies(rules), F.col("as_written"))]
+    for rule in rules:
+        fields = _RULE_FIELDS[rule]
+        looser = (other for other in rules if set(_RULE_FIELDS[other]) < set(fields))
+        block = _block(rule, (f"address.{name}" for name in fields))
+        blocks.append(F.when(_applies(rule) & _none_applies(looser), block))
+    located = _with_address(sales.withColumn("as_written", _block(-1, ADDRESS_FIELDS)))
+    entries = located.select("seq", F.explode(F.array(*blocks)).alias("block"))
+    return entries.where("block IS NOT NULL").select("seq", "block.*")
+
+
+def _links(sales: DataFrame, rules: list[int]) -> DataFrame:
+    """Each `seq` with the `first` sale of every block that it shares, and the lowest as `node`.
+
+    Most sales have only one first. They follow their node and add no edge to the graph.
+    """
+    searched = _entries(sales.sample(_SEARCHED_SHARE, seed=0), rules)
+    blocks = in_order(_entries(sales, rules), _BLOCK, ["seq"], like=searched)
+    shared = blocks.lowest("first", F.col("seq")).size("sales").rows().where("sales > 1")
+    firsts = shared.select("seq", "first").repartition("seq").distinct()
+    return firsts.withColumn("node", F.min("first").over(Window.partitionBy("seq")))
+
+
+def _entities(sales: DataFrame, rules: list[int]) -> DataFrame:
+    """One row per `seq`, with `entity_seq` and `entity_sales`."""
+    links = materialise(_links(sales, rules))
+    nodes = links.where("first = node").drop("first")
+    members = sales.groupBy("seq").agg(F.count("*").alias("copies")).join(nodes, "seq", "left")
+    components = connected_components(links, "node", "first")
+    resolved = materialise(
+        spread_join(
+            members.withColumn("node", F.coalesce("node", "seq")),
+            components,
+            ["node"],
+            "left",
+            spread_by="seq",
+            like=nodes,
+        ).selectExpr("seq", "copies", "coalesce(component, node) AS entity_seq")
+    )
+    sizes = resolved.groupBy("entity_seq").agg(F.sum("copies").alias("entity_sales"))
+    return spread_join(resolved, sizes, ["entity_seq"], spread_by="seq").drop("copies")
 
 
 def resolve_entities(sales: DataFrame, reviews: DataFrame, min_precision: float = 0.7) -> DataFrame:
@@ -80,27 +146,15 @@ def resolve_entities(sales: DataFrame, reviews: DataFrame, min_precision: float
 
     Sales at exactly the same address always stay together. Unless the reviews hold both verdicts
     on sales that exist, there is nothing to learn from and each key is one dwelling.
+    `sales` is read several times, so it should be a scan of written files.
     """
-    address = F.struct(*ADDRESS_FIELDS).alias("address")
-    sales = materialise(sales.select("seq", "property_key", address))
-    distinct = sales.groupBy("address").agg(F.min("seq").alias("node"))
-    addresses = materialise(
-        _with_blocks(distinct.select("*", "address.*")).select("address", "node", "blocks")
-    )
-    members = spread_join(sales, addresses.drop("blocks"), ["address"], spread_by="seq")
-    members = materialise(members.drop("address"))
-
-    agreements = _agreements(reviews.where("same_property IS NOT NULL"), members, addresses)
+    keyed, located = sales.select("seq", "property_key"), sales.select("seq", *ADDRESS_FIELDS)
+    agreements = _agreements(reviews.where("same_property IS NOT NULL"), located)
     if len({verdict for _, verdict, _ in agreements}) == 2:
-        entities, by = _entities(addresses, choose_rules(agreements, min_precision)), "node"
+        resolved = keyed.join(_entities(located, choose_rules(agreements, min_precision)), "seq")
     else:
-        by = "property_key"
-        entities = members.groupBy(by).agg(F.min("seq").alias("component"))
-    resolved = materialise(
-        spread_join(members, entities, [by], "left", spread_by="seq").selectExpr(
-            "seq", "property_key", "coalesce(component, node) AS entity_seq"
+        keys = keyed.groupBy("property_key").agg(
+            F.min("seq").alias("entity_seq"), F.count("*").alias("entity_sales")
         )
-    )
-    sizes = resolved.groupBy("entity_seq").agg(F.count("*").alias("entity_sales"))
-    sized = spread_join(resolved, sizes, ["entity_seq"], spread_by="seq")
-    return sized.select(*resolved.columns, "entity_sales")
+        resolved = spread_join(keyed, keys, ["property_key"], spread_by="seq")
+    return resolved.select(*keyed.columns, "entity_seq", "entity_sales")

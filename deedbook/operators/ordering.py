@@ -75,6 +75,10 @@ def _sum_of_all(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(_FIRST, _LAST))
 
 
+def _lowest_of_all(value: Column, window: WindowSpec) -> Column:
+    return F.min(value).over(window.rowsBetween(_FIRST, _LAST))
+
+
 def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(_FIRST, -1))
 
@@ -121,6 +125,12 @@ class OrderedGroups:
         """The number of rows in the group."""
         return self.total(name, F.lit(1))
 
+    def lowest(self, name: str, value: Column) -> "OrderedGroups":
+        """The lowest value in the whole group."""
+        return self._with(
+            name, lambda rows: _lowest_of_all(value, rows), F.min(value), _lowest_of_all, F.least
+        )
+
     def previous(self, name: str, value: Column) -> "OrderedGroups":
         """The value in the nearest earlier row where it is not null."""
         return self._with(
