@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from deedbook.llm import arrays
 from deedbook.llm.secret_scan.trigrams import Query
 from deedbook.llm.tables import whole_text
-from deedbook.llm.tasks import map_batches
+from deedbook.llm.tasks import bounded, map_batches
 from deedbook.sources.tables import empty_table
 
 _COLUMNS = "segment STRING, trigram INT, postings ARRAY<INT>, text_keys ARRAY<BIGINT>"
 _CANDIDATES = "text_key BIGINT, queries ARRAY<INT>"
 # In place of a trigram, this marks the row that lists a segment's texts.
 _DIRECTORY = -1
+# A segment is read in parts, so that only one part's repeated trigrams are in memory at a time.
+_PART_BYTES = 256 << 10
 
 
 def text_key() -> Column:
@@ -32,13 +34,21 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
-def _segment(batch: pa.RecordBatch) -> Sequence:
-    offsets, data = arrays.utf8_bytes(pc.ascii_lower(batch["text"]))
-    owner = arrays.owners(offsets)
+def _entries(texts: pa.Array, first: int) -> np.ndarray:
+    """Each text's distinct trigrams, packed with its number. Numbers start at `first`."""
+    offsets, data = arrays.utf8_bytes(pc.ascii_lower(texts))
+    owner = arrays.owners(offsets) + first
     trigrams = data[:-2].astype(np.int32) << 16 | data[1:-1].astype(np.int32) << 8 | data[2:]
     entries = (trigrams.astype(np.int64) << 32 | owner[2:])[owner[:-2] == owner[2:]]
     entries.sort()
-    entries = entries[arrays.run_offsets(entries)[:-1]]
+    return entries[arrays.run_offsets(entries)[:-1]]
+
+
+def _segment(batch: pa.RecordBatch) -> Sequence:
+    parts = [part["text"] for part in bounded([batch], _PART_BYTES)]
+    firsts = arrays.offsets_of(list(map(len, parts))).tolist()
+    entries = np.concatenate(list(map(_entries, parts, firsts)))
+    entries.sort()
     rows = arrays.run_offsets(entries >> 32)
     return (
         pa.repeat(uuid.uuid4().hex, len(rows)),

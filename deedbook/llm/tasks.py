@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import wraps
+from functools import partial, wraps
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +18,9 @@ from deedbook.sources.scratch import new_folder, tidy_run
 
 # Array code needs some tens of bytes for each byte of text that it works on at once.
 BATCH_BYTES = 6 << 20
+# Spark ends a batch only after the row that passes its limit, so the limit leaves room for that.
+_TRANSFER_BYTES = BATCH_BYTES * 3 // 4
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STEP_SETTINGS = {
     # Once a step's table is written, nothing reads its shuffle files again.
@@ -47,12 +50,12 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold at most `BATCH_BYTES` or a single row."""
+def bounded(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold at most `size` bytes or a single row."""
     for batch in batches:
-        if batch.nbytes > BATCH_BYTES and batch.num_rows > 1:
+        if batch.nbytes > size and batch.num_rows > 1:
             half = batch.num_rows // 2
-            yield from bounded([batch.slice(0, half), batch.slice(half)])
+            yield from bounded([batch.slice(0, half), batch.slice(half)], size)
         elif batch.num_rows:
             yield batch
 
@@ -61,34 +64,56 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def _run_task(
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    yield from map(convert, bounded(batches))
+    # A worker outlives its task, and would keep what Arrow and NumPy have freed while it waits.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _map_bounded(
+    frame: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Convert the rows in batches that are already small when Spark sends them.
+
+    A batch is held several times outside the executor's heap, and a slice keeps all of it alive.
+    Spark reads its limit only when the frame runs, so the limit stays set in the session. One
+    that the user has set is left as it is.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+    return frame.mapInArrow(partial(_run_task, convert), schema)
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], columns: str
 ) -> DataFrame:
     """Replace each bounded batch of rows by the `columns` that the function makes of it."""
-    ship_package(frame.sparkSession)
     schema = arrow_schema(columns)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            yield pa.record_batch(list(function(batch)), schema=schema)
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(list(function(batch)), schema=schema)
 
-    return frame.mapInArrow(run, columns)
+    return _map_bounded(frame, convert, columns)
 
 
 def map_columns(
     frame: DataFrame, inputs: Sequence[str], function: Callable[..., Sequence], columns: str
 ) -> DataFrame:
     """Replace the `inputs` by the `columns` that the function makes of them, row for row."""
-    ship_package(frame.sparkSession)
     kept, added = frame.drop(*inputs).schema, arrow_schema(columns)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            made = pa.record_batch(list(function(*batch.select(inputs).columns)), schema=added)
-            arrays = batch.select(kept.names).columns + made.columns
-            yield pa.record_batch(arrays, names=kept.names + added.names)
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        made = pa.record_batch(list(function(*batch.select(inputs).columns)), schema=added)
+        arrays = batch.select(kept.names).columns + made.columns
+        return pa.record_batch(arrays, names=kept.names + added.names)
 
-    return frame.mapInArrow(run, StructType(kept.fields + StructType.fromDDL(columns).fields))
+    schema = StructType(kept.fields + StructType.fromDDL(columns).fields)
+    return _map_bounded(frame, convert, schema)
 
 
 @contextmanager
